@@ -117,3 +117,14 @@ def bus_position_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus positions encoded as keyed JSON messages and decoded back."""
     positions = read_table(spark, tables_dir, BUS_TABLE).select("bus_id", "longitude", "latitude")
     return decode_json_records(encode_keyed_json(positions, "bus_id"), BUS_POSITION)
+
+
+# DuckDB SQL for the customer records every customer job must reproduce, and
+# for the bus positions the round trip must give back.
+CUSTOMER_RECORDS_SQL = """
+SELECT customer_id, name, city, state, country, registration_date,
+       CASE lower(is_active) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_active
+FROM customer_rows
+"""
+
+BUS_POSITIONS_SQL = "SELECT bus_id, longitude, latitude FROM bus_positions"

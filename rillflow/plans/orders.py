@@ -28,3 +28,37 @@ def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders (their fields decode to null and form null groups).
     """
     return revenue_by_city_op(decode_order_location(read_table(spark, tables_dir, ORDER_TOPIC_TABLE)))
+
+
+# DuckDB SQL stating the same results over the input tables, used as an
+# independent check. A member counts only with the right JSON type.
+_ORDER_DOCS_SQL = """
+    SELECT "topic", "partition", "offset",
+           CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+    FROM (SELECT *, try(decode(value)) AS t FROM order_messages)"""
+
+
+def _json_text_sql(member: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{member}') = 'VARCHAR' "
+            f"THEN json_extract_string(j, '$.{member}') END")
+
+
+_AMOUNT_SQL = ("CASE WHEN json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+               "THEN CAST(json_extract_string(j, '$.amount') AS DOUBLE) END")
+
+REVENUE_BY_CITY_SQL = f"""
+SELECT {_json_text_sql('country')} AS country, {_json_text_sql('city')} AS city,
+       CAST(round(sum(CAST({_AMOUNT_SQL} AS DECIMAL(38, 8))), 2) AS DOUBLE) AS total_amount
+FROM ({_ORDER_DOCS_SQL})
+GROUP BY 1, 2
+"""
+
+ORDER_JSON_DECODE_SQL = f"""
+SELECT "topic", "partition", "offset",
+       {_json_text_sql('order_id')} AS order_id, {_json_text_sql('product_name')} AS product_name,
+       {_json_text_sql('card_type')} AS card_type, {_AMOUNT_SQL} AS amount,
+       {_json_text_sql('order_date')} AS order_date, {_json_text_sql('country')} AS country,
+       {_json_text_sql('city')} AS city,
+       {_json_text_sql('ecommerce_website_name')} AS ecommerce_website_name
+FROM ({_ORDER_DOCS_SQL})
+"""

@@ -61,3 +61,55 @@ def product_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
 def product_feed_rankings_batch(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
     """Both top-k rankings over all accepted feed records, computed once."""
     return ops.both_rankings(product_feed_parse(spark, feed_dir), k)
+
+
+# DuckDB SQL for the same results. Rounding goes through DECIMAL so that it is
+# half up on the decimal value, as Spark's round() is.
+_STRIP_SQL = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_CLEAN_TEXT_SQL = _STRIP_SQL.format(x="regexp_replace(original_price, '[$,]', '', 'g')")
+PRICE_CLEAN_SQL = f"""
+CASE WHEN original_price IS NULL OR original_price = '' THEN NULL
+     WHEN regexp_full_match({_CLEAN_TEXT_SQL}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+     THEN CAST({_CLEAN_TEXT_SQL} AS DOUBLE) END"""
+
+PRODUCT_PRICE_CLEAN_SQL = f"""
+SELECT url, name, selling_price, original_price, {PRICE_CLEAN_SQL} AS original_price_clean
+FROM product_rows
+"""
+
+PRODUCT_DISCOUNT_ROWS_SQL = f"""
+SELECT url, name, selling_price, original_price_clean,
+       CASE WHEN original_price_clean > 0
+            THEN CAST(round(CAST((original_price_clean - selling_price) / original_price_clean * 100
+                                 AS DECIMAL(38, 10)), 2) AS DOUBLE)
+            ELSE 0.0 END AS discount_percentage
+FROM ({PRODUCT_PRICE_CLEAN_SQL})
+WHERE original_price_clean IS NOT NULL
+"""
+
+REVIEWS_BY_PRODUCT_SQL = """
+SELECT url, name, selling_price, CAST(sum(reviews_count) AS BIGINT) AS total_reviews
+FROM product_rows GROUP BY url, name, selling_price
+"""
+
+DISCOUNT_BY_PRODUCT_SQL = f"""
+SELECT url, name,
+       CAST(round(sum(CAST(discount_percentage AS DECIMAL(38, 8))), 2) AS DOUBLE) AS total_discount
+FROM ({PRODUCT_DISCOUNT_ROWS_SQL}) GROUP BY url, name
+"""
+
+TOP_POPULAR_CHEAP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_reviews DESC NULLS LAST, selling_price ASC NULLS FIRST,
+                               url ASC NULLS FIRST, name ASC NULLS FIRST) AS INTEGER) AS rank,
+       url, name, selling_price, total_reviews
+FROM ({REVIEWS_BY_PRODUCT_SQL})
+ORDER BY rank LIMIT 5
+"""
+
+TOP_DISCOUNT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_discount DESC NULLS LAST, url ASC NULLS FIRST,
+                               name ASC NULLS FIRST) AS INTEGER) AS rank,
+       url, name, total_discount
+FROM ({DISCOUNT_BY_PRODUCT_SQL})
+ORDER BY rank LIMIT 5
+"""

@@ -24,3 +24,23 @@ def text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every space-separated token over all text messages."""
     return word_count_op(_texts(spark, tables_dir), "value")
+
+
+# DuckDB SQL for the same results (values that are not valid UTF-8 decode to
+# null there and give no tokens).
+TEXT_TOKENS_SQL = """
+SELECT "partition", "offset", unnest(string_split(try(decode(value)), ' ')) AS word
+FROM text_messages
+WHERE value IS NOT NULL
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM ({TEXT_TOKENS_SQL}) GROUP BY word
+"""
+
+ORDER_WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(try(decode(value)), ' ')) AS word
+      FROM order_messages WHERE value IS NOT NULL)
+GROUP BY word
+"""

@@ -146,3 +146,74 @@ def web_log_via_topic_report(spark: SparkSession, tables_dir: str,
     web_log_topic_publish(spark, tables_dir, "web-events", topic_dir, None, num_partitions)
     drained = topic_bounded_scan(spark, "web-events", path=topic_dir)
     return topic_session_report(drained, F.struct("partition", "offset"))
+
+
+# DuckDB SQL for the same results, used as an independent check. Arrival order
+# is (timestamp, partition, offset) of the envelope.
+def _member_sql(name: str) -> str:
+    return (f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' "
+            f"THEN json_extract_string(j, '$.{name}') END")
+
+
+WEB_EVENT_JSON_DECODE_SQL = f"""
+SELECT "topic", "partition", "offset", {_member_sql('timestamp')} AS timestamp,
+       {_member_sql('user_id')} AS user_id, {_member_sql('action')} AS action,
+       {_member_sql('page')} AS page
+FROM (SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+      FROM (SELECT *, try(decode(value)) AS t FROM web_event_messages))
+"""
+
+_TOPIC_EVENTS_SQL = f"""
+SELECT "topic", "partition", "offset", "timestamp" AS arrival_ts, {_member_sql('timestamp')} AS timestamp,
+       {_member_sql('user_id')} AS user_id, {_member_sql('action')} AS action,
+       {_member_sql('page')} AS page
+FROM (SELECT *, try(decode(value)) AS j FROM web_event_messages)
+WHERE json_valid(j) AND json_type(j) = 'OBJECT'
+"""
+
+_EVENT_TIME_SQL = """
+CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:[0-5]\\d\\.\\d{1,6}')
+     THEN try_strptime(split_part(timestamp, '.', 1) || '.' || rpad(split_part(timestamp, '.', 2), 6, '0'),
+                       '%Y-%m-%d %H:%M:%S.%f') END"""
+
+_TOPIC_MARKERS_SQL = f"""
+SELECT *, CASE WHEN usable AND action = 'go_to' AND page = 'home' THEN 'start'
+               WHEN usable AND action = 'close' THEN 'end' END AS marker
+FROM (SELECT *, ts IS NOT NULL AND user_id IS NOT NULL AND user_id <> '' AS usable
+      FROM (SELECT *, {_EVENT_TIME_SQL} AS ts FROM ({_TOPIC_EVENTS_SQL})))
+"""
+
+WEB_TOPIC_SESSION_BOUNDS_SQL = f"""
+SELECT user_id,
+       arg_max(ts, ("arrival_ts", "partition", "offset")) FILTER (WHERE marker = 'start') AS session_start,
+       arg_max(ts, ("arrival_ts", "partition", "offset")) FILTER (WHERE marker = 'end') AS session_end
+FROM ({_TOPIC_MARKERS_SQL}) WHERE marker IS NOT NULL GROUP BY user_id
+"""
+
+WEB_TOPIC_SESSION_DURATIONS_SQL = f"""
+SELECT user_id, (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration_s
+FROM ({WEB_TOPIC_SESSION_BOUNDS_SQL})
+WHERE session_start IS NOT NULL AND session_end IS NOT NULL
+"""
+
+WEB_TOPIC_SESSION_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM ({_TOPIC_EVENTS_SQL})) AS num_logs,
+       (SELECT count(DISTINCT user_id) FROM ({_TOPIC_EVENTS_SQL})) AS unique_users,
+       (SELECT round(coalesce(avg(duration_s), 0.0), 2) FROM ({WEB_TOPIC_SESSION_DURATIONS_SQL})) AS avg_duration_s
+"""
+
+WEB_UNIQUE_USERS_SQL = f"SELECT count(DISTINCT user_id) AS unique_users FROM ({_TOPIC_EVENTS_SQL})"
+
+WEB_EVENT_NUMBERING_SQL = f"""
+SELECT "topic", "partition", "offset",
+       row_number() OVER (ORDER BY "arrival_ts", "partition", "offset") AS seq
+FROM ({_TOPIC_EVENTS_SQL})
+"""
+
+WEB_LOG_EXPORT_SQL = f"""
+SELECT seq, CAST(seq AS VARCHAR) || ' -- Timestamp : ' || coalesce(timestamp, '') || ' - User_id : '
+            || coalesce(user_id, '') || ' -- Action : ' || coalesce(action, '') || ' -- Page : '
+            || coalesce(page, '') AS line
+FROM (SELECT *, row_number() OVER (ORDER BY "arrival_ts", "partition", "offset") AS seq
+      FROM ({_TOPIC_EVENTS_SQL}))
+"""

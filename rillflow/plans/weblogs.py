@@ -74,3 +74,72 @@ def session_report_from_lines(lines: DataFrame) -> DataFrame:
 def web_log_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The web analytics report from raw log lines."""
     return session_report_from_lines(_lines(spark, tables_dir))
+
+
+# DuckDB SQL for the same results, used as an independent check.
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+WEB_LOG_PARSE_SQL = f"""
+WITH s AS (
+  SELECT file_name, line_no, string_split({_strip_sql('value')}, ' -- ') AS seg FROM web_log_lines
+), k AS (
+  SELECT file_name, line_no, seg[1] AS s0, seg[2] AS s1, seg[3] AS s2, seg[4] AS s3 FROM s
+  WHERE len(seg) >= 4 AND contains(seg[2], 'User_id : ') AND contains(seg[3], ' : ')
+    AND contains(seg[4], ' : ')
+)
+SELECT file_name, line_no,
+       CASE WHEN regexp_full_match({_strip_sql('s0')}, '[+-]?\\d+')
+            THEN TRY_CAST({_strip_sql('s0')} AS BIGINT) END AS seq,
+       {_strip_sql("split_part(substr(s1, strpos(s1, ' : ') + 3), ' - ', 1)")} AS timestamp,
+       {_strip_sql("split_part(substr(s1, strpos(s1, 'User_id : ') + 10), ' --', 1)")} AS user_id,
+       {_strip_sql("split_part(s2, ' : ', 2)")} AS action,
+       {_strip_sql("split_part(s3, ' : ', 2)")} AS page
+FROM k
+"""
+
+# A usable event time: two-digit fields and 1-6 fraction digits, read as UTC.
+EVENT_TIME_SQL = """
+CASE WHEN regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:[0-5]\\d\\.\\d{1,6}')
+     THEN try_strptime(split_part(timestamp, '.', 1) || '.' || rpad(split_part(timestamp, '.', 2), 6, '0'),
+                       '%Y-%m-%d %H:%M:%S.%f') END"""
+
+WEB_MARKERS_SQL = f"""
+SELECT *, CASE WHEN usable AND action = 'go_to' AND page = 'home' THEN 'start'
+               WHEN usable AND action = 'close' THEN 'end' END AS marker
+FROM (SELECT *, ts IS NOT NULL AND user_id IS NOT NULL AND user_id <> '' AS usable
+      FROM (SELECT *, {EVENT_TIME_SQL} AS ts FROM ({WEB_LOG_PARSE_SQL})))
+"""
+
+WEB_SESSION_BOUNDS_SQL = f"""
+SELECT user_id,
+       arg_max(ts, [file_name, lpad(CAST(line_no AS VARCHAR), 20, '0')]) FILTER (WHERE marker = 'start') AS session_start,
+       arg_max(ts, [file_name, lpad(CAST(line_no AS VARCHAR), 20, '0')]) FILTER (WHERE marker = 'end') AS session_end
+FROM ({WEB_MARKERS_SQL}) WHERE marker IS NOT NULL GROUP BY user_id
+"""
+
+WEB_SESSION_DURATIONS_SQL = f"""
+SELECT user_id, (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration_s
+FROM ({WEB_SESSION_BOUNDS_SQL})
+WHERE session_start IS NOT NULL AND session_end IS NOT NULL
+"""
+
+WEB_AVG_SESSION_DURATION_SQL = f"""
+SELECT round(coalesce(avg(duration_s), 0.0), 2) AS avg_duration_s FROM ({WEB_SESSION_DURATIONS_SQL})
+"""
+
+WEB_EVENT_COUNT_SQL = f"SELECT count(*) AS num_logs FROM ({WEB_LOG_PARSE_SQL})"
+
+WEB_UNIQUE_USERS_SQL = f"SELECT count(DISTINCT user_id) AS unique_users FROM ({WEB_LOG_PARSE_SQL})"
+
+WEB_LOG_INGEST_AUDIT_SQL = f"""
+SELECT (SELECT count(*) FROM web_log_lines) AS lines_total,
+       (SELECT count(*) FROM ({WEB_LOG_PARSE_SQL})) AS lines_accepted
+"""
+
+WEB_LOG_SESSION_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM ({WEB_LOG_PARSE_SQL})) AS num_logs,
+       (SELECT count(DISTINCT user_id) FROM ({WEB_LOG_PARSE_SQL})) AS unique_users,
+       (SELECT round(coalesce(avg(duration_s), 0.0), 2) FROM ({WEB_SESSION_DURATIONS_SQL})) AS avg_duration_s
+"""
