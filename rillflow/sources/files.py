@@ -16,12 +16,19 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).option("escape", '"').csv(path))
 
 
+# Stands for "no value" while reading, so that an unquoted empty field reads as
+# null and a quoted empty field ("") as empty text, as Spark's CSV writer wrote them.
+_NO_VALUE = "\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """CSV with a fixed schema; quoted fields may hold commas, line ends and
-    doubled quotes, and text is not trimmed."""
+    doubled quotes, and text is not trimmed. An unquoted empty field is null,
+    a quoted empty field is empty text."""
     return (spark.read.schema(schema).option("header", header).option("multiLine", True)
             .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).csv(path))
+            .option("ignoreTrailingWhiteSpace", False).option("nullValue", _NO_VALUE)
+            .csv(path))
 
 
 def json_lines_scan(spark: SparkSession, path: str, schema) -> DataFrame:
