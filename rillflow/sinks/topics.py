@@ -20,12 +20,29 @@ def _partition_of(key, num_partitions: int):
     return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(num_partitions)).cast("int")
 
 
+_POSITION_BITS = (1 << 33) - 1
+
+
+def _next_offsets(spark, path: str):
+    """Per partition, the offset after the last stored message (one row per
+    topic partition, so it is broadcast); None for a new topic folder."""
+    from rillflow.sinks.tables import _fs_exists
+
+    if not _fs_exists(spark, path):
+        return None
+    stored = spark.read.schema("partition int, offset bigint").parquet(path)
+    return stored.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+
+
 def publish(messages: DataFrame, topic: str, *, path: str | None = None,
             kafka_options: dict | None = None, num_partitions: int = 8,
             order_by=()) -> None:
     """Send ``(key, value)`` text messages to ``topic``.
 
     ``order_by`` columns of ``messages`` fix the order of messages within a key.
+    In a topic folder, offsets continue after the partition's last stored
+    offset (with gaps), so ``(topic, partition, offset)`` stays unique across
+    publishes; the folder expects one publisher at a time.
     """
     part = _partition_of(F.col("key"), num_partitions)
     ordered = (messages.withColumn("partition", part)
@@ -36,9 +53,18 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
                         F.col("value").cast("binary").alias("value"))
          .write.format("kafka").options(**kafka_options).option("topic", topic).save())
         return
-    envelope = ordered.select(
+    spark = messages.sparkSession
+    positioned = ordered.select(
+        "key", "value", "partition",
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS)).alias("_pos"))
+    nxt = _next_offsets(spark, path)
+    if nxt is None:
+        offset = F.col("_pos")
+    else:
+        positioned = positioned.join(F.broadcast(nxt), "partition", "left")
+        offset = F.coalesce(F.col("_next"), F.lit(0)) + F.col("_pos")
+    envelope = positioned.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), "partition",
-        F.monotonically_increasing_id().alias("offset"),
+        F.lit(topic).alias("topic"), "partition", offset.alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     envelope.write.mode("append").parquet(path)
