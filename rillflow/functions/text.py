@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() understands it: Unicode White_Space plus
-# the four ASCII information separators.
-WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# White space characters, as Python's str.strip() removes them: the Unicode
+# White_Space characters plus the four ASCII information separators (U+001C-U+001F).
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                     "\u2028\u2029\u202f\u205f\u3000")
 
 
 def utf8_text(col) -> Column:
@@ -14,9 +16,10 @@ def utf8_text(col) -> Column:
 
 
 def strip_ws(col) -> Column:
-    """Remove white space from both ends (Unicode-aware, unlike ``trim``)."""
+    """Remove white space from both ends (Unicode-aware; ``trim`` alone removes
+    spaces only). A character-set trim, no regular expression."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(col, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def space_tokens(col) -> Column:

@@ -15,13 +15,13 @@ FEED_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)$"
 
 
 def _assemble(text: Column, pattern: str) -> Column:
-    def part(i):
-        return F.regexp_extract(text, pattern, i)
+    # Once the pattern matched, every field sits at a fixed position.
+    def part(start, length):
+        return F.substr(text, F.lit(start), F.lit(length)).cast("int")
 
     stamp = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)"),
-        F.lit("UTC"))
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+        F.substr(text, F.lit(18)).cast("decimal(8,6)"), F.lit("UTC"))
     return F.when(text.rlike(pattern), stamp)
 
 

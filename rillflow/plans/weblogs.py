@@ -30,8 +30,14 @@ def web_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_session_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session start and end markers of parsed log events."""
-    return ops.session_markers(web_log_parse(spark, tables_dir))
+    """Session start and end markers of parsed log events.
+
+    Every marker's line contains ``go_to`` or ``close``, so other lines are
+    dropped with a cheap text test before they are parsed.
+    """
+    lines = _lines(spark, tables_dir)
+    candidates = lines.filter(F.col("value").contains("go_to") | F.col("value").contains("close"))
+    return ops.session_markers(ops.parse_web_log(candidates))
 
 
 def web_session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,25 +11,6 @@ def json_lines_export(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def _array_lines(batches):
-    import pandas as pd
-
-    first = True
-    for batch in batches:
-        if batch.empty:
-            continue
-        out = batch["element"].copy()
-        if first:
-            out.iloc[0] = "[\n" + out.iloc[0]
-            out.iloc[1:] = ",\n" + out.iloc[1:]
-            first = False
-        else:
-            out = ",\n" + out
-        yield pd.DataFrame({"value": out})
-    if not first:
-        yield pd.DataFrame({"value": ["]"]})
-
-
 def json_array_export(df: DataFrame, path: str) -> None:
     """Indented JSON arrays: each task writes one file holding one array of its rows.
 
@@ -37,9 +18,28 @@ def json_array_export(df: DataFrame, path: str) -> None:
     per-task step adds the brackets and separators. One task's rows give one
     file, so a single array file is written when the input has one partition.
     """
+    def array_lines(batches):
+        # Defined here so that tasks receive it by value and need no package import.
+        import pandas as pd
+
+        first = True
+        for batch in batches:
+            if batch.empty:
+                continue
+            out = batch["element"].copy()
+            if first:
+                out.iloc[0] = "[\n" + out.iloc[0]
+                out.iloc[1:] = ",\n" + out.iloc[1:]
+                first = False
+            else:
+                out = ",\n" + out
+            yield pd.DataFrame({"value": out})
+        if not first:
+            yield pd.DataFrame({"value": ["]"]})
+
     elements = df.select(F.to_json(F.struct(*df.columns),
                                    {"pretty": "true", "ignoreNullFields": "false"}).alias("element"))
-    lines = elements.mapInPandas(_array_lines, "value string")
+    lines = elements.mapInPandas(array_lines, "value string")
     lines.write.mode("overwrite").text(path)
 
 
