@@ -27,26 +27,37 @@ def _after_first(text: Column, sep: str) -> Column:
     return F.substr(text, F.instr(text, sep) + F.lit(len(sep)))
 
 
-def parse_web_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_web_log(lines: DataFrame, value_col: str = "value", keep_rejected: bool = False,
+                  prefix: str = "") -> DataFrame:
     """Parse log lines into events, dropping lines that do not parse.
 
     Adds ``seq`` (the leading number, null if it is not an integer),
     ``timestamp``, ``user_id``, ``action`` and ``page`` (all stripped of white
-    space, case kept) and keeps the other input columns.
+    space, case kept) and keeps the other input columns. With
+    ``keep_rejected`` every line stays and ``accepted`` tells which parsed;
+    ``prefix`` is put before the added column names.
     """
     seg = F.split(strip_ws(F.col(value_col)), " -- ", -1)
     s0, s1, s2, s3 = (F.get(seg, i) for i in range(4))
     keep = (F.size(seg) >= 4) & s1.contains("User_id : ") & s2.contains(" : ") & s3.contains(" : ")
     others = [c for c in lines.columns if c != value_col]
-    return (lines.select(*others, s0.alias("_s0"), s1.alias("_s1"), s2.alias("_s2"),
+    split = lines.select(*others, s0.alias("_s0"), s1.alias("_s1"), s2.alias("_s2"),
                          s3.alias("_s3"), keep.alias("_keep"))
-            .filter("_keep")
-            .select(*others,
-                    integer_text("_s0").alias("seq"),
-                    strip_ws(F.substring_index(_after_first(F.col("_s1"), " : "), " - ", 1)).alias("timestamp"),
-                    strip_ws(F.substring_index(_after_first(F.col("_s1"), "User_id : "), " --", 1)).alias("user_id"),
-                    strip_ws(F.get(F.split("_s2", " : ", -1), 1)).alias("action"),
-                    strip_ws(F.get(F.split("_s3", " : ", -1), 1)).alias("page")))
+    if not keep_rejected:
+        split = split.filter("_keep")
+    fields = [
+        integer_text("_s0").alias(prefix + "seq"),
+        strip_ws(F.substring_index(_after_first(F.col("_s1"), " : "), " - ", 1)).alias(prefix + "timestamp"),
+        strip_ws(F.substring_index(_after_first(F.col("_s1"), "User_id : "), " --", 1)).alias(prefix + "user_id"),
+        strip_ws(F.get(F.split("_s2", " : ", -1), 1)).alias(prefix + "action"),
+        strip_ws(F.get(F.split("_s3", " : ", -1), 1)).alias(prefix + "page"),
+    ]
+    if keep_rejected:
+        fields = [F.when(F.col("_keep"), f) for f in fields]
+        fields = [f.alias(name) for f, name in zip(fields, [prefix + n for n in
+                  ("seq", "timestamp", "user_id", "action", "page")])]
+        fields.append(F.col("_keep").alias(prefix + "accepted"))
+    return split.select(*others, *fields)
 
 
 def line_accepted(value: Column) -> Column:

@@ -97,19 +97,19 @@ def web_log_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def web_log_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose exported line does not parse back to the same fields.
 
-    Only events whose text holds the line's own separators, edge white space
-    or nulls can appear.
+    Each line is parsed next to the event it came from (no join): a line that
+    the parser drops, or whose fields differ from the event's stripped fields,
+    is reported. Only events whose text holds the line's own separators, edge
+    white space or nulls can appear.
     """
     lines = export_lines(_envelope(spark, tables_dir))
-    parsed = ops.parse_web_log(
-        lines.select(F.col("seq").alias("_line_seq"), "line",
-                     *[F.col(c).alias("_orig_" + c) for c in WEB_EVENT_FIELDS],
-                     F.col("line").alias("value")))
-    same = F.lit(True)
+    parsed = ops.parse_web_log(lines.select(
+        "seq", "line", *[F.col(c).alias("_orig_" + c) for c in WEB_EVENT_FIELDS],
+        F.col("line").alias("value")), keep_rejected=True, prefix="_back_")
+    same = F.col("_back_accepted")
     for c in WEB_EVENT_FIELDS:
-        same = same & parsed[c].eqNullSafe(strip_ws(F.col("_orig_" + c)))
-    good = parsed.filter(same).select(F.col("_line_seq").alias("seq"))
-    return lines.join(good, "seq", "left_anti").select("seq", "line")
+        same = same & F.col("_back_" + c).eqNullSafe(strip_ws(F.col("_orig_" + c)))
+    return parsed.filter(~same).select("seq", "line")
 
 
 def web_log_topic_publish(spark: SparkSession, tables_dir: str, topic: str = "web-events",

@@ -1,13 +1,20 @@
 """Publishing keyed messages to a topic.
 
 With ``kafka_options`` messages go to Kafka through Spark's Kafka sink; a
-failed delivery fails the write (delivery is at least once). Otherwise they
-are appended as parquet envelope files to a stored topic folder that
-``topic_stream_scan``/``topic_bounded_scan`` read.
+failed delivery fails the write (delivery is at least once). Messages are
+hash-partitioned by key across tasks and sorted by ``order_by`` within each
+task, so one producer sends all messages of a key, in order, and Kafka's key
+partitioner keeps them in one topic partition.
 
-Order: messages are hash-partitioned by key, so one key always lands in one
-topic partition, and sorted within each partition by ``order_by``; a key's
-messages therefore keep that order in their partition.
+Otherwise they are appended as parquet envelope files to a stored topic
+folder that ``topic_stream_scan``/``topic_bounded_scan`` read. There, offsets
+are assigned by a distributed numbering of ``(partition, *order_by)``: each
+partition's offsets follow ``order_by`` (so a key's messages keep their order)
+and continue after the partition's previous end, while a key holding a large
+share of the messages is still spread over many tasks. The folder's end
+offsets are kept in a small ``_end_offsets`` table beside the data, so a
+publish never scans the topic's history. A topic folder expects one publisher
+at a time.
 """
 
 from __future__ import annotations
@@ -15,19 +22,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.operators.numbering import number_rows
 
-def _partition_of(key, num_partitions: int):
-    return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(num_partitions)).cast("int")
+END_OFFSETS = "_end_offsets"
 
 
-_POSITION_BITS = (1 << 33) - 1
+def _partition_of(key, num_partitions: int):
+    return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(num_partitions)).cast("int")
 
 
-def _next_offsets(spark, path: str):
+def _end_offsets(spark, path: str):
     """Per partition, the offset after the last stored message (one row per
     topic partition, so it is broadcast); None for a new topic folder."""
     from rillflow.sinks.tables import _fs_exists
 
+    marker = f"{path.rstrip('/')}/{END_OFFSETS}"
+    if _fs_exists(spark, marker):
+        return spark.read.parquet(marker)
     if not _fs_exists(spark, path):
         return None
     stored = spark.read.schema("partition int, offset bigint").parquet(path)
@@ -40,31 +51,33 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
     """Send ``(key, value)`` text messages to ``topic``.
 
     ``order_by`` columns of ``messages`` fix the order of messages within a key.
-    In a topic folder, offsets continue after the partition's last stored
-    offset (with gaps), so ``(topic, partition, offset)`` stays unique across
-    publishes; the folder expects one publisher at a time.
     """
-    part = _partition_of(F.col("key"), num_partitions)
-    ordered = (messages.withColumn("partition", part)
-               .repartition(num_partitions, "partition")
-               .sortWithinPartitions("partition", *order_by))
     if kafka_options is not None:
-        (ordered.select(F.col("key").cast("binary").alias("key"),
-                        F.col("value").cast("binary").alias("value"))
+        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        (messages.repartition(tasks, "key").sortWithinPartitions(*order_by)
+         .select(F.col("key").cast("binary").alias("key"),
+                 F.col("value").cast("binary").alias("value"))
          .write.format("kafka").options(**kafka_options).option("topic", topic).save())
         return
     spark = messages.sparkSession
-    positioned = ordered.select(
-        "key", "value", "partition",
-        F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS)).alias("_pos"))
-    nxt = _next_offsets(spark, path)
-    if nxt is None:
-        offset = F.col("_pos")
+    keyed = messages.select("key", "value", *order_by,
+                            _partition_of(F.col("key"), num_partitions).alias("partition"))
+    numbered = number_rows(keyed, ["partition", *order_by], seq_col="_seq")
+    ends = _end_offsets(spark, path)
+    if ends is None:
+        numbered = numbered.withColumn("_next", F.lit(0).cast("bigint"))
     else:
-        positioned = positioned.join(F.broadcast(nxt), "partition", "left")
-        offset = F.coalesce(F.col("_next"), F.lit(0)) + F.col("_pos")
-    envelope = positioned.select(
+        numbered = (numbered.join(F.broadcast(ends), "partition", "left")
+                    .withColumn("_next", F.coalesce(F.col("_next"), F.lit(0).cast("bigint"))))
+    numbered = numbered.withColumn("offset", F.col("_next") + F.col("_seq"))
+    envelope = numbered.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), "partition", offset.alias("offset"),
+        F.lit(topic).alias("topic"), "partition", "offset",
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     envelope.write.mode("append").parquet(path)
+    # New end offsets: one row per topic partition, a bound fixed by the topic.
+    rows = {r["partition"]: r["_next"] for r in (ends.collect() if ends is not None else [])}
+    for r in numbered.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect():
+        rows[r["partition"]] = max(rows.get(r["partition"], 0), r["_next"])
+    (spark.createDataFrame(sorted(rows.items()), "partition int, _next bigint").coalesce(1)
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{END_OFFSETS}"))
