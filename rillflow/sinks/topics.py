@@ -7,14 +7,15 @@ task, so one producer sends all messages of a key, in order, and Kafka's key
 partitioner keeps them in one topic partition.
 
 Otherwise they are appended as parquet envelope files to a stored topic
-folder that ``topic_stream_scan``/``topic_bounded_scan`` read. There, offsets
-are assigned by a distributed numbering of ``(partition, *order_by)``: each
-partition's offsets follow ``order_by`` (so a key's messages keep their order)
-and continue after the partition's previous end, while a key holding a large
-share of the messages is still spread over many tasks. The folder's end
-offsets are kept in a small ``_end_offsets`` table beside the data, so a
-publish never scans the topic's history. A topic folder expects one publisher
-at a time.
+folder that ``topic_stream_scan``/``topic_bounded_scan`` read. There, the
+messages are range-partitioned on ``(partition, *order_by)`` and sorted within
+each range, and ``monotonically_increasing_id`` (range index in the high bits,
+position in the low bits) gives offsets that rise along that order: each
+partition's offsets follow ``order_by``, so a key keeps its order, while a key
+holding a large share of the messages is still spread over many tasks.
+Offsets have gaps. Each publish starts after the previous one's offset space,
+recorded in a small ``_end_offsets`` table beside the data, so a publish never
+scans the topic's history. A topic folder expects one publisher at a time.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.numbering import number_rows
 
 END_OFFSETS = "_end_offsets"
 
@@ -60,24 +60,27 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
          .write.format("kafka").options(**kafka_options).option("topic", topic).save())
         return
     spark = messages.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = messages.select("key", "value", *order_by,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
-    numbered = number_rows(keyed, ["partition", *order_by], seq_col="_seq")
+    ranged = (keyed.repartitionByRange(ranges, "partition", *order_by)
+              .sortWithinPartitions("partition", *order_by)
+              .withColumn("_pos", F.monotonically_increasing_id()))
     ends = _end_offsets(spark, path)
     if ends is None:
-        numbered = numbered.withColumn("_next", F.lit(0).cast("bigint"))
+        base = F.lit(0).cast("bigint")
     else:
-        numbered = (numbered.join(F.broadcast(ends), "partition", "left")
-                    .withColumn("_next", F.coalesce(F.col("_next"), F.lit(0).cast("bigint"))))
-    numbered = numbered.withColumn("offset", F.col("_next") + F.col("_seq"))
-    envelope = numbered.select(
+        ranged = ranged.join(F.broadcast(ends), "partition", "left")
+        base = F.coalesce(F.col("_next"), F.lit(0).cast("bigint"))
+    envelope = ranged.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), "partition", "offset",
+        F.lit(topic).alias("topic"), "partition", (base + F.col("_pos")).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     envelope.write.mode("append").parquet(path)
-    # New end offsets: one row per topic partition, a bound fixed by the topic.
-    rows = {r["partition"]: r["_next"] for r in (ends.collect() if ends is not None else [])}
-    for r in numbered.groupBy("partition").agg((F.max("offset") + 1).alias("_next")).collect():
-        rows[r["partition"]] = max(rows.get(r["partition"], 0), r["_next"])
-    (spark.createDataFrame(sorted(rows.items()), "partition int, _next bigint").coalesce(1)
+    # Positions stay below ranges << 33, so the next publish starts past them.
+    # One row per topic partition: a size fixed by the topic.
+    previous = {r["partition"]: r["_next"] for r in (ends.collect() if ends is not None else [])}
+    span = ranges << 33
+    rows = [(p, previous.get(p, 0) + span) for p in sorted(set(range(num_partitions)) | set(previous))]
+    (spark.createDataFrame(rows, "partition int, _next bigint").coalesce(1)
      .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{END_OFFSETS}"))
