@@ -91,13 +91,17 @@ def per_user_sessions(events: DataFrame, arrival: Column) -> DataFrame:
     """Per user: number of events and the last start/end time in ``arrival`` order.
 
     ``arrival`` is an ordering expression (often a struct) that is unique per
-    event. Null users form one group that only counts events.
+    event. Null users form one group that only counts events. When ``events``
+    carries an ``accepted`` flag (``parse_web_log(keep_rejected=True)``),
+    rejected lines are counted in ``lines`` only.
     """
     marked = with_markers(events)
     start_order = F.when(F.col("marker") == "start", arrival)
     end_order = F.when(F.col("marker") == "end", arrival)
+    counted = (F.count_if(F.col("accepted")) if "accepted" in events.columns
+               else F.count(F.lit(1)))
     return (marked.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("events"),
+            .agg(counted.alias("events"), F.count(F.lit(1)).alias("lines"),
                  F.max_by("ts", start_order).alias("session_start"),
                  F.max_by("ts", end_order).alias("session_end"),
                  F.max(F.col("marker").isNotNull()).alias("has_marker")))
@@ -141,10 +145,17 @@ def session_report(per_user: DataFrame) -> DataFrame:
     duration = F.when(both, seconds_between("session_start", "session_end"))
     return per_user.agg(
         F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("num_logs"),
-        F.count("user_id").cast("bigint").alias("unique_users"),
+        F.count_if(F.col("user_id").isNotNull() & (F.col("events") > 0)).cast("bigint").alias("unique_users"),
         _avg_2dp(duration).alias("avg_duration_s"))
 
 
+def report_audit(per_user: DataFrame) -> DataFrame:
+    """Lines read against lines accepted, from the per-user aggregate of a
+    parse that kept rejected lines: one row."""
+    return per_user.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines_total"),
+                        F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("lines_accepted"))
+
+
 def ingest_audit(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines read against lines the parser accepts: one row."""
     return lines.agg(F.count(F.lit(1)).alias("lines_total"),

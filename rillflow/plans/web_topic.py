@@ -142,9 +142,16 @@ def web_log_via_topic_report(spark: SparkSession, tables_dir: str,
     Each user's events sit in one topic partition in line order, so the
     drained arrival order per user is the partition offset order.
     """
-    topic_dir = new_work_dir(spark, "topic-web-events")
+    work_dir = new_work_dir(spark, "web-log-via-topic")
+    topic_dir = f"{work_dir}/topic"
     web_log_topic_publish(spark, tables_dir, "web-events", topic_dir, None, num_partitions)
     drained = topic_bounded_scan(spark, "web-events", path=topic_dir)
+    lines = read_table(spark, tables_dir, "web_log_lines")
+    audit = (lines.select(F.lit(1).alias("read"), F.lit(0).alias("published"))
+             .unionByName(drained.select(F.lit(0).alias("read"), F.lit(1).alias("published")))
+             .agg(F.sum("read").cast("bigint").alias("lines_total"),
+                  F.sum("published").cast("bigint").alias("lines_published")))
+    audit.write.mode("overwrite").parquet(f"{work_dir}/audit")
     return topic_session_report(drained, F.struct("partition", "offset"))
 
 

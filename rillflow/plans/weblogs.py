@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import weblogs as ops
-from rillflow.session import read_table
+from rillflow.session import new_work_dir, read_table
 
 LOG_LINES_TABLE = "web_log_lines"
 
@@ -70,16 +70,27 @@ def web_log_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ingest_audit(_lines(spark, tables_dir))
 
 
-def session_report_from_lines(lines: DataFrame) -> DataFrame:
+def session_report_from_lines(lines: DataFrame, audit_dir: str | None = None) -> DataFrame:
     """Event count, unique users and mean session duration from log lines, in
-    one pass: parse, one per-user aggregate, one final row."""
-    events = ops.parse_web_log(lines)
-    return ops.session_report(ops.per_user_sessions(events, log_arrival()))
+    one pass: parse, one per-user aggregate, one final row.
 
-
-def web_log_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The web analytics report from raw log lines."""
-    return session_report_from_lines(_lines(spark, tables_dir))
+    With ``audit_dir`` the lines read and lines accepted are written there as
+    well, from the same per-user aggregate (kept in memory: one row per user).
+    """
+    if audit_dir is None:
+        return ops.session_report(ops.per_user_sessions(ops.parse_web_log(lines), log_arrival()))
+    events = ops.parse_web_log(lines, keep_rejected=True)
+    per_user = ops.per_user_sessions(events, log_arrival()).persist()
+    ops.report_audit(per_user).write.mode("overwrite").parquet(audit_dir)
+    return ops.session_report(per_user)
+
+
+def web_log_session_report(spark: SparkSession, tables_dir: str,
+                           audit_dir: str | None = None) -> DataFrame:
+    """The web analytics report from raw log lines; the ingest audit (lines
+    read against lines accepted) goes to ``audit_dir``."""
+    return session_report_from_lines(_lines(spark, tables_dir),
+                                     audit_dir or new_work_dir(spark, "web-log-audit"))
 
 
 # DuckDB SQL for the same results, used as an independent check.

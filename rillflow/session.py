@@ -18,8 +18,10 @@ def build_session(master: str = "local[*]", app_name: str = "rillflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    Times are interpreted in UTC, AQE re-plans shuffles at run time and the
-    web UI stays off.
+    Times are interpreted in UTC, AQE re-plans shuffles at run time (and
+    splits skewed join partitions), streaming state lives in RocksDB (so large
+    per-key state spills to local disk instead of the JVM heap) and the web UI
+    stays off.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -30,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "rillflow",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stopGracefullyOnShutdown", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -172,3 +172,12 @@ def test_word_count_keeps_empty_tokens(spark):
     df = spark.createDataFrame([("a  b ",), ("A a",), (None,), ("",), ("x\ty\n",)], "value string")
     got = dict(tuple(r) for r in word_count(df).collect())
     assert got == {"a": 2, "b": 1, "A": 1, "": 3, "x\ty\n": 1}
+
+
+def test_report_writes_audit(spark, tmp_dir):
+    from rillflow.plans.weblogs import session_report_from_lines
+
+    report = session_report_from_lines(_lines(spark, LOG), f"{tmp_dir}/audit").collect()[0]
+    assert (report.num_logs, report.unique_users, report.avg_duration_s) == (7, 4, 120.0)
+    audit = spark.read.parquet(f"{tmp_dir}/audit").collect()[0]
+    assert (audit.lines_total, audit.lines_accepted) == (8, 7)
