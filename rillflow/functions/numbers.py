@@ -46,6 +46,13 @@ def rounded_decimal_sum(col, places: int = 2) -> Column:
 
     Each value is added as a decimal (its shortest decimal form, 8 places), so
     the total does not depend on how rows are split across tasks or merged
-    across micro-batches. Returns a double; null when every input is null.
+    across micro-batches. A value or total too large for the decimal type
+    falls back to the double sum instead of failing the job. Returns a double;
+    null when every input is null.
     """
-    return F.round(F.sum(_col(col).cast("decimal(38,8)")), places).cast("double")
+    col = _col(col)
+    exact = col.try_cast("decimal(38,8)")
+    decimal_total = F.round(F.try_sum(exact), places).cast("double")
+    double_total = F.round(F.sum(col), places)
+    overflowed = F.count_if(col.isNotNull() & exact.isNull()) > 0
+    return F.when(overflowed, double_total).otherwise(F.coalesce(decimal_total, double_total))

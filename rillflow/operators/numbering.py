@@ -24,13 +24,13 @@ def number_rows(df: DataFrame, order, seq_col: str = "seq",
     that is unique per row, or whose ties are exact copies).
 
     The result stays range-partitioned and sorted by ``order``, so writing it
-    out keeps files and rows in sequence.
+    out keeps files and rows in sequence. Without ``num_ranges`` the range
+    count follows ``spark.sql.shuffle.partitions`` and AQE may merge small
+    neighbouring ranges (order is kept).
     """
-    spark = df.sparkSession
-    shared_root(spark)
-    if num_ranges is None:
-        num_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_ranges, *order).sortWithinPartitions(*order)
+    shared_root(df.sparkSession)
+    ranged = (df.repartitionByRange(num_ranges, *order) if num_ranges
+              else df.repartitionByRange(*order)).sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_range", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -65,7 +65,12 @@ def run_revenue(spark: SparkSession, envelope: DataFrame, work_dir: str, mode: s
     else:
         query = stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger)
     run_to_end(query) if trigger is None else drain(query)
-    return table.read()
+    return _or_empty(spark, table.read(), agg.schema)
+
+
+def _or_empty(spark, df, schema):
+    """The result table, or an empty frame when no micro-batch has run yet."""
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -114,7 +119,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | N
     counts = tokenize_words(values, "value").groupBy("word").count()
     table = ResultTable(spark, f"{work_dir}/table")
     run_to_end(stream_complete(counts, table.replace, f"{work_dir}/checkpoint"))
-    return table.read()
+    return _or_empty(spark, table.read(), counts.schema)
 
 
 def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
@@ -216,7 +221,7 @@ def streaming_reviews_by_product(spark: SparkSession, tables_dir: str,
     agg = product_ops.reviews_by_product(_product_rows_stream(spark, tables_dir))
     table = ResultTable(spark, f"{work_dir}/table", keys=("url", "name", "selling_price"))
     run_to_end(stream_update(agg, table.merge, f"{work_dir}/checkpoint"))
-    return table.read()
+    return _or_empty(spark, table.read(), agg.schema)
 
 
 def streaming_discount_by_product(spark: SparkSession, tables_dir: str,
@@ -226,7 +231,7 @@ def streaming_discount_by_product(spark: SparkSession, tables_dir: str,
     agg = product_ops.discount_by_product(_product_rows_stream(spark, tables_dir))
     table = ResultTable(spark, f"{work_dir}/table", keys=("url", "name"))
     run_to_end(stream_update(agg, table.merge, f"{work_dir}/checkpoint"))
-    return table.read()
+    return _or_empty(spark, table.read(), agg.schema)
 
 
 def product_feed_stream_landing(spark: SparkSession, feed_dir: str, work_dir: str | None = None,
@@ -289,16 +294,17 @@ def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str
     else:
         for query in queries:
             drain(query)
-    parts = []
+    cols = {"selling_price": "double", "total_reviews": "bigint", "total_discount": "double"}
+    result = spark.createDataFrame([], RANKINGS_SCHEMA)
     for label, table in (("popular_cheap", popular), ("discount", discount)):
         df = table.read()
         if df is None:
             continue
-        cols = {"selling_price": "double", "total_reviews": "bigint", "total_discount": "double"}
-        parts.append(df.select(F.lit(label).alias("ranking"), "rank", "url", "name",
-                               *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-                                 for c, t in cols.items()]))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+        result = result.unionByName(df.select(
+            F.lit(label).alias("ranking"), "rank", "url", "name",
+            *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in cols.items()]))
     return result
+
+
+RANKINGS_SCHEMA = ("ranking string, rank int, url string, name string, selling_price double, "
+                   "total_reviews bigint, total_discount double")

@@ -63,7 +63,7 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = messages.select("key", "value", *order_by,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
-    ranged = (keyed.repartitionByRange(ranges, "partition", *order_by)
+    ranged = (keyed.repartitionByRange("partition", *order_by)
               .sortWithinPartitions("partition", *order_by)
               .withColumn("_pos", F.monotonically_increasing_id()))
     ends = _end_offsets(spark, path)
@@ -77,7 +77,8 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
         F.lit(topic).alias("topic"), "partition", (base + F.col("_pos")).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     envelope.write.mode("append").parquet(path)
-    # Positions stay below ranges << 33, so the next publish starts past them.
+    # Positions stay below (number of ranges) << 33, and AQE only merges ranges,
+    # so the next publish starts past them.
     # One row per topic partition: a size fixed by the topic.
     previous = {r["partition"]: r["_next"] for r in (ends.collect() if ends is not None else [])}
     span = ranges << 33

@@ -181,3 +181,13 @@ def test_report_writes_audit(spark, tmp_dir):
     assert (report.num_logs, report.unique_users, report.avg_duration_s) == (7, 4, 120.0)
     audit = spark.read.parquet(f"{tmp_dir}/audit").collect()[0]
     assert (audit.lines_total, audit.lines_accepted) == (8, 7)
+
+
+def test_huge_amount_falls_back_to_double_sum(spark):
+    values = ['{"country": "A", "city": "B", "amount": 1e40}',
+              '{"country": "A", "city": "B", "amount": 1.5}',
+              '{"country": "A", "city": "C", "amount": 0.105}',
+              '{"country": "A", "city": "C", "amount": 0.1}']
+    got = {r.city: r.total_amount for r in revenue_by_city(decode_order_location(_envelope(spark, values))).collect()}
+    assert got["B"] == 1e40
+    assert got["C"] == 0.21
