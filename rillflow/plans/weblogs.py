@@ -70,6 +70,13 @@ def web_log_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ingest_audit(_lines(spark, tables_dir))
 
 
+def web_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines the parser drops (empty, junk, truncated, missing labels), with
+    their file and line number: the quarantine behind the ingest audit."""
+    lines = _lines(spark, tables_dir)
+    return lines.filter(~ops.line_accepted(F.col("value"))).select("file_name", "line_no", "value")
+
+
 def session_report_from_lines(lines: DataFrame, audit_dir: str | None = None) -> DataFrame:
     """Event count, unique users and mean session duration from log lines, in
     one pass: parse, one per-user aggregate, one final row.
@@ -148,6 +155,11 @@ SELECT round(coalesce(avg(duration_s), 0.0), 2) AS avg_duration_s FROM ({WEB_SES
 
 WEB_EVENT_COUNT_SQL = f"SELECT count(*) AS num_logs FROM ({WEB_LOG_PARSE_SQL})"
 
+WEB_LOG_REJECTS_SQL = f"""
+SELECT file_name, line_no, value FROM web_log_lines
+WHERE (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM ({WEB_LOG_PARSE_SQL}))
+"""
+
 WEB_UNIQUE_USERS_SQL = f"SELECT count(DISTINCT user_id) AS unique_users FROM ({WEB_LOG_PARSE_SQL})"
 
 WEB_LOG_INGEST_AUDIT_SQL = f"""

@@ -18,6 +18,7 @@ CASES = [
     (weblogs.web_event_count, weblogs.WEB_EVENT_COUNT_SQL),
     (weblogs.web_unique_users, weblogs.WEB_UNIQUE_USERS_SQL),
     (weblogs.web_log_ingest_audit, weblogs.WEB_LOG_INGEST_AUDIT_SQL),
+    (weblogs.web_log_rejects, weblogs.WEB_LOG_REJECTS_SQL),
     (weblogs.web_session_bounds, weblogs.WEB_SESSION_BOUNDS_SQL),
     (weblogs.web_session_durations, weblogs.WEB_SESSION_DURATIONS_SQL),
     (weblogs.web_avg_session_duration, weblogs.WEB_AVG_SESSION_DURATION_SQL),
