@@ -31,6 +31,12 @@ from rillflow.sources.topics import topic_stream_scan
 from rillflow.streaming.queries import (await_all, drain, run_to_end, start_with_handler,
                                         stream_append, stream_complete, stream_update)
 
+# Trigger intervals for continuous runs: revenue and rankings refresh every 30
+# seconds, word counts every 10 seconds.
+REVENUE_TRIGGER = "30 seconds"
+WORD_COUNT_TRIGGER = "10 seconds"
+RANKINGS_TRIGGER = "30 seconds"
+
 
 def _topic(spark, topic=None, path=None, kafka_options=None, max_files_per_trigger=None):
     return topic_stream_scan(spark, topic, path=None if path is None else path,
@@ -74,12 +80,17 @@ def _or_empty(spark, df, schema):
 
 
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                              kafka_options: dict | None = None) -> DataFrame:
-    """Running revenue per country and city, whole result emitted each trigger."""
+                              kafka_options: dict | None = None,
+                              trigger: str | None = None) -> DataFrame:
+    """Running revenue per country and city, whole result emitted each trigger.
+
+    With ``trigger`` (for example ``REVENUE_TRIGGER``) the query runs on that
+    interval until it has caught up with the topic, then stops.
+    """
     work_dir = work_dir or new_work_dir(spark, "streaming-revenue")
     source = (_topic(spark, "orders", kafka_options=kafka_options) if kafka_options
               else _table_stream(spark, tables_dir, "order_messages"))
-    return run_revenue(spark, source, work_dir, "complete")
+    return run_revenue(spark, source, work_dir, "complete", trigger)
 
 
 def revenue_by_city_upsert(spark: SparkSession, tables_dir: str,
@@ -112,13 +123,16 @@ def order_stream_landing(spark: SparkSession, tables_dir: str, work_dir: str | N
     return order_landing(spark, _table_stream(spark, tables_dir, "order_messages"), work_dir)
 
 
-def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Running count of space-separated tokens in the order topic's values."""
+def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         trigger: str | None = None) -> DataFrame:
+    """Running count of space-separated tokens in the order topic's values
+    (continuous runs use ``WORD_COUNT_TRIGGER``)."""
     work_dir = work_dir or new_work_dir(spark, "streaming-word-count")
     values = _table_stream(spark, tables_dir, "order_messages").select(utf8_text("value").alias("value"))
     counts = tokenize_words(values, "value").groupBy("word").count()
     table = ResultTable(spark, f"{work_dir}/table")
-    run_to_end(stream_complete(counts, table.replace, f"{work_dir}/checkpoint"))
+    query = stream_complete(counts, table.replace, f"{work_dir}/checkpoint", trigger)
+    run_to_end(query) if trigger is None else drain(query)
     return _or_empty(spark, table.read(), counts.schema)
 
 
@@ -266,7 +280,8 @@ def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch the feed folder and keep both top-k rankings current.
 
-    Three queries share one source definition, each with its own checkpoint:
+    Continuous runs pass ``trigger=RANKINGS_TRIGGER``. Three queries share one
+    source definition, each with its own checkpoint:
     the two rankings (complete output at every trigger) and the quarantine of
     rejected records. The job waits on all of them; a failure of any stops
     the others and is raised.

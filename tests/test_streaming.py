@@ -79,3 +79,10 @@ def test_stream_equals_batch_on_tables(spark, sf001):
     upsert = sorted(map(tuple, streams.revenue_by_city_upsert(spark, sf001).collect()), key=str)
     assert batch == stream == upsert
     assert read_table(spark, sf001, "order_messages").count() > 0
+
+
+def test_processing_time_trigger_catches_up(spark, sf001):
+    from rillflow.plans import orders, streams
+    batch = sorted(map(tuple, orders.revenue_by_city(spark, sf001).collect()), key=str)
+    stream = streams.streaming_revenue_by_city(spark, sf001, trigger="1 second")
+    assert sorted(map(tuple, stream.collect()), key=str) == batch
