@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow import fs
+
 VERSION = "version"
 
 
@@ -26,31 +28,10 @@ def _version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/{VERSION}={version:020d}"
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def _complete_versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
     versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(VERSION + "=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+    for name in fs.child_names(spark, table):
+        if name.startswith(VERSION + "=") and fs.exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS"):
             versions.append(int(name.split("=", 1)[1]))
     return sorted(versions)
 
@@ -84,7 +65,7 @@ class ResultTable:
         df.write.mode("overwrite").parquet(_version_path(self.path, batch_id))
         self._written.append(batch_id)
         while len(self._written) > 2:
-            _fs_delete(self.spark, _version_path(self.path, self._written.pop(0)))
+            fs.delete(self.spark, _version_path(self.path, self._written.pop(0)))
 
     def replace(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler for complete output: the batch is the table."""
@@ -114,6 +95,6 @@ class ResultTable:
 
 def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows appended through ``ResultTable.append`` (or an empty frame)."""
-    if not _fs_exists(spark, path):
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch=*")

@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillflow import fs
+
 
 END_OFFSETS = "_end_offsets"
 
@@ -34,12 +36,10 @@ def _partition_of(key, num_partitions: int):
 def _end_offsets(spark, path: str):
     """Per partition, the offset after the last stored message (one row per
     topic partition, so it is broadcast); None for a new topic folder."""
-    from rillflow.sinks.tables import _fs_exists
-
     marker = f"{path.rstrip('/')}/{END_OFFSETS}"
-    if _fs_exists(spark, marker):
+    if fs.exists(spark, marker):
         return spark.read.parquet(marker)
-    if not _fs_exists(spark, path):
+    if not fs.exists(spark, path):
         return None
     stored = spark.read.schema("partition int, offset bigint").parquet(path)
     return stored.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))

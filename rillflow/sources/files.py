@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def json_array_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def _numbered_lines(files: DataFrame, root: str | None) -> DataFrame:
     path = F.col("_metadata.file_path")
-    name = path if root is None else F.regexp_replace(path, r"^.*?" + _escape(root) + "/", "")
+    name = path if root is None else F.regexp_replace(path, r"^.*?" + _root_pattern(root) + "/", "")
     lines = F.split(F.col("value"), "\n", -1)
     # A final line end does not start another line.
     lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
@@ -58,9 +60,9 @@ def _numbered_lines(files: DataFrame, root: str | None) -> DataFrame:
             .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value"))
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text.rstrip("/").split(":", 1)[-1])
+def _root_pattern(root: str) -> str:
+    """The root folder, without its scheme, as a literal regular expression."""
+    return re.escape(root.rstrip("/").split(":", 1)[-1])
 
 
 def text_line_scan(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
