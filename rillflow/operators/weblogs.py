@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.numbers import integer_text
 from rillflow.functions.text import strip_ws
 from rillflow.functions.times import event_time, seconds_between
+from rillflow.operators.pinning import pin_columns
 
 
 def _after_first(text: Column, sep: str) -> Column:
@@ -83,7 +84,7 @@ def with_markers(events: DataFrame) -> DataFrame:
 
 def session_markers(events: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
     """One row per usable start or end event: ``keep``, user_id, ts, marker."""
-    return with_markers(events).filter(F.col("marker").isNotNull()).select(
+    return pin_columns(with_markers(events)).filter(F.col("marker").isNotNull()).select(
         *keep, "user_id", "ts", "marker")
 
 

@@ -13,6 +13,7 @@ from rillflow.operators import weblogs as ops
 from rillflow.functions.text import strip_ws
 from rillflow.operators.messages import decode_web_events
 from rillflow.operators.numbering import number_rows
+from rillflow.operators.pinning import pin_columns
 from rillflow.session import new_work_dir, read_table
 from rillflow.sinks.files import text_export
 from rillflow.sinks.topics import publish
@@ -29,7 +30,7 @@ def topic_arrival():
 
 def events_from_envelope(envelope: DataFrame) -> DataFrame:
     """JSON-object messages as events, with their arrival coordinates."""
-    return (decode_web_events(envelope, arrival=True).filter("is_event").drop("is_event"))
+    return pin_columns(decode_web_events(envelope, arrival=True)).filter("is_event").drop("is_event")
 
 
 def _envelope(spark, tables_dir):
