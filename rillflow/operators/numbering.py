@@ -18,19 +18,31 @@ from pyspark.sql import functions as F
 from rillflow.session import shared_root
 
 
+def arrange(df: DataFrame, order, num_ranges: int | None = None) -> DataFrame:
+    """Range-partition on ``order`` and sort each range: rows then sit in
+    ``order`` across tasks (task index, then position).
+
+    Arrange raw rows before an expensive per-row step when the order keys are
+    raw columns: the partitioner's sampling pass then reads only the keys, and
+    the expensive step runs once, after the shuffle.
+    """
+    ranged = df.repartitionByRange(num_ranges, *order) if num_ranges else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order)
+
+
 def number_rows(df: DataFrame, order, seq_col: str = "seq",
-                num_ranges: int | None = None) -> DataFrame:
+                num_ranges: int | None = None, in_order: bool = False) -> DataFrame:
     """Add ``seq_col`` = 1, 2, ..., n following ``order`` (a list of columns
     that is unique per row, or whose ties are exact copies).
 
     The result stays range-partitioned and sorted by ``order``, so writing it
     out keeps files and rows in sequence. Without ``num_ranges`` the range
     count follows ``spark.sql.shuffle.partitions`` and AQE may merge small
-    neighbouring ranges (order is kept).
+    neighbouring ranges (order is kept). With ``in_order`` the frame is taken
+    as already arranged (``arrange`` followed by row-wise steps only).
     """
     shared_root(df.sparkSession)
-    ranged = (df.repartitionByRange(num_ranges, *order) if num_ranges
-              else df.repartitionByRange(*order)).sortWithinPartitions(*order)
+    ranged = df if in_order else arrange(df, order, num_ranges)
     tagged = (ranged.withColumn("_range", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rillflow.operators import weblogs as ops
 from rillflow.functions.text import strip_ws
 from rillflow.operators.messages import decode_web_events
-from rillflow.operators.numbering import number_rows
+from rillflow.operators.numbering import arrange, number_rows
 from rillflow.operators.pinning import pin_columns
 from rillflow.session import new_work_dir, read_table
 from rillflow.sinks.files import text_export
@@ -71,8 +71,13 @@ def web_unique_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 
 def numbered_events(envelope: DataFrame) -> DataFrame:
-    """Events numbered 1..n in arrival order (no single-task window)."""
-    return number_rows(events_from_envelope(envelope), list(ARRIVAL))
+    """Events numbered 1..n in arrival order (no single-task window).
+
+    The envelopes are arranged on their raw arrival columns first, so the
+    JSON decoding runs once, inside each range.
+    """
+    arranged = arrange(envelope, ["timestamp", "partition", "offset"])
+    return number_rows(events_from_envelope(arranged), list(ARRIVAL), in_order=True)
 
 
 def web_event_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +109,9 @@ def web_log_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
     white space or nulls can appear.
     """
     lines = export_lines(_envelope(spark, tables_dir))
-    parsed = ops.parse_web_log(lines.select(
+    parsed = pin_columns(ops.parse_web_log(lines.select(
         "seq", "line", *[F.col(c).alias("_orig_" + c) for c in WEB_EVENT_FIELDS],
-        F.col("line").alias("value")), keep_rejected=True, prefix="_back_")
+        F.col("line").alias("value")), keep_rejected=True, prefix="_back_"))
     same = F.col("_back_accepted")
     for c in WEB_EVENT_FIELDS:
         same = same & F.col("_back_" + c).eqNullSafe(strip_ws(F.col("_orig_" + c)))
@@ -119,15 +124,14 @@ def web_log_topic_publish(spark: SparkSession, tables_dir: str, topic: str = "we
     """Parse the access log and publish each event keyed by user, keeping each
     user's line order; returns the published ``(key, value)`` texts (from the
     stored topic folder when publishing to a folder)."""
-    from rillflow.plans.weblogs import web_log_parse
-
-    events = web_log_parse(spark, tables_dir)
+    lines = arrange(read_table(spark, tables_dir, "web_log_lines"), ["file_name", "line_no"])
+    events = ops.parse_web_log(lines)
     messages = events.select(
         F.col("user_id").cast("string").alias("key"),
         F.to_json(F.struct(*WEB_EVENT_FIELDS)).alias("value"), "file_name", "line_no")
     topic_dir = topic_dir or new_work_dir(spark, "topic-" + topic)
     publish(messages, topic, path=topic_dir, kafka_options=kafka_options,
-            num_partitions=num_partitions, order_by=("file_name", "line_no"))
+            num_partitions=num_partitions, order_by=("file_name", "line_no"), in_order=True)
     if kafka_options is not None:
         return messages.select("key", "value")
     stored = topic_bounded_scan(spark, topic, path=topic_dir)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow import fs
+from rillflow.operators.numbering import arrange
 
 
 END_OFFSETS = "_end_offsets"
@@ -47,10 +48,13 @@ def _end_offsets(spark, path: str):
 
 def publish(messages: DataFrame, topic: str, *, path: str | None = None,
             kafka_options: dict | None = None, num_partitions: int = 8,
-            order_by=()) -> None:
+            order_by=(), in_order: bool = False) -> None:
     """Send ``(key, value)`` text messages to ``topic``.
 
     ``order_by`` columns of ``messages`` fix the order of messages within a key.
+    With ``in_order`` the messages are taken as already arranged on
+    ``order_by`` (see ``rillflow.operators.numbering.arrange``): offsets rising
+    along that global order also rise within every key and partition.
     """
     if kafka_options is not None:
         tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -63,9 +67,9 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = messages.select("key", "value", *order_by,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
-    ranged = (keyed.repartitionByRange("partition", *order_by)
-              .sortWithinPartitions("partition", *order_by)
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    if not in_order:
+        keyed = arrange(keyed, ["partition", *order_by])
+    ranged = keyed.withColumn("_pos", F.monotonically_increasing_id())
     ends = _end_offsets(spark, path)
     if ends is None:
         base = F.lit(0).cast("bigint")
