@@ -34,6 +34,13 @@ def _partition_of(key, num_partitions: int):
     return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(num_partitions)).cast("int")
 
 
+def _max_ranges(spark) -> int:
+    """Most tasks an unnumbered range repartition can produce in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, int(initial)) if initial else shuffle
+
+
 def _end_offsets(spark, path: str):
     """Per partition, the offset after the last stored message (one row per
     topic partition, so it is broadcast); None for a new topic folder."""
@@ -64,7 +71,7 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
          .write.format("kafka").options(**kafka_options).option("topic", topic).save())
         return
     spark = messages.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _max_ranges(spark)
     keyed = messages.select("key", "value", *order_by,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
     if not in_order:
