@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import products as ops
-from rillflow.session import read_table
+from rillflow.session import new_work_dir, read_table
 from rillflow.sources.product_feed import (accepted_products, classify_feed, read_feed,
                                            rejected_records)
 
@@ -48,9 +48,14 @@ def top_discount_products(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return ops.top_discount(ops.discount_by_product(_rows(spark, tables_dir)), k)
 
 
-def product_feed_parse(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Accepted, typed records of every feed file under ``feed_dir``."""
-    return accepted_products(classify_feed(read_feed(spark, feed_dir)))
+def product_feed_parse(spark: SparkSession, feed_dir: str,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Accepted, typed records of every feed file under ``feed_dir``; the
+    rejected records and fragments are written to ``quarantine_dir``."""
+    classified = classify_feed(read_feed(spark, feed_dir))
+    rejected_records(classified).write.mode("overwrite").parquet(
+        quarantine_dir or new_work_dir(spark, "feed-quarantine"))
+    return accepted_products(classified)
 
 
 def product_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def product_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def product_feed_rankings_batch(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
     """Both top-k rankings over all accepted feed records, computed once."""
-    return ops.both_rankings(product_feed_parse(spark, feed_dir), k)
+    return ops.both_rankings(accepted_products(classify_feed(read_feed(spark, feed_dir))), k)
 
 
 # DuckDB SQL for the same results. Rounding goes through DECIMAL so that it is

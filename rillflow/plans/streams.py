@@ -12,6 +12,8 @@ there is no watermark and no state expires.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ from rillflow.sinks.tables import ResultTable, read_landed
 from rillflow.sources.product_feed import accepted_products, classify_feed, rejected_records, stream_feed
 from rillflow.sources.files import text_line_stream
 from rillflow.sources.topics import topic_stream_scan
-from rillflow.streaming.queries import (await_all, drain, run_to_end, start_with_handler,
-                                        stream_append, stream_complete, stream_update)
+from rillflow.streaming.queries import (await_all, console, drain, run_to_end,
+                                        start_with_handler, stream_append, stream_complete,
+                                        stream_update)
 
 # Trigger intervals for continuous runs: revenue and rankings refresh every 30
 # seconds, word counts every 10 seconds.
@@ -58,14 +61,28 @@ def revenue_stream(envelope: DataFrame) -> DataFrame:
 
 
 def run_revenue(spark: SparkSession, envelope: DataFrame, work_dir: str, mode: str = "complete",
-                trigger: str | None = None) -> DataFrame:
+                trigger: str | None = None, sink: str = "table") -> DataFrame:
     """Run the revenue aggregate into a result table under ``work_dir``.
 
     ``complete`` rewrites the whole table at every trigger; ``update`` merges
-    only the changed (country, city) totals into the keyed table.
+    only the changed (country, city) totals into the keyed table. With
+    ``sink="memory"`` the complete result goes to Spark's memory sink instead
+    (held on the driver: one row per country and city), and ``"console"``
+    prints each trigger's result as well.
     """
     table = ResultTable(spark, f"{work_dir}/table", keys=("country", "city"))
     agg = revenue_stream(envelope)
+    if sink in ("memory", "console"):
+        name = "revenue_" + uuid.uuid4().hex[:12]
+        writer = (agg.writeStream.outputMode("complete").format("memory").queryName(name)
+                  .option("checkpointLocation", f"{work_dir}/checkpoint"))
+        writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+        query = writer.start()
+        shown = console(agg, "complete", f"{work_dir}/checkpoint-console", trigger) if sink == "console" else None
+        for q in (query, shown):
+            if q is not None:
+                run_to_end(q) if trigger is None else drain(q)
+        return spark.table(name)
     if mode == "complete":
         query = stream_complete(agg, table.replace, f"{work_dir}/checkpoint", trigger)
     else:
@@ -81,16 +98,18 @@ def _or_empty(spark, df, schema):
 
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                               kafka_options: dict | None = None,
-                              trigger: str | None = None) -> DataFrame:
+                              trigger: str | None = None, sink: str = "memory") -> DataFrame:
     """Running revenue per country and city, whole result emitted each trigger.
 
+    The result has one row per (country, city), so the memory sink (or the
+    console) is a fit; ``sink="table"`` writes versioned result tables instead.
     With ``trigger`` (for example ``REVENUE_TRIGGER``) the query runs on that
     interval until it has caught up with the topic, then stops.
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-revenue")
     source = (_topic(spark, "orders", kafka_options=kafka_options) if kafka_options
               else _table_stream(spark, tables_dir, "order_messages"))
-    return run_revenue(spark, source, work_dir, "complete", trigger)
+    return run_revenue(spark, source, work_dir, "complete", trigger, sink)
 
 
 def revenue_by_city_upsert(spark: SparkSession, tables_dir: str,

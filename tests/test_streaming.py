@@ -86,3 +86,10 @@ def test_processing_time_trigger_catches_up(spark, sf001):
     batch = sorted(map(tuple, orders.revenue_by_city(spark, sf001).collect()), key=str)
     stream = streams.streaming_revenue_by_city(spark, sf001, trigger="1 second")
     assert sorted(map(tuple, stream.collect()), key=str) == batch
+
+
+def test_revenue_sinks_agree(spark, sf001):
+    from rillflow.plans import streams
+    memory = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001).collect()), key=str)
+    table = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001, sink="table").collect()), key=str)
+    assert memory == table and len(memory) > 0
