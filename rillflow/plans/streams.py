@@ -158,7 +158,8 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | N
 def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
                        trigger: str = "1 second", max_files_per_trigger: int = 1) -> DataFrame:
     """Group arrivals into micro-batches on a processing-time trigger and report
-    each batch: its id, messages, decoded orders and their summed amount."""
+    each batch: its id, messages, decoded orders and their summed amount, with
+    the batch's duration and row rates from the query's progress records."""
     report = ResultTable(spark, f"{work_dir}/report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -171,8 +172,16 @@ def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
         report.append(stats, batch_id)
 
     source = _topic(spark, path=topic_dir, max_files_per_trigger=max_files_per_trigger)
-    drain(start_with_handler(source, handle, "append", f"{work_dir}/checkpoint", trigger))
-    return spark.read.parquet(f"{work_dir}/report/batch=*")
+    query = drain(start_with_handler(source, handle, "append", f"{work_dir}/checkpoint", trigger))
+    # Spark's own progress record per micro-batch (one small row each).
+    progress = [(p["batchId"], p["durationMs"].get("triggerExecution"), p.get("inputRowsPerSecond"),
+                 p.get("processedRowsPerSecond"))
+                for p in query.recentProgress if p.get("numInputRows")]
+    timings = spark.createDataFrame(progress, "batch_id bigint, duration_ms bigint, "
+                                              "input_rows_per_second double, "
+                                              "processed_rows_per_second double")
+    batches = spark.read.parquet(f"{work_dir}/report/batch=*")
+    return batches.join(F.broadcast(timings), "batch_id", "left")
 
 
 # Web events -------------------------------------------------------------------
