@@ -1,0 +1,19 @@
+"""Spreading narrow inputs before expensive per-row work.
+
+A table stored as a few large files, or files with one large row group, scans
+as a few tasks; JSON decoding or log parsing then runs on a few cores while the
+rest idle. ``spread`` redistributes such an input round-robin over the
+session's default parallelism before the expensive step. Inputs that already
+scan as enough tasks (the normal case for large tables) are returned as they
+are, so no shuffle is added where it cannot help.
+"""
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the default parallelism (batch frames only)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

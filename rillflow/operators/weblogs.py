@@ -139,22 +139,21 @@ def unique_users(events: DataFrame) -> DataFrame:
     return events.agg(F.count_distinct("user_id").alias("unique_users"))
 
 
-def session_report(per_user: DataFrame) -> DataFrame:
+def session_report(per_user: DataFrame, with_audit: bool = False) -> DataFrame:
     """Event count, distinct users and mean session duration from the per-user
-    aggregate of ``per_user_sessions``: one row."""
+    aggregate of ``per_user_sessions``: one row. With ``with_audit`` the row
+    also has ``lines_total`` and ``lines_accepted`` (lines read against lines
+    parsed, when the events came from ``parse_web_log(keep_rejected=True)``)."""
     both = F.col("session_start").isNotNull() & F.col("session_end").isNotNull()
     duration = F.when(both, seconds_between("session_start", "session_end"))
-    return per_user.agg(
+    figures = [
         F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("num_logs"),
         F.count_if(F.col("user_id").isNotNull() & (F.col("events") > 0)).cast("bigint").alias("unique_users"),
-        _avg_2dp(duration).alias("avg_duration_s"))
-
-
-def report_audit(per_user: DataFrame) -> DataFrame:
-    """Lines read against lines accepted, from the per-user aggregate of a
-    parse that kept rejected lines: one row."""
-    return per_user.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines_total"),
-                        F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("lines_accepted"))
+        _avg_2dp(duration).alias("avg_duration_s")]
+    if with_audit:
+        figures += [F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines_total"),
+                    F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("lines_accepted")]
+    return per_user.agg(*figures)
 
 
 def ingest_audit(lines: DataFrame, value_col: str = "value") -> DataFrame:

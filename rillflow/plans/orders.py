@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators.messages import decode_messages, decode_order_location, decode_orders
 from rillflow.operators.orders import revenue_by_city as revenue_by_city_op
+from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
 
 ORDER_TOPIC_TABLE = "order_messages"
@@ -18,7 +19,7 @@ def order_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order message as a typed order row (fixed order schema)."""
-    return decode_orders(read_table(spark, tables_dir, ORDER_TOPIC_TABLE))
+    return decode_orders(spread(read_table(spark, tables_dir, ORDER_TOPIC_TABLE)))
 
 
 def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every message counts, including re-sent copies and records that are not
     orders (their fields decode to null and form null groups).
     """
-    return revenue_by_city_op(decode_order_location(read_table(spark, tables_dir, ORDER_TOPIC_TABLE)))
+    return revenue_by_city_op(decode_order_location(
+        spread(read_table(spark, tables_dir, ORDER_TOPIC_TABLE))))
 
 
 # DuckDB SQL stating the same results over the input tables, used as an

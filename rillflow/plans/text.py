@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.functions.text import utf8_text
 from rillflow.operators.words import tokenize_words, word_count as word_count_op
+from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
 
 TEXT_TOPIC_TABLE = "text_messages"
 
 
 def _texts(spark, tables_dir):
-    return read_table(spark, tables_dir, TEXT_TOPIC_TABLE).select(
+    return spread(read_table(spark, tables_dir, TEXT_TOPIC_TABLE)).select(
         "partition", "offset", utf8_text("value").alias("value"))
 
 

@@ -13,6 +13,7 @@ from rillflow.operators import weblogs as ops
 from rillflow.functions.text import strip_ws
 from rillflow.operators.messages import decode_web_events
 from rillflow.operators.numbering import arrange, number_rows
+from rillflow.operators.parallelism import spread
 from rillflow.operators.pinning import pin_columns
 from rillflow.session import new_work_dir, read_table
 from rillflow.sinks.files import text_export
@@ -34,7 +35,7 @@ def events_from_envelope(envelope: DataFrame) -> DataFrame:
 
 
 def _envelope(spark, tables_dir):
-    return read_table(spark, tables_dir, WEB_TOPIC_TABLE)
+    return spread(read_table(spark, tables_dir, WEB_TOPIC_TABLE))
 
 
 def web_event_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import weblogs as ops
+from rillflow.operators.parallelism import spread
 from rillflow.session import new_work_dir, read_table
 
 LOG_LINES_TABLE = "web_log_lines"
@@ -20,7 +21,7 @@ def log_arrival():
 
 
 def _lines(spark, tables_dir):
-    return read_table(spark, tables_dir, LOG_LINES_TABLE)
+    return spread(read_table(spark, tables_dir, LOG_LINES_TABLE))
 
 
 def web_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,15 +82,17 @@ def session_report_from_lines(lines: DataFrame, audit_dir: str | None = None) ->
     """Event count, unique users and mean session duration from log lines, in
     one pass: parse, one per-user aggregate, one final row.
 
-    With ``audit_dir`` the lines read and lines accepted are written there as
-    well, from the same per-user aggregate (kept in memory: one row per user).
+    With ``audit_dir`` the final row also carries lines read and lines
+    accepted; it is written there, and the report is read back from it, so the
+    lines are still parsed only once.
     """
     if audit_dir is None:
         return ops.session_report(ops.per_user_sessions(ops.parse_web_log(lines), log_arrival()))
     events = ops.parse_web_log(lines, keep_rejected=True)
-    per_user = ops.per_user_sessions(events, log_arrival()).persist()
-    ops.report_audit(per_user).write.mode("overwrite").parquet(audit_dir)
-    return ops.session_report(per_user)
+    ops.session_report(ops.per_user_sessions(events, log_arrival()), with_audit=True) \
+        .write.mode("overwrite").parquet(audit_dir)
+    return lines.sparkSession.read.parquet(audit_dir).select(
+        "num_logs", "unique_users", "avg_duration_s")
 
 
 def web_log_session_report(spark: SparkSession, tables_dir: str,

@@ -31,6 +31,14 @@ def test_top_k_is_take_ordered(spark, sf001, capsys):
 
 
 def test_session_report_single_shuffle_on_user(spark, sf001, capsys):
-    plan = _plan(weblogs.web_log_session_report(spark, sf001), capsys)
-    assert "hashpartitioning(user_id" in plan
+    from pyspark.sql import functions as F
+
+    from rillflow.operators import weblogs as ops
+    from rillflow.session import read_table
+
+    lines = read_table(spark, sf001, "web_log_lines")
+    report = ops.session_report(ops.per_user_sessions(
+        ops.parse_web_log(lines, keep_rejected=True), F.struct("file_name", "line_no")), with_audit=True)
+    plan = _plan(report, capsys)
+    assert plan.count("hashpartitioning(") == 1 and "hashpartitioning(user_id" in plan
     assert "Window" not in plan
