@@ -42,8 +42,8 @@ def parse_web_log(lines: DataFrame, value_col: str = "value", keep_rejected: boo
     s0, s1, s2, s3 = (F.get(seg, i) for i in range(4))
     keep = (F.size(seg) >= 4) & s1.contains("User_id : ") & s2.contains(" : ") & s3.contains(" : ")
     others = [c for c in lines.columns if c != value_col]
-    split = lines.select(*others, s0.alias("_s0"), s1.alias("_s1"), s2.alias("_s2"),
-                         s3.alias("_s3"), keep.alias("_keep"))
+    split = pin_columns(lines.select(*others, s0.alias("_s0"), s1.alias("_s1"), s2.alias("_s2"),
+                                     s3.alias("_s3"), keep.alias("_keep")))
     if not keep_rejected:
         split = split.filter("_keep")
     fields = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import weblogs as ops
 from rillflow.operators.parallelism import spread
+from rillflow.operators.pinning import pin_columns
 from rillflow.session import new_work_dir, read_table
 
 LOG_LINES_TABLE = "web_log_lines"
@@ -75,7 +76,8 @@ def web_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log lines the parser drops (empty, junk, truncated, missing labels), with
     their file and line number: the quarantine behind the ingest audit."""
     lines = _lines(spark, tables_dir)
-    return lines.filter(~ops.line_accepted(F.col("value"))).select("file_name", "line_no", "value")
+    tested = pin_columns(lines.withColumn("_accepted", ops.line_accepted(F.col("value"))))
+    return tested.filter(~F.col("_accepted")).select("file_name", "line_no", "value")
 
 
 def session_report_from_lines(lines: DataFrame, audit_dir: str | None = None) -> DataFrame:
