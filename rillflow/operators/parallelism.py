@@ -1,19 +1,23 @@
 """Spreading narrow inputs before expensive per-row work.
 
-A table stored as a few large files, or files with one large row group, scans
-as a few tasks; JSON decoding or log parsing then runs on a few cores while the
-rest idle. ``spread`` redistributes such an input round-robin over the
-session's default parallelism before the expensive step. Inputs that already
-scan as enough tasks (the normal case for large tables) are returned as they
-are, so no shuffle is added where it cannot help.
+A table stored as one or a few files with large row groups scans as a handful
+of tasks; JSON decoding or log parsing then runs on a few cores while the rest
+idle. ``spread`` redistributes such an input round-robin over the session's
+default parallelism before the expensive step. Only scans of a handful of
+tasks (at most ``max_tasks``) are spread: a scan with more tasks already keeps
+a cluster busy, and shuffling a large table to widen it would cost more than
+it saves. Streaming frames are returned as they are.
 """
 
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the default parallelism (batch frames only)."""
+def spread(df: DataFrame, max_tasks: int = 64) -> DataFrame:
+    """``df`` spread over the default parallelism when it scans as few tasks."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    tasks = df.rdd.getNumPartitions()
+    if tasks >= target or tasks > max_tasks:
         return df
     return df.repartition(target)

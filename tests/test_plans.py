@@ -42,3 +42,15 @@ def test_session_report_single_shuffle_on_user(spark, sf001, capsys):
     plan = _plan(report, capsys)
     assert plan.count("hashpartitioning(") == 1 and "hashpartitioning(user_id" in plan
     assert "Window" not in plan
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    from rillflow.operators.parallelism import spread
+
+    parallelism = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == parallelism
+    wide = spark.range(100).repartition(parallelism * 2)
+    assert spread(wide).rdd.getNumPartitions() == parallelism * 2
+    many = spark.range(1000).repartition(100)
+    assert spread(many, max_tasks=64).rdd.getNumPartitions() == 100
