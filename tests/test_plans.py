@@ -52,5 +52,5 @@ def test_spread_only_widens_narrow_scans(spark):
     assert spread(narrow).rdd.getNumPartitions() == parallelism
     wide = spark.range(100).repartition(parallelism * 2)
     assert spread(wide).rdd.getNumPartitions() == parallelism * 2
-    many = spark.range(1000).repartition(100)
-    assert spread(many, max_tasks=64).rdd.getNumPartitions() == 100
+    two = spark.range(100).repartition(2)
+    assert spread(two, max_tasks=1).rdd.getNumPartitions() == 2
