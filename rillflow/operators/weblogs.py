@@ -75,11 +75,14 @@ def with_markers(events: DataFrame) -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss.f`` with 1-6 fraction digits; start is ``go_to`` on
     ``home``, end is ``close``; both exact and case-sensitive.
     """
-    ts = event_time("timestamp")
-    usable = F.col("user_id").isNotNull() & (F.col("user_id") != "") & ts.isNotNull()
-    marker = (F.when(usable & (F.col("action") == "go_to") & (F.col("page") == "home"), "start")
-               .when(usable & (F.col("action") == "close"), "end"))
-    return events.withColumn("ts", ts).withColumn("marker", marker)
+    # Each step refers to the previous one by column, so the time is parsed once
+    # per row rather than inside every branch of the marker condition.
+    timed = events.withColumn("ts", event_time("timestamp"))
+    usable = timed.withColumn(
+        "_usable", F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("ts").isNotNull())
+    marker = (F.when(F.col("_usable") & (F.col("action") == "go_to") & (F.col("page") == "home"), "start")
+               .when(F.col("_usable") & (F.col("action") == "close"), "end"))
+    return usable.withColumn("marker", marker).drop("_usable")
 
 
 def session_markers(events: DataFrame, keep=("file_name", "line_no")) -> DataFrame:
