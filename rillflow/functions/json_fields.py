@@ -43,3 +43,30 @@ def json_number(parsed, name: str) -> Column:
     member = _member(parsed, name)
     return F.when(F.schema_of_variant(member).rlike(_NUMBER_TYPES),
                   F.try_variant_get(member, "$", "double"))
+
+
+def string_value(member) -> Column:
+    """A member (a VARIANT column) as text when it is a JSON string, else null."""
+    member = F.col(member) if isinstance(member, str) else member
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
+
+
+def number_value(member) -> Column:
+    """A member (a VARIANT column) as a double when it is a JSON number, else null."""
+    member = F.col(member) if isinstance(member, str) else member
+    return F.when(F.schema_of_variant(member).rlike(_NUMBER_TYPES),
+                  F.try_variant_get(member, "$", "double"))
+
+
+def typed_members(df, parsed: str, fields, keep=()):
+    """Take typed members of the JSON object in column ``parsed``.
+
+    ``fields`` lists ``(name, kind)`` pairs with kind ``"string"`` or
+    ``"number"``. Each member is looked up once, in a first projection, and
+    its type tested and value read in a second one.
+    """
+    looked_up = df.select(*keep, *[_member(parsed, name).alias(f"_member_{name}")
+                                   for name, _ in fields])
+    convert = {"string": string_value, "number": number_value}
+    return looked_up.select(*keep, *[convert[kind](f"_member_{name}").alias(name)
+                                     for name, kind in fields])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.functions.json_fields import is_json_object, json_number, json_string, parse_json_text
+from rillflow.functions.json_fields import is_json_object, parse_json_text, typed_members
 from rillflow.functions.text import utf8_text
 from rillflow.schemas import ORDER, WEB_EVENT_FIELDS
 
@@ -38,19 +38,15 @@ def decode_orders(envelope: DataFrame, keep=ENVELOPE_ID) -> DataFrame:
     text) gives null for that field only. Undecodable messages stay as rows.
     """
     parsed = envelope.select(*keep, parse_json_text(utf8_text("value")).alias("_json"))
-    fields = []
-    for field in ORDER.fields:
-        getter = json_number if field.name == "amount" else json_string
-        fields.append(getter("_json", field.name).alias(field.name))
-    return parsed.select(*keep, *fields)
+    fields = [(f.name, "number" if f.name == "amount" else "string") for f in ORDER.fields]
+    return typed_members(parsed, "_json", fields, keep)
 
 
 def decode_order_location(envelope: DataFrame) -> DataFrame:
     """Only ``country``, ``city`` and ``amount`` of each order message."""
     parsed = envelope.select(parse_json_text(utf8_text("value")).alias("_json"))
-    return parsed.select(json_string("_json", "country").alias("country"),
-                         json_string("_json", "city").alias("city"),
-                         json_number("_json", "amount").alias("amount"))
+    return typed_members(parsed, "_json", [("country", "string"), ("city", "string"),
+                                           ("amount", "number")])
 
 
 def decode_web_events(envelope: DataFrame, keep=ENVELOPE_ID, arrival: bool = False) -> DataFrame:
@@ -63,10 +59,10 @@ def decode_web_events(envelope: DataFrame, keep=ENVELOPE_ID, arrival: bool = Fal
     extra = [F.col("timestamp").alias("arrival_ts")] if arrival else []
     text = envelope.select(*keep, *extra, utf8_text("value").alias("_text"))
     parsed = text.select("*", parse_json_text("_text").alias("_json"))
-    return parsed.select(
-        *keep, *(["arrival_ts"] if arrival else []),
-        is_json_object("_text", "_json").alias("is_event"),
-        *[json_string("_json", name).alias(name) for name in WEB_EVENT_FIELDS])
+    flagged = parsed.select(*keep, *(["arrival_ts"] if arrival else []), "_json",
+                            is_json_object("_text", "_json").alias("is_event"))
+    return typed_members(flagged, "_json", [(name, "string") for name in WEB_EVENT_FIELDS],
+                         keep=(*keep, *(["arrival_ts"] if arrival else []), "is_event"))
 
 
 def decode_json_records(messages: DataFrame, schema, value_col: str = "value") -> DataFrame:
