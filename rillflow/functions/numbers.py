@@ -28,15 +28,22 @@ def integer_text(col, dtype: str = "bigint") -> Column:
     return F.when(stripped.rlike(INTEGER_TEXT), stripped.try_cast(dtype))
 
 
-def price_text_to_double(col) -> Column:
+def price_text(col) -> Column:
+    """Crawled price text with every ``$`` and ``,`` removed and edge white space
+    stripped."""
+    return strip_ws(F.regexp_replace(_col(col), "[$,]", ""))
+
+
+def price_text_to_double(col, cleaned=None) -> Column:
     """Crawled price text as a number.
 
     Null or empty text gives null. Otherwise every ``$`` and ``,`` is removed,
     edge white space is ignored, and the rest must be a decimal number
-    (``N/A`` or ``USD 45`` give null).
+    (``N/A`` or ``USD 45`` give null). ``cleaned`` may name a column already
+    holding ``price_text(col)``.
     """
     col = _col(col)
-    cleaned = strip_ws(F.regexp_replace(col, "[$,]", ""))
+    cleaned = price_text(col) if cleaned is None else _col(cleaned)
     return F.when(col.isNull() | (col == ""), F.lit(None).cast("double")) \
             .otherwise(decimal_text_to_double(cleaned))
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.numbers import price_text_to_double, rounded_decimal_sum
+from rillflow.functions.numbers import price_text, price_text_to_double, rounded_decimal_sum
 
 
 def clean_price(df: DataFrame, col: str = "original_price",
                 out: str = "original_price_clean") -> DataFrame:
-    """Add the crawled price text as a number (see ``price_text_to_double``)."""
-    return df.withColumn(out, price_text_to_double(col))
+    """Add the crawled price text as a number (see ``price_text_to_double``).
+
+    The stripped text is computed once, as a column, before it is tested and
+    converted.
+    """
+    stripped = df.withColumn("_price_text", price_text(col))
+    return stripped.withColumn(out, price_text_to_double(col, "_price_text")).drop("_price_text")
 
 
 def discount_rows(df: DataFrame) -> DataFrame:
