@@ -3,10 +3,10 @@
 Each job reads an unbounded source (a topic, or a watched folder), keeps its
 progress and aggregate state in a checkpoint under ``work_dir``, and writes a
 result table there. ``trigger=None`` runs until everything available now is
-processed and stops (the same job with ``trigger="30 seconds"`` keeps running
-and is stopped by the caller); running it again on the same ``work_dir``
-resumes from the committed position, so restarts neither lose nor double
-count messages. Late events always count: no grouping key involves time, so
+processed and stops; with a processing-time trigger (``"30 seconds"``) the job
+runs on that interval until it has caught up, then stops. Running it again on
+the same ``work_dir`` resumes from the committed position, so restarts neither
+lose nor double count messages. Late events always count: no grouping key involves time, so
 there is no watermark and no state expires.
 """
 
@@ -30,7 +30,7 @@ from rillflow.sinks.tables import ResultTable, read_landed
 from rillflow.sources.product_feed import accepted_products, classify_feed, rejected_records, stream_feed
 from rillflow.sources.files import text_line_stream
 from rillflow.sources.topics import topic_stream_scan
-from rillflow.streaming.queries import (await_all, console, drain, run_to_end,
+from rillflow.streaming.queries import (await_all, console, drain, finish, run_to_end,
                                         start_with_handler, stream_append, stream_complete,
                                         stream_update)
 
@@ -42,8 +42,7 @@ RANKINGS_TRIGGER = "30 seconds"
 
 
 def _topic(spark, topic=None, path=None, kafka_options=None, max_files_per_trigger=None):
-    return topic_stream_scan(spark, topic, path=None if path is None else path,
-                             kafka_options=kafka_options,
+    return topic_stream_scan(spark, topic, path=path, kafka_options=kafka_options,
                              max_files_per_trigger=max_files_per_trigger)
 
 
@@ -81,13 +80,13 @@ def run_revenue(spark: SparkSession, envelope: DataFrame, work_dir: str, mode: s
         shown = console(agg, "complete", f"{work_dir}/checkpoint-console", trigger) if sink == "console" else None
         for q in (query, shown):
             if q is not None:
-                run_to_end(q) if trigger is None else drain(q)
+                finish(q, trigger)
         return spark.table(name)
     if mode == "complete":
         query = stream_complete(agg, table.replace, f"{work_dir}/checkpoint", trigger)
     else:
         query = stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger)
-    run_to_end(query) if trigger is None else drain(query)
+    finish(query, trigger)
     return _or_empty(spark, table.read(), agg.schema)
 
 
@@ -131,8 +130,7 @@ def order_landing(spark: SparkSession, envelope: DataFrame, work_dir: str,
                   trigger: str | None = None) -> DataFrame:
     """Append every order message as a typed row (plus its timestamp) to a table."""
     rows = decode_orders(envelope, keep=("topic", "partition", "offset", "timestamp"))
-    query = stream_append(rows, f"{work_dir}/table", f"{work_dir}/checkpoint", trigger)
-    run_to_end(query) if trigger is None else drain(query)
+    finish(stream_append(rows, f"{work_dir}/table", f"{work_dir}/checkpoint", trigger), trigger)
     return spark.read.parquet(f"{work_dir}/table")
 
 
@@ -150,8 +148,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | N
     values = _table_stream(spark, tables_dir, "order_messages").select(utf8_text("value").alias("value"))
     counts = tokenize_words(values, "value").groupBy("word").count()
     table = ResultTable(spark, f"{work_dir}/table")
-    query = stream_complete(counts, table.replace, f"{work_dir}/checkpoint", trigger)
-    run_to_end(query) if trigger is None else drain(query)
+    finish(stream_complete(counts, table.replace, f"{work_dir}/checkpoint", trigger), trigger)
     return _or_empty(spark, table.read(), counts.schema)
 
 

@@ -73,6 +73,12 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
+    """End a job's run: wait for an available-now query (``trigger=None``), or
+    let a processing-time query catch up with its source and stop it."""
+    return run_to_end(query) if trigger is None else drain(query)
+
+
 def await_all(spark, queries: list[StreamingQuery]) -> None:
     """Wait on several queries started on one source; if any fails, stop the
     rest and re-raise the first failure."""
