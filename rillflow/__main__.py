@@ -69,7 +69,8 @@ JOBS = {
 }
 
 
-def main(argv=None) -> None:
+def main(argv=None, spark=None) -> None:
+    """Run one job; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="python -m rillflow", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="folder of input tables, or the job's input folder")
@@ -77,13 +78,15 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.input)
+    own = spark is None
+    session = build_session(args.master) if own else spark
+    result = JOBS[args.job](session, args.input)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if own:
+        session.stop()
 
 
 if __name__ == "__main__":
