@@ -28,14 +28,21 @@ def _kafka(reader, topic: str, kafka_options: dict):
 
 def topic_stream_scan(spark: SparkSession, topic: str | None = None, *, path: str | None = None,
                       kafka_options: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Follow a topic from its earliest message.
 
     A query started on this frame resumes from the offsets (or files) recorded
     in its checkpoint, so a restart neither loses nor repeats messages.
+    ``max_offsets_per_trigger`` (Kafka) or ``max_files_per_trigger`` (folder)
+    bounds each micro-batch, so catching up on a long backlog runs as a series
+    of batches of known size instead of one huge one.
     """
     if kafka_options is not None:
-        return _kafka(spark.readStream, topic, kafka_options).load()
+        reader = _kafka(spark.readStream, topic, kafka_options)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
