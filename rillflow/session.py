@@ -46,13 +46,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and job output.
 
     Uses ``spark.checkpoint.dir`` (or a checkpoint dir already set on the
-    context). When neither is set, a private temporary folder is created and
-    registered, which is only suitable for single-machine runs.
+    context). When neither is set, a local-mode session gets a private
+    temporary folder; any other session must name a shared folder, since a
+    machine-local folder would not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="rillflow-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
