@@ -37,6 +37,7 @@ JOBS = {
     "web_unique_users": weblogs.web_unique_users,
     "web_log_ingest_audit": weblogs.web_log_ingest_audit,
     "web_log_session_report": weblogs.web_log_session_report,
+    "web_log_files_report": weblogs.web_log_files_report,
     "web_event_json_decode": web_topic.web_event_json_decode,
     "web_topic_session_bounds": web_topic.web_topic_session_bounds,
     "web_topic_session_durations": web_topic.web_topic_session_durations,

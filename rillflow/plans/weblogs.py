@@ -13,6 +13,7 @@ from rillflow.operators import weblogs as ops
 from rillflow.operators.parallelism import spread
 from rillflow.operators.pinning import pin_columns
 from rillflow.session import new_work_dir, read_table
+from rillflow.sources.files import text_line_scan
 
 LOG_LINES_TABLE = "web_log_lines"
 
@@ -97,6 +98,18 @@ def session_report_from_lines(lines: DataFrame, audit_dir: str | None = None) ->
         "num_logs", "unique_users", "avg_duration_s")
 
 
+def web_log_files_report(spark: SparkSession, log_dir: str, pattern: str = "*/*",
+                         audit_dir: str | None = None) -> DataFrame:
+    """The web analytics report read straight from access-log files.
+
+    Files matching ``pattern`` under ``log_dir`` are read line by line with
+    their line numbers (``file_name`` relative to ``log_dir``), then reported as
+    ``web_log_session_report`` does; the ingest audit goes to ``audit_dir``.
+    """
+    lines = spread(text_line_scan(spark, f"{log_dir.rstrip('/')}/{pattern}", root=log_dir))
+    return session_report_from_lines(lines, audit_dir or new_work_dir(spark, "web-log-audit"))
+
+
 def web_log_session_report(spark: SparkSession, tables_dir: str,
                            audit_dir: str | None = None) -> DataFrame:
     """The web analytics report from raw log lines; the ingest audit (lines

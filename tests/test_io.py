@@ -67,3 +67,26 @@ def test_log_export_parses_back(spark, tmp_dir):
     parsed = parse_web_log(read).select("seq", "timestamp", "user_id", "action", "page")
     assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, events.collect()))
     assert {r.line_no for r in read.collect()} == {1, 2}
+
+
+def test_files_report_equals_lines_report(spark, tmp_dir):
+    from rillflow.plans.weblogs import session_report_from_lines, web_log_files_report
+
+    # Made-up access-log lines for the test, spread over two files.
+    first = ["1 -- Timestamp : 2026-03-01 10:00:00.5 - User_id : u1 -- Action : go_to -- Page : home",
+             "junk line",
+             "3 -- Timestamp : 2026-03-01 10:05:00.5 - User_id : u1 -- Action : close -- Page : faq"]
+    second = ["1 -- Timestamp : 2026-03-01 11:00:00.5 - User_id : u2 -- Action : go_to -- Page : home"]
+    for name, lines in (("a.log", first), ("b.log", second)):
+        os.makedirs(f"{tmp_dir}/logs/run", exist_ok=True)
+        with open(f"{tmp_dir}/logs/run/{name}", "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+    report = web_log_files_report(spark, f"{tmp_dir}/logs", audit_dir=f"{tmp_dir}/audit").collect()[0]
+    table = spark.createDataFrame([("run/a.log", i + 1, v) for i, v in enumerate(first)]
+                                  + [("run/b.log", 1, second[0])],
+                                  "file_name string, line_no bigint, value string")
+    expected = session_report_from_lines(table).collect()[0]
+    assert report == expected
+    assert (report.num_logs, report.unique_users, report.avg_duration_s) == (3, 2, 300.0)
+    audit = spark.read.parquet(f"{tmp_dir}/audit").collect()[0]
+    assert (audit.lines_total, audit.lines_accepted) == (4, 3)
