@@ -93,3 +93,14 @@ def test_revenue_sinks_agree(spark, sf001):
     memory = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001).collect()), key=str)
     table = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001, sink="table").collect()), key=str)
     assert memory == table and len(memory) > 0
+
+
+def test_failed_publish_fails_the_job(spark, tmp_dir):
+    import pytest
+
+    blocker = f"{tmp_dir}/not-a-folder"
+    with open(blocker, "w", encoding="utf-8") as handle:
+        handle.write("a plain file where the topic folder's parent should be\n")
+    messages = spark.createDataFrame([("k", "v")], "key string, value string")
+    with pytest.raises(Exception):
+        publish(messages, "t", path=f"{blocker}/topic", num_partitions=2)
