@@ -22,6 +22,7 @@ from rillflow.functions.text import utf8_text
 from rillflow.operators import products as product_ops
 from rillflow.operators import weblogs as log_ops
 from rillflow.operators.messages import decode_order_location, decode_orders
+from rillflow.operators.parallelism import spread
 from rillflow.operators.words import tokenize_words
 from rillflow.plans.web_topic import events_from_envelope, topic_arrival
 from rillflow.schemas import PRODUCT
@@ -231,7 +232,8 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
     audit_table = ResultTable(spark, f"{work_dir}/audit")
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
+        # A batch holds a few whole files (one task each); spread them for parsing.
+        lines = spread(lines).persist()
         events = log_ops.parse_web_log(lines).select(
             "file_name", "line_no", "seq", "timestamp", "user_id", "action", "page")
         events_table.append(events, batch_id)
