@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, max_tasks: int = 64) -> DataFrame:
-    """``df`` spread over the default parallelism when it scans as few tasks."""
+    """``df`` spread over the default parallelism when it scans as few tasks.
+
+    Meant for a freshly read input (or a micro-batch of one): counting its
+    partitions only plans the scan. On a frame that already contains a
+    shuffle, the count would run the stages below it.
+    """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
