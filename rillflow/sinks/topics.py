@@ -58,8 +58,8 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
             order_by=(), in_order: bool = False) -> None:
     """Send ``(key, value)`` text messages to ``topic``.
 
-    ``order_by`` columns of ``messages`` fix the order of messages within a key.
-    With ``in_order`` the messages are taken as already arranged on
+    ``order_by`` columns of ``messages`` fix the order of messages within a key;
+    without them messages keep no particular order. With ``in_order`` the messages are taken as already arranged on
     ``order_by`` (see ``rillflow.operators.numbering.arrange``): offsets rising
     along that global order also rise within every key and partition.
     """
@@ -74,8 +74,10 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
     ranges = _max_ranges(spark)
     keyed = messages.select("key", "value", *order_by,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
-    if not in_order:
+    if order_by and not in_order:
         keyed = arrange(keyed, ["partition", *order_by])
+    # Without an order to keep, offsets only need to be unique: the rows stay
+    # where they are, so no shuffle and no task holding a hot key's partition.
     ranged = keyed.withColumn("_pos", F.monotonically_increasing_id())
     ends = _end_offsets(spark, path)
     if ends is None:
