@@ -76,8 +76,11 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
     if order_by and not in_order:
         keyed = arrange(keyed, ["partition", *order_by])
-    # Without an order to keep, offsets only need to be unique: the rows stay
-    # where they are, so no shuffle and no task holding a hot key's partition.
+    elif not order_by:
+        # Without an order to keep, offsets only need to be unique: the rows stay
+        # where they are (no shuffle, no task holding a hot key's partition), in
+        # at most `ranges` tasks so that the offset span below covers them.
+        keyed = keyed.coalesce(ranges)
     ranged = keyed.withColumn("_pos", F.monotonically_increasing_id())
     ends = _end_offsets(spark, path)
     if ends is None:

@@ -104,3 +104,14 @@ def test_failed_publish_fails_the_job(spark, tmp_dir):
     messages = spark.createDataFrame([("k", "v")], "key string, value string")
     with pytest.raises(Exception):
         publish(messages, "t", path=f"{blocker}/topic", num_partitions=2)
+
+
+def test_unordered_publishes_never_reuse_offsets(spark, tmp_dir):
+    # More input tasks than shuffle partitions: offsets must still stay unique.
+    many = spark.range(0, 400, 1, numPartitions=40).selectExpr("cast(id % 3 as string) as key",
+                                                              "cast(id as string) as value")
+    for _ in range(2):
+        publish(many, "t", path=f"{tmp_dir}/topic", num_partitions=2)
+    stored = spark.read.parquet(f"{tmp_dir}/topic")
+    assert stored.count() == 800
+    assert stored.select("partition", "offset").distinct().count() == 800
