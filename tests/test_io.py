@@ -102,3 +102,14 @@ def test_display_lines(spark):
     assert [r.line for r in consumed_lines(messages, "ecommerce").collect()] == [
         "Consumed message from topic ecommerce: key = 1            value = short       ",
         "Consumed message from topic ecommerce: key = a-much-longer-key value = v           "]
+
+
+def test_json_array_export_one_array_per_task(spark, tmp_dir):
+    records = _records(spark).repartition(3)
+    json_array_export(records, f"{tmp_dir}/arrays")
+    files = [f for f in os.listdir(f"{tmp_dir}/arrays") if f.startswith("part-")]
+    texts = [open(os.path.join(f"{tmp_dir}/arrays", f), encoding="utf-8").read() for f in files]
+    non_empty = [t for t in texts if t.strip()]
+    assert len(non_empty) >= 2 and all(t.startswith("[\n") and t.rstrip().endswith("]") for t in non_empty)
+    back = json_array_scan(spark, f"{tmp_dir}/arrays", CUSTOMER)
+    assert sorted(map(tuple, back.collect()), key=str) == _expected()
