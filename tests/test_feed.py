@@ -62,3 +62,17 @@ def test_feed_rankings_shape(spark, tmp_dir):
     discount = [r for r in rows if r.ranking == "discount"]
     assert len(discount) == 5 and all(r.total_reviews is None for r in discount)
     assert [r.url for r in discount][0] == "u7"
+
+
+def test_feed_landing_takes_each_file_once_across_restarts(spark, tmp_dir):
+    from rillflow.plans.streams import product_feed_stream_landing
+
+    feed, work = f"{tmp_dir}/feed", f"{tmp_dir}/work"
+    write(feed, "xaa", "\n".join([HEADER, record("u1"), record("u2")]) + "\n")
+    first = product_feed_stream_landing(spark, feed, work_dir=work)
+    assert sorted(r.url for r in first.collect()) == ["u1", "u2"]
+    write(feed, "xab", "\n".join([record("u3"), "u4,too,few"]) + "\n")
+    second = product_feed_stream_landing(spark, feed, work_dir=work)
+    assert sorted(r.url for r in second.collect()) == ["u1", "u2", "u3"]
+    quarantined = spark.read.parquet(f"{work}/quarantine/batch=*").collect()
+    assert [r.file_name for r in quarantined] == ["feed-run/xab"]

@@ -113,3 +113,22 @@ def test_json_array_export_one_array_per_task(spark, tmp_dir):
     assert len(non_empty) >= 2 and all(t.startswith("[\n") and t.rstrip().endswith("]") for t in non_empty)
     back = json_array_scan(spark, f"{tmp_dir}/arrays", CUSTOMER)
     assert sorted(map(tuple, back.collect()), key=str) == _expected()
+
+
+def test_log_landing_takes_each_file_once_across_restarts(spark, tmp_dir):
+    from rillflow.plans.streams import web_log_stream_landing
+
+    # Made-up access-log lines for the test.
+    line = "{} -- Timestamp : 2026-03-01 10:00:0{}.5 - User_id : u{} -- Action : go_to -- Page : home"
+    os.makedirs(f"{tmp_dir}/logs/run", exist_ok=True)
+    with open(f"{tmp_dir}/logs/run/a.log", "w", encoding="utf-8") as handle:
+        handle.write("\n".join(line.format(i, i, i) for i in range(1, 4)) + "\nnoise\n")
+    work = f"{tmp_dir}/work"
+    assert web_log_stream_landing(spark, f"{tmp_dir}/logs", work_dir=work).count() == 3
+    with open(f"{tmp_dir}/logs/run/b.log", "w", encoding="utf-8") as handle:
+        handle.write(line.format(1, 9, 9) + "\n")
+    landed = web_log_stream_landing(spark, f"{tmp_dir}/logs", work_dir=work)
+    assert sorted((r.file_name, r.line_no) for r in landed.collect()) == [
+        ("run/a.log", 1), ("run/a.log", 2), ("run/a.log", 3), ("run/b.log", 1)]
+    audit = spark.read.parquet(f"{work}/audit/batch=*").collect()
+    assert sum(r.lines_total for r in audit) == 5 and sum(r.lines_accepted for r in audit) == 4
