@@ -91,6 +91,15 @@ def run_revenue(spark: SparkSession, envelope: DataFrame, work_dir: str, mode: s
     return _or_empty(spark, table.read(), agg.schema)
 
 
+def _outside(watched: str, work_dir: str) -> str:
+    """``work_dir``, checked not to lie inside the watched folder (the stream
+    would otherwise read its own output as new input)."""
+    inside = work_dir.rstrip("/").startswith(watched.rstrip("/") + "/")
+    if inside or work_dir.rstrip("/") == watched.rstrip("/"):
+        raise ValueError(f"work folder {work_dir} lies inside the watched folder {watched}")
+    return work_dir
+
+
 def _or_empty(spark, df, schema):
     """The result table, or an empty frame when no micro-batch has run yet."""
     return df if df is not None else spark.createDataFrame([], schema)
@@ -227,7 +236,7 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
     files) below ``log_dir``; the file stream source does not descend into
     folders on its own.
     """
-    work_dir = work_dir or new_work_dir(spark, "web-log-landing")
+    work_dir = _outside(log_dir, work_dir or new_work_dir(spark, "web-log-landing"))
     events_table = ResultTable(spark, f"{work_dir}/events")
     audit_table = ResultTable(spark, f"{work_dir}/audit")
 
@@ -279,7 +288,7 @@ def product_feed_stream_landing(spark: SparkSession, feed_dir: str, work_dir: st
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Append accepted feed records to a product table as files arrive; rejected
     records go to a quarantine folder (``<work_dir>/quarantine``)."""
-    work_dir = work_dir or new_work_dir(spark, "feed-landing")
+    work_dir = _outside(feed_dir, work_dir or new_work_dir(spark, "feed-landing"))
     products = ResultTable(spark, f"{work_dir}/products")
     quarantine = ResultTable(spark, f"{work_dir}/quarantine")
 
@@ -313,7 +322,7 @@ def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str
     rejected records. The job waits on all of them; a failure of any stops
     the others and is raised.
     """
-    work_dir = work_dir or new_work_dir(spark, "streaming-rankings")
+    work_dir = _outside(feed_dir, work_dir or new_work_dir(spark, "streaming-rankings"))
     classified = classify_feed(stream_feed(spark, feed_dir, max_files_per_trigger))
     accepted = accepted_products(classified)
     popular = ResultTable(spark, f"{work_dir}/popular_cheap")

@@ -76,3 +76,12 @@ def test_feed_landing_takes_each_file_once_across_restarts(spark, tmp_dir):
     assert sorted(r.url for r in second.collect()) == ["u1", "u2", "u3"]
     quarantined = spark.read.parquet(f"{work}/quarantine/batch=*").collect()
     assert [r.file_name for r in quarantined] == ["feed-run/xab"]
+
+
+def test_landing_refuses_work_folder_inside_watched_folder(spark, tmp_dir):
+    import pytest
+
+    from rillflow.plans.streams import product_feed_stream_landing
+
+    with pytest.raises(ValueError):
+        product_feed_stream_landing(spark, tmp_dir, work_dir=f"{tmp_dir}/work")
