@@ -18,6 +18,7 @@ def _lines(spark, values, file_name="a.log"):
                                  "file_name string, line_no bigint, value string")
 
 
+# Made-up access-log lines for the test (one junk line included).
 LOG = [
     "1 -- Timestamp : 2025-01-01 10:00:00.000001 - User_id : u1 -- Action : go_to -- Page : home",
     "2 -- Timestamp : 2025-01-01 10:02:00.000001 - User_id : u1 -- Action : go_to -- Page : home",
@@ -50,6 +51,7 @@ def test_web_log_report_empty(spark):
 
 
 def test_parse_is_lenient_and_positional(spark):
+    # Made-up access-log lines for the test.
     odd = [
         "  12 -- Timestamp : 2026-03-04 10:11:12.345678 - User_id : usr-1 -- Action : GO_TO -- Page : Home -- Ref : x  ",
         "x7 -- Timestamp : 2026-1-4 10:11:12.3 - User_id :  -- Action : close -- Page : faq",
@@ -68,6 +70,7 @@ def test_parse_is_lenient_and_positional(spark):
 
 
 def test_markers_need_strict_time_and_user(spark):
+    # Made-up access-log lines for the test.
     odd = [
         "1 -- Timestamp : 2026-03-04 10:11:12.3 - User_id : a -- Action : go_to -- Page : home",
         "2 -- Timestamp : 2026-3-04 10:11:12.3 - User_id : a -- Action : close -- Page : home",
@@ -85,6 +88,7 @@ def test_markers_need_strict_time_and_user(spark):
 
 
 def test_bounds_follow_arrival_not_time(spark):
+    # Made-up access-log lines for the test.
     odd = [
         "1 -- Timestamp : 2026-03-04 10:05:00.5 - User_id : u -- Action : go_to -- Page : home",
         "2 -- Timestamp : 2026-03-04 10:01:00.5 - User_id : u -- Action : go_to -- Page : home",
@@ -98,6 +102,7 @@ def test_bounds_follow_arrival_not_time(spark):
 
 
 def _products(spark):
+    # Made-up crawled product rows for the test.
     rows = [("a", 80.0, "$100", 10), ("a", 80.0, "$100", 5), ("b", 600.0, "$1,200", 15),
             ("c", 40.0, "", 99), ("d", 10.0, "$0", None), ("e", 30.0, "$25", 1),
             ("f", 20.0, "N/A", 2), ("g", 20.0, "$30", 2)]
@@ -139,6 +144,7 @@ def _envelope(spark, values, topic="orders"):
 
 
 def test_revenue_keeps_null_groups(spark):
+    # Made-up order messages for the test, including broken ones.
     values = ['{"country": "UK", "city": "Leeds", "amount": 10.25}',
               '{"country": "UK", "city": "Leeds", "amount": 5.5}',
               '{"country": "UK", "city": "Leeds", "amount": "zz"}',
@@ -149,6 +155,7 @@ def test_revenue_keeps_null_groups(spark):
 
 
 def test_order_decode_types_and_dirt(spark):
+    # Made-up order messages for the test, including invalid UTF-8 bytes.
     values = ['{"order_id": "ab", "amount": 12, "city": "Caf\\u00e9 ", "country": 5}',
               '{"order_id": "cd", "amount": "1,250.00", "city": null, "extra": [1]}',
               "[1, 2, 3]", "null", "", None, b"\xff\xfe{bad", '{"amount": true}', '{"amount": 1.5e3}']

@@ -9,6 +9,7 @@ from rillflow.schemas import PRODUCT_COLUMNS
 HEADER = ",".join(PRODUCT_COLUMNS)
 
 
+# Made-up product feed records for the test.
 def record(url, sell="10.0", orig="$20", desc="plain", reviews="3", rating="4.5",
            crawled="2026-03-01 10:00:00.123456", images='"https://i/1.jpg,w_1~https://i/2.jpg,w_2"'):
     return ",".join([url, "Name " + url, "S1", sell, orig, "USD", "InStock", "Red", "Shoes", "crawler",

@@ -15,6 +15,7 @@ from rillflow.sources.topics import topic_stream_scan
 
 
 def _publish_orders(spark, path, n, start):
+    # Made-up orders for the test.
     rows = []
     for i in range(start, start + n):
         city = ["Osaka", "Leeds", "Pune", None][i % 4]
