@@ -212,18 +212,26 @@ def streaming_web_session_report(spark: SparkSession, tables_dir: str,
     """Event count, unique users and mean session kept current over the stream.
 
     Per-user state (event count, last start, last end by arrival) is the
-    streaming aggregate; each micro-batch merges the changed users into a keyed
-    table, from which the report is recomputed.
+    streaming aggregate. Each micro-batch merges the changed users into a keyed
+    table and recomputes the report from it, as a new version of the report
+    table (one row).
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-web-sessions")
     events = events_from_envelope(_table_stream(spark, tables_dir, "web_event_messages"))
     per_user = log_ops.per_user_sessions(events, topic_arrival())
-    table = ResultTable(spark, f"{work_dir}/users", keys=("user_id",))
-    run_to_end(stream_update(per_user, table.merge, f"{work_dir}/checkpoint"))
-    users = table.read()
-    if users is None:
-        return spark.createDataFrame([(0, 0, 0.0)], "num_logs bigint, unique_users bigint, avg_duration_s double")
-    return log_ops.session_report(users)
+    users = ResultTable(spark, f"{work_dir}/users", keys=("user_id",))
+    report = ResultTable(spark, f"{work_dir}/report")
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        users.merge(changed, batch_id)
+        report.replace(log_ops.session_report(users.read()), batch_id)
+
+    run_to_end(stream_update(per_user, handle, f"{work_dir}/checkpoint"))
+    latest = report.read()
+    if latest is None:
+        return spark.createDataFrame([(0, 0, 0.0)],
+                                     "num_logs bigint, unique_users bigint, avg_duration_s double")
+    return latest
 
 
 def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | None = None,
