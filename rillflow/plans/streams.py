@@ -217,7 +217,14 @@ def streaming_web_session_report(spark: SparkSession, tables_dir: str,
     table (one row).
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-web-sessions")
-    events = events_from_envelope(_table_stream(spark, tables_dir, "web_event_messages"))
+    return session_report_stream(spark, _table_stream(spark, tables_dir, "web_event_messages"),
+                                 work_dir)
+
+
+def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: str) -> DataFrame:
+    """The streaming web report over any web-event envelope stream (see
+    ``streaming_web_session_report``); resumes on the same ``work_dir``."""
+    events = events_from_envelope(envelope)
     per_user = log_ops.per_user_sessions(events, topic_arrival())
     users = ResultTable(spark, f"{work_dir}/users", keys=("user_id",))
     report = ResultTable(spark, f"{work_dir}/report")

@@ -116,3 +116,39 @@ def test_unordered_publishes_never_reuse_offsets(spark, tmp_dir):
     stored = spark.read.parquet(f"{tmp_dir}/topic")
     assert stored.count() == 800
     assert stored.select("partition", "offset").distinct().count() == 800
+
+
+def _waves(spark, tables, table, path, waves=3):
+    """Append a stored topic to ``path`` in arrival waves (one write each)."""
+    env = spark.read.parquet(f"{tables}/{table}.parquet")
+    lo_hi = env.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    tagged = env.join(F.broadcast(lo_hi), "partition").withColumn(
+        "_wave", F.least(F.floor((F.col("offset") - F.col("lo")) / (F.col("hi") - F.col("lo") + 1) * waves),
+                         F.lit(waves - 1)))
+    for i in range(waves):
+        tagged.filter(F.col("_wave") == i).drop("_wave", "lo", "hi").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_session_report_stream_over_many_batches(spark, sf001, tmp_dir):
+    from rillflow.plans.streams import session_report_stream
+    from rillflow.plans.web_topic import topic_session_report
+
+    _waves(spark, sf001, "web_event_messages", f"{tmp_dir}/topic")
+    source = topic_stream_scan(spark, path=f"{tmp_dir}/topic", max_files_per_trigger=1)
+    streamed = session_report_stream(spark, source, f"{tmp_dir}/work").collect()
+    batch = topic_session_report(spark.read.parquet(f"{sf001}/web_event_messages.parquet")).collect()
+    assert streamed == batch
+    versions = [d for d in os.listdir(f"{tmp_dir}/work/report") if d.startswith("version=")]
+    assert len(versions) >= 2
+
+
+def test_revenue_upsert_over_many_batches(spark, sf001, tmp_dir):
+    from rillflow.plans.streams import run_revenue
+
+    _waves(spark, sf001, "order_messages", f"{tmp_dir}/topic")
+    source = topic_stream_scan(spark, path=f"{tmp_dir}/topic", max_files_per_trigger=1)
+    merged = run_revenue(spark, source, f"{tmp_dir}/work", mode="update").collect()
+    batch = revenue_by_city(decode_order_location(spark.read.parquet(f"{sf001}/order_messages.parquet")))
+    assert sorted(map(tuple, merged), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    keys = [(r.country, r.city) for r in merged]
+    assert len(keys) == len(set(keys))
