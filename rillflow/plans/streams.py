@@ -107,16 +107,19 @@ def _or_empty(spark, df, schema):
 
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                               kafka_options: dict | None = None,
-                              trigger: str | None = None, sink: str = "memory") -> DataFrame:
+                              trigger: str | None = None, sink: str = "memory",
+                              topic: str = "orders") -> DataFrame:
     """Running revenue per country and city, whole result emitted each trigger.
 
     The result has one row per (country, city), so the memory sink (or the
     console) is a fit; ``sink="table"`` writes versioned result tables instead.
+    With ``kafka_options`` the order ``topic`` is read from Kafka instead of the
+    stored ``order_messages`` table.
     With ``trigger`` (for example ``REVENUE_TRIGGER``) the query runs on that
     interval until it has caught up with the topic, then stops.
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-revenue")
-    source = (_topic(spark, "orders", kafka_options=kafka_options) if kafka_options
+    source = (_topic(spark, topic, kafka_options=kafka_options) if kafka_options
               else _table_stream(spark, tables_dir, "order_messages"))
     return run_revenue(spark, source, work_dir, "complete", trigger, sink)
 
