@@ -71,19 +71,24 @@ def web_unique_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0
                       .alias("unique_users_estimate"))
 
 
-def numbered_events(envelope: DataFrame) -> DataFrame:
+def numbered_events(envelope: DataFrame, columns=None) -> DataFrame:
     """Events numbered 1..n in arrival order (no single-task window).
 
     The envelopes are arranged on their raw arrival columns first, so the
-    JSON decoding runs once, inside each range.
+    JSON decoding runs once, inside each range. ``columns`` limits what is
+    numbered (and so checkpointed) to the columns the caller needs.
     """
     arranged = arrange(envelope, ["timestamp", "partition", "offset"])
-    return number_rows(events_from_envelope(arranged), list(ARRIVAL), in_order=True)
+    events = events_from_envelope(arranged)
+    if columns is not None:
+        events = events.select(*dict.fromkeys([*ARRIVAL, *columns]))
+    return number_rows(events, list(ARRIVAL), in_order=True)
 
 
 def web_event_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Web events numbered from 1 without gaps in arrival order."""
-    return numbered_events(_envelope(spark, tables_dir)).select("topic", "partition", "offset", "seq")
+    numbered = numbered_events(_envelope(spark, tables_dir), columns=("topic", "partition", "offset"))
+    return numbered.select("topic", "partition", "offset", "seq")
 
 
 def export_lines(envelope: DataFrame) -> DataFrame:
