@@ -14,7 +14,7 @@ from rillflow.sinks.files import json_array_export, json_lines_export
 from rillflow.sinks.topics import publish
 from rillflow.sources.files import csv_scan, csv_scan_inferred, json_array_scan, json_lines_scan
 from rillflow.sources.topics import topic_bounded_scan, topic_stream_scan
-from rillflow.streaming.queries import run_to_end, stream_append
+from rillflow.streaming.queries import run_to_end, stop_after_batches, stream_append
 
 CUSTOMER_TABLE = "customer_rows"
 BUS_TABLE = "bus_positions"
@@ -79,14 +79,24 @@ def customer_message_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def consume_topic(spark: SparkSession, topic: str, topic_dir: str, table_dir: str,
-                  checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                  checkpoint: str, max_files_per_trigger: int | None = None,
+                  stop_after: int | None = None) -> DataFrame:
     """Consume a topic from the earliest message (or from the position committed
-    in ``checkpoint``) into a table of key/value texts; returns the table."""
+    in ``checkpoint``) into a table of key/value texts; returns the table.
+
+    With ``stop_after`` the consumer is stopped after that many micro-batches
+    (a later call resumes where it stopped); otherwise it takes everything
+    available and stops.
+    """
     stream = topic_stream_scan(spark, topic, path=topic_dir,
                                max_files_per_trigger=max_files_per_trigger)
     decoded = stream.select(F.col("key").cast("string").alias("key"),
                             F.col("value").cast("string").alias("value"))
-    run_to_end(stream_append(decoded, table_dir, checkpoint))
+    if stop_after:
+        stop_after_batches(stream_append(decoded, table_dir, checkpoint, trigger="0 seconds"),
+                           stop_after)
+    else:
+        run_to_end(stream_append(decoded, table_dir, checkpoint))
     return spark.read.parquet(table_dir)
 
 

@@ -73,6 +73,25 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> StreamingQuery:
+    """Let a running query complete ``batches`` micro-batches that took input,
+    then stop it (its checkpoint keeps the position for a later restart)."""
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline and query.isActive:
+            done = [p for p in query.recentProgress if p.get("numInputRows")]
+            if len(done) >= batches:
+                break
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     """End a job's run: wait for an available-now query (``trigger=None``), or
     let a processing-time query catch up with its source and stop it."""

@@ -152,3 +152,16 @@ def test_revenue_upsert_over_many_batches(spark, sf001, tmp_dir):
     assert sorted(map(tuple, merged), key=str) == sorted(map(tuple, batch.collect()), key=str)
     keys = [(r.country, r.city) for r in merged]
     assert len(keys) == len(set(keys))
+
+
+def test_consumer_stops_midway_and_resumes(spark, tmp_dir):
+    from rillflow.plans.customers import consume_topic
+
+    rows = [(f"k{i}", f"v{i}") for i in range(200)]
+    messages = spark.createDataFrame(rows, "key string, value string").repartition(4)
+    publish(messages, "t", path=f"{tmp_dir}/topic", num_partitions=2)
+    first = consume_topic(spark, "t", f"{tmp_dir}/topic", f"{tmp_dir}/table", f"{tmp_dir}/ck",
+                          max_files_per_trigger=1, stop_after=1).count()
+    assert 0 < first < 200
+    final = consume_topic(spark, "t", f"{tmp_dir}/topic", f"{tmp_dir}/table", f"{tmp_dir}/ck")
+    assert sorted(map(tuple, final.collect())) == sorted(rows)
