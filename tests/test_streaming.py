@@ -165,3 +165,11 @@ def test_consumer_stops_midway_and_resumes(spark, tmp_dir):
     assert 0 < first < 200
     final = consume_topic(spark, "t", f"{tmp_dir}/topic", f"{tmp_dir}/table", f"{tmp_dir}/ck")
     assert sorted(map(tuple, final.collect())) == sorted(rows)
+
+
+def test_console_sink_returns_result(spark, sf001):
+    # The console output itself goes to the JVM's standard output.
+    from rillflow.plans import streams
+    shown = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001, sink="console").collect()), key=str)
+    memory = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001).collect()), key=str)
+    assert shown == memory
