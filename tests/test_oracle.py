@@ -69,3 +69,24 @@ def test_word_count_matches_sql(spark, data_root, scale):
     _, expected = duckdb_rows(tables, text.WORD_COUNT_SQL)
     got = [tuple(r) for r in text.word_count(spark, tables).collect()]
     assert_same_rows([r for r in got if r[0] not in skip], [r for r in expected if r[0] not in skip])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_text_tokens_match_sql(spark, data_root, scale):
+    """Messages whose value is not valid UTF-8 are left out of the comparison."""
+    import os
+    import pyarrow.parquet as pq
+
+    tables = f"{data_root}/{scale}"
+    table = pq.read_table(os.path.join(tables, "text_messages.parquet"),
+                          columns=["partition", "offset", "value"]).to_pylist()
+    invalid = set()
+    for row in table:
+        try:
+            if row["value"] is not None:
+                row["value"].decode("utf-8")
+        except UnicodeDecodeError:
+            invalid.add((row["partition"], row["offset"]))
+    _, expected = duckdb_rows(tables, text.TEXT_TOKENS_SQL)
+    got = [tuple(r) for r in text.text_tokens(spark, tables).collect()]
+    assert_same_rows([r for r in got if r[:2] not in invalid], expected)
