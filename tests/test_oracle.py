@@ -90,3 +90,15 @@ def test_text_tokens_match_sql(spark, data_root, scale):
     _, expected = duckdb_rows(tables, text.TEXT_TOKENS_SQL)
     got = [tuple(r) for r in text.text_tokens(spark, tables).collect()]
     assert_same_rows([r for r in got if r[:2] not in invalid], expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_streaming_word_count_matches_sql(spark, data_root, scale):
+    """Tokens of values that are not valid UTF-8 are left out of the comparison."""
+    from rillflow.plans import streams
+
+    tables = f"{data_root}/{scale}"
+    skip = _tokens_from_invalid_text(tables, "order_messages")
+    _, expected = duckdb_rows(tables, text.ORDER_WORD_COUNT_SQL)
+    got = [tuple(r) for r in streams.streaming_word_count(spark, tables).collect()]
+    assert_same_rows([r for r in got if r[0] not in skip], [r for r in expected if r[0] not in skip])
