@@ -6,7 +6,7 @@ envelope; an event is a message whose value is a JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import weblogs as ops
@@ -126,18 +126,29 @@ def web_log_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def web_log_topic_publish(spark: SparkSession, tables_dir: str, topic: str = "web-events",
                           topic_dir: str | None = None, kafka_options: dict | None = None,
-                          num_partitions: int = 6) -> DataFrame:
+                          num_partitions: int = 6, audit_dir: str | None = None) -> DataFrame:
     """Parse the access log and publish each event keyed by user, keeping each
     user's line order; returns the published ``(key, value)`` texts (from the
-    stored topic folder when publishing to a folder)."""
+    stored topic folder when publishing to a folder).
+
+    With ``audit_dir`` the lines read and lines published are counted on the
+    publishing job itself (``observe``) and written there as one row.
+    """
+    read, published = Observation("lines_read"), Observation("lines_published")
     lines = arrange(read_table(spark, tables_dir, "web_log_lines"), ["file_name", "line_no"])
+    lines = lines.observe(read, F.count(F.lit(1)).alias("n"))
     events = ops.parse_web_log(lines)
     messages = events.select(
         F.col("user_id").cast("string").alias("key"),
         F.to_json(F.struct(*WEB_EVENT_FIELDS)).alias("value"), "file_name", "line_no")
+    messages = messages.observe(published, F.count(F.lit(1)).alias("n"))
     topic_dir = topic_dir or new_work_dir(spark, "topic-" + topic)
     publish(messages, topic, path=topic_dir, kafka_options=kafka_options,
             num_partitions=num_partitions, order_by=("file_name", "line_no"), in_order=True)
+    if audit_dir:
+        spark.createDataFrame([(read.get["n"], published.get["n"])],
+                              "lines_total bigint, lines_published bigint") \
+            .write.mode("overwrite").parquet(audit_dir)
     if kafka_options is not None:
         return messages.select("key", "value")
     stored = topic_bounded_scan(spark, topic, path=topic_dir)
@@ -150,19 +161,16 @@ def web_log_via_topic_report(spark: SparkSession, tables_dir: str,
     """The whole web job: parse the log, publish events per user, drain the
     topic and report event count, unique users and mean session duration.
 
-    Each user's events sit in one topic partition in line order, so the
-    drained arrival order per user is the partition offset order.
+    Lines read against lines published are counted while publishing and kept
+    in ``<work folder>/audit``. Each user's events sit in one topic partition
+    in line order, so the drained arrival order per user is the partition
+    offset order.
     """
     work_dir = new_work_dir(spark, "web-log-via-topic")
     topic_dir = f"{work_dir}/topic"
-    web_log_topic_publish(spark, tables_dir, "web-events", topic_dir, None, num_partitions)
+    web_log_topic_publish(spark, tables_dir, "web-events", topic_dir, None, num_partitions,
+                          audit_dir=f"{work_dir}/audit")
     drained = topic_bounded_scan(spark, "web-events", path=topic_dir)
-    lines = read_table(spark, tables_dir, "web_log_lines")
-    audit = (lines.select(F.lit(1).alias("read"), F.lit(0).alias("published"))
-             .unionByName(drained.select(F.lit(0).alias("read"), F.lit(1).alias("published")))
-             .agg(F.sum("read").cast("bigint").alias("lines_total"),
-                  F.sum("published").cast("bigint").alias("lines_published")))
-    audit.write.mode("overwrite").parquet(f"{work_dir}/audit")
     return topic_session_report(drained, F.struct("partition", "offset"))
 
 

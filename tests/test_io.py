@@ -132,3 +132,14 @@ def test_log_landing_takes_each_file_once_across_restarts(spark, tmp_dir):
         ("run/a.log", 1), ("run/a.log", 2), ("run/a.log", 3), ("run/b.log", 1)]
     audit = spark.read.parquet(f"{work}/audit/batch=*").collect()
     assert sum(r.lines_total for r in audit) == 5 and sum(r.lines_accepted for r in audit) == 4
+
+
+def test_publish_counts_lines_on_the_job(spark, sf001, tmp_dir):
+    from rillflow.plans.web_topic import web_log_topic_publish
+
+    published = web_log_topic_publish(spark, sf001, topic_dir=f"{tmp_dir}/topic",
+                                      audit_dir=f"{tmp_dir}/audit")
+    audit = spark.read.parquet(f"{tmp_dir}/audit").collect()[0]
+    lines = spark.read.parquet(f"{sf001}/web_log_lines.parquet").count()
+    assert audit.lines_total == lines
+    assert audit.lines_published == published.count() < lines
