@@ -73,7 +73,8 @@ JOBS = {
 def main(argv=None, spark=None) -> None:
     """Run one job; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="python -m rillflow", description=__doc__)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("input", help="folder of input tables, or the job's input folder")
     parser.add_argument("--out", help="write the result here as parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
