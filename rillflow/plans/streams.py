@@ -52,6 +52,13 @@ def _table_stream(spark, tables_dir, name):
     return _topic(spark, path=table_path(tables_dir, name))
 
 
+def _source(spark, tables_dir, table, topic, kafka_options):
+    """The topic from Kafka when ``kafka_options`` are given, else the stored table."""
+    if kafka_options:
+        return _topic(spark, topic, kafka_options=kafka_options)
+    return _table_stream(spark, tables_dir, table)
+
+
 # Orders ---------------------------------------------------------------------
 
 def revenue_stream(envelope: DataFrame) -> DataFrame:
@@ -119,16 +126,16 @@ def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: st
     interval until it has caught up with the topic, then stops.
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-revenue")
-    source = (_topic(spark, topic, kafka_options=kafka_options) if kafka_options
-              else _table_stream(spark, tables_dir, "order_messages"))
+    source = _source(spark, tables_dir, "order_messages", topic, kafka_options)
     return run_revenue(spark, source, work_dir, "complete", trigger, sink)
 
 
-def revenue_by_city_upsert(spark: SparkSession, tables_dir: str,
-                           work_dir: str | None = None) -> DataFrame:
+def revenue_by_city_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                           kafka_options: dict | None = None, topic: str = "orders") -> DataFrame:
     """Keyed revenue table kept current by merging each micro-batch's changes."""
     work_dir = work_dir or new_work_dir(spark, "revenue-upsert")
-    return run_revenue(spark, _table_stream(spark, tables_dir, "order_messages"), work_dir, "update")
+    source = _source(spark, tables_dir, "order_messages", topic, kafka_options)
+    return run_revenue(spark, source, work_dir, "update")
 
 
 def revenue_from_folder(spark: SparkSession, topic_dir: str, work_dir: str,
@@ -147,18 +154,22 @@ def order_landing(spark: SparkSession, envelope: DataFrame, work_dir: str,
     return spark.read.parquet(f"{work_dir}/table")
 
 
-def order_stream_landing(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def order_stream_landing(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                         kafka_options: dict | None = None, topic: str = "orders") -> DataFrame:
     """Decoded orders appended from the order topic stream, each message once."""
     work_dir = work_dir or new_work_dir(spark, "order-landing")
-    return order_landing(spark, _table_stream(spark, tables_dir, "order_messages"), work_dir)
+    return order_landing(spark, _source(spark, tables_dir, "order_messages", topic, kafka_options),
+                         work_dir)
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         trigger: str | None = None) -> DataFrame:
+                         trigger: str | None = None, kafka_options: dict | None = None,
+                         topic: str = "orders") -> DataFrame:
     """Running count of space-separated tokens in the order topic's values
     (continuous runs use ``WORD_COUNT_TRIGGER``)."""
     work_dir = work_dir or new_work_dir(spark, "streaming-word-count")
-    values = _table_stream(spark, tables_dir, "order_messages").select(utf8_text("value").alias("value"))
+    source = _source(spark, tables_dir, "order_messages", topic, kafka_options)
+    values = source.select(utf8_text("value").alias("value"))
     counts = tokenize_words(values, "value").groupBy("word").count()
     table = ResultTable(spark, f"{work_dir}/table")
     finish(stream_complete(counts, table.replace, f"{work_dir}/checkpoint", trigger), trigger)
@@ -196,10 +207,11 @@ def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
 
 # Web events -------------------------------------------------------------------
 
-def streaming_unique_users(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def streaming_unique_users(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                           kafka_options: dict | None = None, topic: str = "web-events") -> DataFrame:
     """Running exact count of distinct users; seen users are the stream state."""
     work_dir = work_dir or new_work_dir(spark, "streaming-unique-users")
-    events = events_from_envelope(_table_stream(spark, tables_dir, "web_event_messages"))
+    events = events_from_envelope(_source(spark, tables_dir, "web_event_messages", topic, kafka_options))
     users = events.filter(F.col("user_id").isNotNull()).select("user_id").dropDuplicates()
     counts = users.groupBy().agg(F.count(F.lit(1)).alias("unique_users"))
     table = ResultTable(spark, f"{work_dir}/table")
@@ -211,7 +223,8 @@ def streaming_unique_users(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def streaming_web_session_report(spark: SparkSession, tables_dir: str,
-                                 work_dir: str | None = None) -> DataFrame:
+                                 work_dir: str | None = None, kafka_options: dict | None = None,
+                                 topic: str = "web-events") -> DataFrame:
     """Event count, unique users and mean session kept current over the stream.
 
     Per-user state (event count, last start, last end by arrival) is the
@@ -220,8 +233,8 @@ def streaming_web_session_report(spark: SparkSession, tables_dir: str,
     table (one row).
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-web-sessions")
-    return session_report_stream(spark, _table_stream(spark, tables_dir, "web_event_messages"),
-                                 work_dir)
+    return session_report_stream(
+        spark, _source(spark, tables_dir, "web_event_messages", topic, kafka_options), work_dir)
 
 
 def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: str) -> DataFrame:
