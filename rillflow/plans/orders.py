@@ -8,28 +8,38 @@ from rillflow.operators.messages import decode_messages, decode_order_location,
 from rillflow.operators.orders import revenue_by_city as revenue_by_city_op
 from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
+from rillflow.sources.topics import topic_bounded_scan
 
 ORDER_TOPIC_TABLE = "order_messages"
 
 
-def order_message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _envelope(spark: SparkSession, tables_dir: str, kafka_options=None, topic: str = "orders"):
+    """The order topic: drained from Kafka with ``kafka_options``, else the stored table."""
+    if kafka_options:
+        return topic_bounded_scan(spark, topic, kafka_options=kafka_options)
+    return spread(read_table(spark, tables_dir, ORDER_TOPIC_TABLE))
+
+
+def order_message_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                         topic: str = "orders") -> DataFrame:
     """Every order message with key and value bytes decoded as UTF-8 text."""
-    return decode_messages(read_table(spark, tables_dir, ORDER_TOPIC_TABLE))
+    return decode_messages(_envelope(spark, tables_dir, kafka_options, topic))
 
 
-def order_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_json_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                      topic: str = "orders") -> DataFrame:
     """Every order message as a typed order row (fixed order schema)."""
-    return decode_orders(spread(read_table(spark, tables_dir, ORDER_TOPIC_TABLE)))
+    return decode_orders(_envelope(spark, tables_dir, kafka_options, topic))
 
 
-def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_city(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                    topic: str = "orders") -> DataFrame:
     """Total order amount per country and city over the whole order topic.
 
     Every message counts, including re-sent copies and records that are not
     orders (their fields decode to null and form null groups).
     """
-    return revenue_by_city_op(decode_order_location(
-        spread(read_table(spark, tables_dir, ORDER_TOPIC_TABLE))))
+    return revenue_by_city_op(decode_order_location(_envelope(spark, tables_dir, kafka_options, topic)))
 
 
 # DuckDB SQL stating the same results over the input tables, used as an

@@ -8,23 +8,28 @@ from rillflow.functions.text import utf8_text
 from rillflow.operators.words import tokenize_words, word_count as word_count_op
 from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
+from rillflow.sources.topics import topic_bounded_scan
 
 TEXT_TOPIC_TABLE = "text_messages"
 
 
-def _texts(spark, tables_dir):
-    return spread(read_table(spark, tables_dir, TEXT_TOPIC_TABLE)).select(
-        "partition", "offset", utf8_text("value").alias("value"))
+def _texts(spark, tables_dir, kafka_options=None, topic="text-lines"):
+    envelope = (topic_bounded_scan(spark, topic, kafka_options=kafka_options) if kafka_options
+                else spread(read_table(spark, tables_dir, TEXT_TOPIC_TABLE)))
+    return envelope.select("partition", "offset", utf8_text("value").alias("value"))
 
 
-def text_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def text_tokens(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                topic: str = "text-lines") -> DataFrame:
     """One row per space-separated token of each text message."""
-    return tokenize_words(_texts(spark, tables_dir), "value", keep=("partition", "offset"))
+    return tokenize_words(_texts(spark, tables_dir, kafka_options, topic), "value",
+                          keep=("partition", "offset"))
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+               topic: str = "text-lines") -> DataFrame:
     """Occurrences of every space-separated token over all text messages."""
-    return word_count_op(_texts(spark, tables_dir), "value")
+    return word_count_op(_texts(spark, tables_dir, kafka_options, topic), "value")
 
 
 # DuckDB SQL for the same results (values that are not valid UTF-8 decode to

@@ -34,13 +34,18 @@ def events_from_envelope(envelope: DataFrame) -> DataFrame:
     return pin_columns(decode_web_events(envelope, arrival=True)).filter("is_event").drop("is_event")
 
 
-def _envelope(spark, tables_dir):
+def _envelope(spark, tables_dir, kafka_options=None, topic="web-events"):
+    """The web-event topic: drained from Kafka with ``kafka_options``, else the
+    stored table."""
+    if kafka_options:
+        return topic_bounded_scan(spark, topic, kafka_options=kafka_options)
     return spread(read_table(spark, tables_dir, WEB_TOPIC_TABLE))
 
 
-def web_event_json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def web_event_json_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                          topic: str = "web-events") -> DataFrame:
     """Every web-event message decoded into the four event fields."""
-    return decode_web_events(_envelope(spark, tables_dir)).drop("is_event")
+    return decode_web_events(_envelope(spark, tables_dir, kafka_options, topic)).drop("is_event")
 
 
 def topic_session_report(envelope: DataFrame, arrival=None) -> DataFrame:
@@ -49,9 +54,11 @@ def topic_session_report(envelope: DataFrame, arrival=None) -> DataFrame:
     return ops.session_report(ops.per_user_sessions(events, arrival if arrival is not None else topic_arrival()))
 
 
-def web_topic_session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def web_topic_session_bounds(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                             topic: str = "web-events") -> DataFrame:
     """Per user, last start and last end from the topic in arrival order."""
-    return ops.session_bounds(events_from_envelope(_envelope(spark, tables_dir)), topic_arrival())
+    return ops.session_bounds(events_from_envelope(_envelope(spark, tables_dir, kafka_options, topic)),
+                              topic_arrival())
 
 
 def web_topic_session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,9 +66,10 @@ def web_topic_session_durations(spark: SparkSession, tables_dir: str) -> DataFra
     return ops.session_durations(web_topic_session_bounds(spark, tables_dir))
 
 
-def web_topic_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def web_topic_session_report(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                             topic: str = "web-events") -> DataFrame:
     """Drain the topic once and report events, unique users and mean session."""
-    return topic_session_report(_envelope(spark, tables_dir))
+    return topic_session_report(_envelope(spark, tables_dir, kafka_options, topic))
 
 
 def web_unique_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -85,9 +93,11 @@ def numbered_events(envelope: DataFrame, columns=None) -> DataFrame:
     return number_rows(events, list(ARRIVAL), in_order=True)
 
 
-def web_event_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
+def web_event_numbering(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                        topic: str = "web-events") -> DataFrame:
     """Web events numbered from 1 without gaps in arrival order."""
-    numbered = numbered_events(_envelope(spark, tables_dir), columns=("topic", "partition", "offset"))
+    numbered = numbered_events(_envelope(spark, tables_dir, kafka_options, topic),
+                               columns=("topic", "partition", "offset"))
     return numbered.select("topic", "partition", "offset", "seq")
 
 
