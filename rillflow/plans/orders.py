@@ -13,17 +13,20 @@ from rillflow.sources.topics import topic_bounded_scan
 ORDER_TOPIC_TABLE = "order_messages"
 
 
-def _envelope(spark: SparkSession, tables_dir: str, kafka_options=None, topic: str = "orders"):
-    """The order topic: drained from Kafka with ``kafka_options``, else the stored table."""
+def _envelope(spark: SparkSession, tables_dir: str, kafka_options=None, topic: str = "orders",
+              heavy: bool = True):
+    """The order topic: drained from Kafka with ``kafka_options``, else the stored
+    table (spread over the cluster first when ``heavy`` per-row work follows)."""
     if kafka_options:
         return topic_bounded_scan(spark, topic, kafka_options=kafka_options)
-    return spread(read_table(spark, tables_dir, ORDER_TOPIC_TABLE))
+    table = read_table(spark, tables_dir, ORDER_TOPIC_TABLE)
+    return spread(table) if heavy else table
 
 
 def order_message_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
                          topic: str = "orders") -> DataFrame:
     """Every order message with key and value bytes decoded as UTF-8 text."""
-    return decode_messages(_envelope(spark, tables_dir, kafka_options, topic))
+    return decode_messages(_envelope(spark, tables_dir, kafka_options, topic, heavy=False))
 
 
 def order_json_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
