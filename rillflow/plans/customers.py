@@ -64,10 +64,14 @@ def customer_json_array_read(spark: SparkSession, tables_dir: str,
 
 
 def customer_topic_publish(spark: SparkSession, tables_dir: str, topic: str = "ecommerce",
-                           topic_dir: str | None = None) -> DataFrame:
+                           topic_dir: str | None = None,
+                           kafka_options: dict | None = None) -> DataFrame:
     """Publish every customer record keyed by customer id; returns the
-    published key and value texts."""
+    published key and value texts (as sent, when publishing to Kafka)."""
     records = customer_records(read_table(spark, tables_dir, CUSTOMER_TABLE))
+    if kafka_options:
+        publish_records(spark, records, "customer_id", topic, kafka_options=kafka_options)
+        return encode_keyed_json(records, "customer_id")
     topic_dir = publish_records(spark, records, "customer_id", topic, topic_dir)
     return _published_text(spark, topic, topic_dir)
 
@@ -115,11 +119,15 @@ def customer_ingest(spark: SparkSession, csv_path: str, work_dir: str | None = N
 # Bus positions -------------------------------------------------------------
 
 def bus_position_publish(spark: SparkSession, tables_dir: str, topic: str = "bus-positions",
-                         topic_dir: str | None = None) -> DataFrame:
-    """Publish every position report keyed by bus id; returns the published texts."""
-    positions = read_table(spark, tables_dir, BUS_TABLE)
-    topic_dir = publish_records(spark, positions.select("bus_id", "longitude", "latitude"),
-                                "bus_id", topic, topic_dir)
+                         topic_dir: str | None = None,
+                         kafka_options: dict | None = None) -> DataFrame:
+    """Publish every position report keyed by bus id; returns the published
+    texts (as sent, when publishing to Kafka)."""
+    positions = read_table(spark, tables_dir, BUS_TABLE).select("bus_id", "longitude", "latitude")
+    if kafka_options:
+        publish_records(spark, positions, "bus_id", topic, kafka_options=kafka_options)
+        return encode_keyed_json(positions, "bus_id")
+    topic_dir = publish_records(spark, positions, "bus_id", topic, topic_dir)
     return _published_text(spark, topic, topic_dir)
 
 
