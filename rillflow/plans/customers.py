@@ -82,9 +82,9 @@ def customer_message_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
     return decode_json_records(encode_keyed_json(records, "customer_id"), CUSTOMER)
 
 
-def consume_topic(spark: SparkSession, topic: str, topic_dir: str, table_dir: str,
+def consume_topic(spark: SparkSession, topic: str, topic_dir: str | None, table_dir: str,
                   checkpoint: str, max_files_per_trigger: int | None = None,
-                  stop_after: int | None = None) -> DataFrame:
+                  stop_after: int | None = None, kafka_options: dict | None = None) -> DataFrame:
     """Consume a topic from the earliest message (or from the position committed
     in ``checkpoint``) into a table of key/value texts; returns the table.
 
@@ -92,7 +92,7 @@ def consume_topic(spark: SparkSession, topic: str, topic_dir: str, table_dir: st
     (a later call resumes where it stopped); otherwise it takes everything
     available and stops.
     """
-    stream = topic_stream_scan(spark, topic, path=topic_dir,
+    stream = topic_stream_scan(spark, topic, path=topic_dir, kafka_options=kafka_options,
                                max_files_per_trigger=max_files_per_trigger)
     decoded = stream.select(F.col("key").cast("string").alias("key"),
                             F.col("value").cast("string").alias("value"))
@@ -105,15 +105,18 @@ def consume_topic(spark: SparkSession, topic: str, topic_dir: str, table_dir: st
 
 
 def customer_ingest(spark: SparkSession, csv_path: str, work_dir: str | None = None,
-                    topic: str = "ecommerce") -> DataFrame:
+                    topic: str = "ecommerce", kafka_options: dict | None = None) -> DataFrame:
     """The customer ingest job: CSV export -> JSON records -> keyed messages ->
-    consumed from the earliest offset and decoded to text."""
+    consumed from the earliest offset and decoded to text. With
+    ``kafka_options`` the messages go through that Kafka topic instead of a
+    stored topic folder."""
     work_dir = work_dir or new_work_dir(spark, "customer-ingest")
     customer_csv_to_json_export(spark, csv_path, f"{work_dir}/json")
     records = json_lines_scan(spark, f"{work_dir}/json", CUSTOMER)
-    publish_records(spark, records, "customer_id", topic, f"{work_dir}/topic")
-    return consume_topic(spark, topic, f"{work_dir}/topic", f"{work_dir}/consumed",
-                         f"{work_dir}/checkpoint")
+    topic_dir = None if kafka_options else f"{work_dir}/topic"
+    publish_records(spark, records, "customer_id", topic, topic_dir, kafka_options=kafka_options)
+    return consume_topic(spark, topic, topic_dir, f"{work_dir}/consumed",
+                         f"{work_dir}/checkpoint", kafka_options=kafka_options)
 
 
 # Bus positions -------------------------------------------------------------
