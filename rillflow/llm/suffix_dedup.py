@@ -103,7 +103,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 both = Block([0, 1], [row["text"].encode().split(), row["other_text"].encode().split()])
                 words, others = np.split(both.words, both.lengths[:1])
                 starts, places = (np.concatenate(column).astype(np.int64) for column in zip(
-                    *(expand(part["packed"], part["size"], "i8", "i8") for part in row["places"])))
+                    *(expand(part["packed"], part["size"], "u4", "u4") for part in row["places"])))
                 rows += [(row["doc_id"], start, length, row["other_id"], place)
                          for start, place, length in extend(words, others, starts, places, min_words)]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (zip(*rows) if rows else [()] * 5)],
