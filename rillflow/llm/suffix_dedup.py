@@ -40,8 +40,11 @@ def neighbours(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A passage of ``min_words`` has a minimiser among its first ``SPREAD`` words, so
     that suffix starts with at least ``min_words - SPREAD + 1`` shared words. Sorted
     by these, and then by document and place, each suffix meets the one before it.
-    A second order by ``min_words`` words makes sure that a shorter match with one
-    document doesn't hide a longer one with another.
+    So that a shorter match with one document doesn't hide a longer one with
+    another, suffixes are also sorted by ``min_words`` words, from the minimiser and
+    from half of ``SPREAD`` before it. A passage is sure to be found from
+    ``min_words + SPREAD / 2`` words on; a shorter one can be missed when its suffix
+    has a neighbour that shares less.
     """
     bits = prefix_bits((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4)
 
@@ -50,8 +53,9 @@ def neighbours(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             for ids, texts in blocks(batch):
                 block = Block(ids, texts)
                 kept = minimisers(block)
-                for size in (min_words - SPREAD + 1, min_words):
-                    own = kept[block.left[kept] >= size]
+                for back, size in (0, min_words - SPREAD + 1), (0, min_words), (SPREAD // 2, min_words):
+                    own = kept[block.start[kept] >= back] - back
+                    own = own[block.left[own] >= size]
                     yield pack(block.hashes(size)[own], block.doc[own], block.start[own], bits)
 
     def compare(group: pa.Table) -> pa.Table:
