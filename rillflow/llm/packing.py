@@ -10,24 +10,31 @@ is cut into powers of two, which need no padding.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from rillflow.llm.texts import documents
 from rillflow.session import read_table
 
 SEQUENCE_TOKENS, END_TOKEN = 1024, 0
 #: A shard is closed once it holds this many tokens; 2 bytes each, plus the index.
-SHARD_TOKENS = 4_000_000
-#: Words whose tokens are remembered while a task runs.
-CACHED_WORDS = 400_000
+SHARD_TOKENS = 2_000_000
+#: How the byte-level tokenizer cuts texts before it merges bytes, and the text of its one special token.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s$")
+#: Words whose ids a Python worker remembers, some 200 bytes each; others are tokenized each time.
+REMEMBERED_WORDS = 400_000
 #: Rarest tokens of a seed that form its query, documents an index entry may list before it says too little, and BM25's constants.
 QUERY_TOKENS, COMMON, K1, B = 24, 0.1, 1.2, 0.75
 
@@ -36,35 +43,43 @@ PIECE_NAMES = [field.split()[0] for field in PIECES.split(", ")]
 
 
 class WordTokenizer:
-    """Tokenizes by remembering the tokens of each word.
+    """Byte-level BPE that remembers the ids of each word.
 
-    Byte-level BPE never merges across a space between two words, so a text is
-    the sum of its words, each with the space before it. Texts with white space
-    next to a space are tokenized whole.
+    Tokens never cross the space between two words, so the ids of a text are those
+    of its words, each with the space before it. Texts with white space at an end,
+    or next to other white space, are tokenized whole. The text of the
+    end-of-text token stands for that token, as in the tokenizer's own library.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        with open(path, encoding="utf-8") as file:
-            self.tokenizer = Tokenizer.from_str(file.read())
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.bpe = tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as consecutive unsigned 32-bit integers."""
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> bytes:
+        """The ids as consecutive unsigned 32-bit integers."""
+        return np.array(self.bpe.encode(text, allowed_special="all") if END_OF_TEXT in text
+                        else self.bpe.encode_ordinary(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
+        if UNEVEN_SPACE.search(text):
+            return np.frombuffer(self.encode(text), "<u4")
         first, *rest = text.split(" ")
-        words = [first, *(" " + word for word in rest)]
-        if not all(rest) or any(word[-1:].isspace() or word[1:2].isspace() for word in words):
-            return np.frombuffer(self.encode([text])[0], "<u4")
-        unknown = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(unknown) > CACHED_WORDS:
-            self.known.clear()
-            unknown = list(dict.fromkeys(words))
-        if unknown:
-            self.known.update(zip(unknown, self.encode(unknown)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        ids = [self.encode(first), *map(self.known.get, rest)]
+        if None in ids:
+            for at, word in enumerate(rest, 1):
+                if ids[at] is None:
+                    ids[at] = self.encode(" " + word)
+                    if len(self.known) < REMEMBERED_WORDS:
+                        self.known[word] = ids[at]
+        return np.frombuffer(b"".join(ids), "<u4")
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which serves all its tasks."""
+    return WordTokenizer(path)
 
 
 class Bm25Index:
@@ -72,9 +87,13 @@ class Bm25Index:
 
     def __init__(self, docs: list[np.ndarray]):
         lengths = np.array([len(ids) for ids in docs])
-        numbers = np.repeat(np.arange(len(docs)), lengths)
-        pairs, times = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + numbers, return_counts=True)
-        token, self.doc = pairs // len(docs), pairs % len(docs)
+        tokens = np.concatenate(docs)
+        kind = np.uint32 if (int(tokens.max()) + 1) * len(docs) < 1 << 32 else np.uint64
+        pairs = tokens.astype(kind) * kind(len(docs)) + np.repeat(np.arange(len(docs), dtype=kind), lengths)
+        pairs.sort()
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        times = np.diff(first, append=len(pairs))
+        token, self.doc = (part.astype(np.int64) for part in np.divmod(pairs[first], kind(len(docs))))
         self.weight = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
         self.edges = np.searchsorted(token, np.arange(token[-1] + 2))
         listed = np.diff(self.edges)
@@ -137,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, shard_tokens: int = SHA
     ``tokenizer_path`` must be readable wherever tasks run.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordTokenizer(tokenizer_path)
+        tokenize = word_tokenizer(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
         ids: list[int | None] = []
         tokens: list[np.ndarray] = []
@@ -167,7 +186,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, shard_tokens: int = SHA
 
 def default_tokenizer() -> str:
     """Path of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
