@@ -14,6 +14,7 @@ import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 END_OF_TEXT = "<|endoftext|>"
 UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s$")
 #: Words whose ids a Python worker remembers, some 200 bytes each; others are tokenized each time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: Rarest tokens of a seed that form its query, documents an index entry may list before it says too little, and BM25's constants.
 QUERY_TOKENS, COMMON, K1, B = 24, 0.1, 1.2, 0.75
 
@@ -59,8 +60,8 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids as consecutive unsigned 32-bit integers."""
-        return np.array(self.bpe.encode(text, allowed_special="all") if END_OF_TEXT in text
-                        else self.bpe.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.bpe.encode(text, allowed_special="all") if END_OF_TEXT in text
+                     else self.bpe.encode_ordinary(text)).tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
         if UNEVEN_SPACE.search(text):
