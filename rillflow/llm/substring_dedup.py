@@ -9,6 +9,7 @@ suffix is stored as the hash of its first words, which names its node at that de
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.texts import documents, text_bytes
-from rillflow.llm.windows import NO_ID, PACKED, Block, blocks, expand, pack, prefix_bits, repeats, squeeze, unpack
+from rillflow.llm.windows import NO_ID, PACKED, blocks, expand, pack, prefix_bits, repeats, squeeze, unpack
 from rillflow.session import read_table
 
 #: Words in a row that make a repeat.
@@ -25,31 +26,30 @@ WINDOW = 20
 
 
 def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, size, packed): packed starts of the windows of each document that occurred before."""
+    """(doc_id, version, size, packed): packed starts of the windows of each document that occurred before."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = prefix_bits(size)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts in blocks(batch):
-                block = Block(ids, texts)
-                whole = block.left >= window
-                yield pack(block.hashes(window)[whole], block.doc[whole], block.start[whole], bits)
+            for block in blocks(batch):
+                yield pack(block, np.flatnonzero(block.left >= window), window, bits)
 
     def deep_nodes(group: pa.Table) -> pa.Table:
-        run, doc, start = repeats(*unpack(group))
+        run, *place = repeats(*unpack(group))
         first = np.flatnonzero(np.diff(run, prepend=0))
         original = np.repeat(first, np.diff([*first, len(run)]))
-        later = (doc != doc[original]) | (start != start[original])
-        doc, start = doc[later], start[later]
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order].astype(np.uint32)
-        ids, edges = np.unique(doc, return_index=True)
+        later = np.any([column != column[original] for column in place], axis=0)
+        doc, version, start = (column[later] for column in place)
+        order = np.lexsort((start, version, doc))
+        doc, version, start = doc[order], version[order], start[order]
+        edges = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])])[:len(doc)])
         parts = [start[a:b] for a, b in zip(edges, [*edges[1:], len(doc)])]
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "size": pa.array(map(len, parts), pa.int32()),
-                         "packed": pa.array(map(squeeze, parts), pa.binary())})
+        return pa.table({"doc_id": pa.array(doc[edges], pa.int64()), "version": pa.array(version[edges], pa.int64()),
+                         "size": pa.array(map(len, parts), pa.int32()), "packed": pa.array(map(squeeze, parts), pa.binary())})
 
-    return docs.mapInArrow(suffixes, PACKED).groupBy("prefix").applyInArrow(deep_nodes, "doc_id bigint, size int, packed binary")
+    return docs.mapInArrow(suffixes, PACKED).groupBy("prefix").applyInArrow(
+        deep_nodes, "doc_id bigint, version bigint, size int, packed binary")
 
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -57,13 +57,13 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A word goes when it lies in a window whose words also start earlier: in a
     document with a smaller id, or further up in the same one. A null text has no
-    words. A null id comes after all others. Rows that share an id are versions of
-    one document: they aren't repeats of each other, and what goes in one goes at
-    the same place in all.
+    words. A null id comes after all others. Rows with the same id and text aren't
+    repeats of each other; those with the same id and other texts are ordered by a
+    checksum of the text.
     """
     docs = documents(docs)
     marks = (repeated_starts(docs, window).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list(F.struct("size", "packed")).alias("marks")))
+             .agg(F.collect_list(F.struct("version", "size", "packed")).alias("marks")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +71,8 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for text, marks in zip(text_bytes(batch.column("text")), batch.column("marks").to_pylist()):
                 words = text.split()
                 change = np.zeros(len(words) + window + 1, np.int64)
-                for mark in marks or ():
+                version = zlib.crc32(text)
+                for mark in (mark for mark in marks or () if mark["version"] == version):
                     starts = expand(mark["packed"], mark["size"], "u4")[0]
                     change[starts] += 1
                     change[starts + window] -= 1

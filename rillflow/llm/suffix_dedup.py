@@ -50,16 +50,14 @@ def neighbours(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, texts in blocks(batch):
-                block = Block(ids, texts)
+            for block in blocks(batch):
                 kept = minimisers(block)
                 for back, size in (0, min_words - SPREAD + 1), (0, min_words), (SPREAD // 2, min_words):
                     own = kept[block.start[kept] >= back] - back
-                    own = own[block.left[own] >= size]
-                    yield pack(block.hashes(size)[own], block.doc[own], block.start[own], bits)
+                    yield pack(block, own[block.left[own] >= size], size, bits)
 
     def compare(group: pa.Table) -> pa.Table:
-        run, doc, start = repeats(*unpack(group))
+        run, doc, _, start = repeats(*unpack(group))
         pair = np.flatnonzero((run[1:] == run[:-1]) & ((doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))) + 1
         doc, start, other, place = doc[pair], start[pair], doc[pair - 1], start[pair - 1]
         order = np.lexsort((start, other, doc))
@@ -104,7 +102,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                both = Block([0, 1], [row["text"].encode().split(), row["other_text"].encode().split()])
+                both = Block([0, 1], [0, 0], [row["text"].encode().split(), row["other_text"].encode().split()])
                 words, others = np.split(both.words, both.lengths[:1])
                 starts, places = (np.concatenate(column).astype(np.int64) for column in zip(
                     *(expand(part["packed"], part["size"], "u4", "u4") for part in row["places"])))

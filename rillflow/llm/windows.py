@@ -8,6 +8,7 @@ of their hashes and compressed, at about nine bytes each.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +31,18 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 class Block:
-    """The words of some texts in a row, as hashes."""
+    """The words of some texts in a row, as hashes.
 
-    def __init__(self, doc_ids: list[int], texts: list[list[bytes]]):
+    ``version`` is a checksum that tells apart texts with the same id.
+    """
+
+    def __init__(self, doc_ids: list[int], versions: list[int], texts: list[list[bytes]]):
         self.lengths = np.array([len(words) for words in texts], np.int64)
         self.words = np.fromiter((xxhash.xxh3_64_intdigest(word) for words in texts for word in words),
                                  np.uint64, int(self.lengths.sum()))
         first = np.cumsum(self.lengths) - self.lengths
         self.doc = np.repeat(np.array(doc_ids, np.int64), self.lengths)
+        self.version = np.repeat(np.array(versions, np.uint32), self.lengths)
         self.start = np.arange(len(self.words)) - np.repeat(first, self.lengths)
         self.left = np.repeat(self.lengths, self.lengths) - self.start
 
@@ -52,18 +57,20 @@ class Block:
         return window ^ (window >> np.uint64(29))
 
 
-def blocks(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[list[bytes]]]]:
-    """The ids and words of a batch of documents, some ``BLOCK_WORDS`` words at a time."""
-    ids, texts, held = [], [], 0
+def blocks(batch: pa.RecordBatch) -> Iterator[Block]:
+    """A batch of documents, some ``BLOCK_WORDS`` words at a time."""
+    ids, versions, texts, held = [], [], [], 0
     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
+        text = text.as_py() or b""
         ids.append(NO_ID if doc_id is None else doc_id)
-        texts.append((text.as_py() or b"").split())
+        versions.append(zlib.crc32(text))
+        texts.append(text.split())
         held += len(texts[-1])
         if held >= BLOCK_WORDS:
-            yield ids, texts
-            ids, texts, held = [], [], 0
+            yield Block(ids, versions, texts)
+            ids, versions, texts, held = [], [], [], 0
     if held:
-        yield ids, texts
+        yield Block(ids, versions, texts)
 
 
 def squeeze(*columns: np.ndarray) -> bytes:
@@ -80,8 +87,9 @@ def expand(packed: bytes, size: int, *types: str) -> list[np.ndarray]:
     return [np.ascontiguousarray(planes[a:b].T).view(kind).ravel() for a, b, kind in zip(edges, edges[1:], types)]
 
 
-def pack(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, prefix_bits: int) -> pa.RecordBatch:
-    """Rows of windows that share the leading ``prefix_bits`` bits of their hash."""
+def pack(block: Block, places: np.ndarray, size: int, prefix_bits: int) -> pa.RecordBatch:
+    """The windows of ``size`` words at ``places``; those in a row share the leading ``prefix_bits`` bits of their hash."""
+    hashes, doc, version, start = (column[places] for column in (block.hashes(size), block.doc, block.version, block.start))
     prefix = (hashes >> np.uint64(64 - prefix_bits)).astype(np.uint32)
     order = np.argsort(prefix, kind="stable")
     prefixes, edges = np.unique(prefix[order], return_index=True)
@@ -89,27 +97,27 @@ def pack(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, prefix_bits: in
     for number, a, b in zip(prefixes.tolist(), edges, [*edges[1:], len(order)]):
         own = order[a:b]
         steps = np.diff(doc[own], prepend=0)
-        rows.append((number, len(own), squeeze(hashes[own] & np.uint64((1 << (64 - prefix_bits)) - 1), steps, start[own].astype(np.uint32))))
+        rest = hashes[own] & np.uint64((1 << (64 - prefix_bits)) - 1)
+        rows.append((number, len(own), squeeze(rest, steps, version[own], start[own].astype(np.uint32))))
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, (pa.int32(), pa.int32(), pa.binary()))],
                                       names=["prefix", "size", "packed"])
 
 
-def unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, doc, start) of all windows in a group of packed rows, the hashes without their common prefix."""
-    parts = [expand(packed, size, "u8", "i8", "u4") for size, packed in
+def unpack(group: pa.Table) -> tuple[np.ndarray, ...]:
+    """(hashes, doc, version, start) of all windows in a group of packed rows, the hashes without their common prefix."""
+    parts = [expand(packed, size, "u8", "i8", "u4", "u4") for size, packed in
              zip(group.column("size").to_pylist(), group.column("packed").to_pylist())]
-    hashes, docs, starts = zip(*((h, np.cumsum(d), s) for h, d, s in parts))
-    return np.concatenate(hashes), np.concatenate(docs), np.concatenate(starts)
+    return tuple(map(np.concatenate, zip(*((hashes, np.cumsum(steps), *rest) for hashes, steps, *rest in parts))))
 
 
-def repeats(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Windows whose hash occurs again, sorted by hash, document and start: (run, doc, start), equal runs for equal hashes."""
+def repeats(hashes: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(run, doc, version, start) of windows whose hash occurs again, in this order; equal hashes share a run."""
     order = np.argsort(hashes)
     equal = hashes[order][1:] == hashes[order][:-1]
     again = order[np.concatenate([equal, [False]]) | np.concatenate([[False], equal])]
-    again = again[np.lexsort((start[again], doc[again], hashes[again]))]
+    again = again[np.lexsort((*(column[again] for column in reversed(place)), hashes[again]))]
     run = np.cumsum(np.concatenate([[True], hashes[again][1:] != hashes[again][:-1]])[:len(again)])
-    return run, doc[again], start[again]
+    return run, *(column[again] for column in place)
 
 
 def prefix_bits(text_bytes: int, group_bytes: int = 32_000_000) -> int:
