@@ -31,20 +31,6 @@ def _member(parsed, name: str) -> Column:
     return F.try_variant_get(parsed, f"$['{name}']", "variant")
 
 
-def json_string(parsed, name: str) -> Column:
-    """The member as text when it is a JSON string, else null."""
-    member = _member(parsed, name)
-    return F.when(F.schema_of_variant(member) == "STRING",
-                  F.try_variant_get(member, "$", "string"))
-
-
-def json_number(parsed, name: str) -> Column:
-    """The member as a double when it is a JSON number, else null."""
-    member = _member(parsed, name)
-    return F.when(F.schema_of_variant(member).rlike(_NUMBER_TYPES),
-                  F.try_variant_get(member, "$", "double"))
-
-
 def string_value(member) -> Column:
     """A member (a VARIANT column) as text when it is a JSON string, else null."""
     member = F.col(member) if isinstance(member, str) else member

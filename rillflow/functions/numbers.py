@@ -7,8 +7,8 @@ from rillflow.functions.text import strip_ws
 
 # A decimal number as text: optional sign, digits with an optional point, and an
 # optional exponent. Special values such as NaN or Infinity are not numbers here.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def _col(c):

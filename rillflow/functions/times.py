@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss.f with two-digit fields and 1 to 6 fraction digits.
-EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d{1,6})$"
+EVENT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d{1,6})\z"
 # The same, with the fraction optional.
-FEED_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)$"
+FEED_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d(?:\.\d{1,6})?)\z"
 
 
 def _assemble(text: Column, pattern: str) -> Column:

@@ -14,6 +14,7 @@ from rillflow.sinks.files import json_array_export, json_lines_export
 from rillflow.sinks.topics import publish
 from rillflow.sources.files import csv_scan, csv_scan_inferred, json_array_scan, json_lines_scan
 from rillflow.sources.topics import topic_bounded_scan, topic_stream_scan
+from rillflow.sinks.tables import read_appended
 from rillflow.streaming.queries import run_to_end, stop_after_batches, stream_append
 
 CUSTOMER_TABLE = "customer_rows"
@@ -101,7 +102,7 @@ def consume_topic(spark: SparkSession, topic: str, topic_dir: str | None, table_
                            stop_after)
     else:
         run_to_end(stream_append(decoded, table_dir, checkpoint))
-    return spark.read.parquet(table_dir)
+    return read_appended(spark, table_dir, decoded.schema)
 
 
 def customer_ingest(spark: SparkSession, csv_path: str, work_dir: str | None = None,

@@ -12,8 +12,6 @@ there is no watermark and no state expires.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from rillflow.operators.words import tokenize_words
 from rillflow.plans.web_topic import events_from_envelope, topic_arrival
 from rillflow.schemas import PRODUCT
 from rillflow.session import new_work_dir, stream_path, table_path
-from rillflow.sinks.tables import ResultTable, read_landed
+from rillflow.sinks.tables import ResultTable, read_appended, read_landed
 from rillflow.sources.product_feed import accepted_products, classify_feed, rejected_records, stream_feed
 from rillflow.sources.files import text_line_stream
 from rillflow.sources.topics import topic_stream_scan
@@ -72,29 +70,18 @@ def run_revenue(spark: SparkSession, envelope: DataFrame, work_dir: str, mode: s
     """Run the revenue aggregate into a result table under ``work_dir``.
 
     ``complete`` rewrites the whole table at every trigger; ``update`` merges
-    only the changed (country, city) totals into the keyed table. With
-    ``sink="memory"`` the complete result goes to Spark's memory sink instead
-    (held on the driver: one row per country and city), and ``"console"``
-    prints each trigger's result as well.
+    only the changed (country, city) totals into the keyed table. A run without
+    new messages returns the table as the last run left it. ``sink="console"``
+    prints each trigger's whole result as well.
     """
     table = ResultTable(spark, f"{work_dir}/table", keys=("country", "city"))
     agg = revenue_stream(envelope)
-    if sink in ("memory", "console"):
-        name = "revenue_" + uuid.uuid4().hex[:12]
-        writer = (agg.writeStream.outputMode("complete").format("memory").queryName(name)
-                  .option("checkpointLocation", f"{work_dir}/checkpoint"))
-        writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-        query = writer.start()
-        shown = console(agg, "complete", f"{work_dir}/checkpoint-console", trigger) if sink == "console" else None
-        for q in (query, shown):
-            if q is not None:
-                finish(q, trigger)
-        return spark.table(name)
     if mode == "complete":
         query = stream_complete(agg, table.replace, f"{work_dir}/checkpoint", trigger)
     else:
         query = stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger)
-    finish(query, trigger)
+    shown = [console(agg, "complete", f"{work_dir}/checkpoint-console", trigger)] if sink == "console" else []
+    await_all([query, *shown], trigger)
     return _or_empty(spark, table.read(), agg.schema)
 
 
@@ -114,12 +101,12 @@ def _or_empty(spark, df, schema):
 
 def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                               kafka_options: dict | None = None,
-                              trigger: str | None = None, sink: str = "memory",
+                              trigger: str | None = None, sink: str = "table",
                               topic: str = "orders") -> DataFrame:
     """Running revenue per country and city, whole result emitted each trigger.
 
-    The result has one row per (country, city), so the memory sink (or the
-    console) is a fit; ``sink="table"`` writes versioned result tables instead.
+    The result is kept in a versioned table under ``work_dir``; ``sink="console"``
+    prints it as well.
     With ``kafka_options`` the order ``topic`` is read from Kafka instead of the
     stored ``order_messages`` table.
     With ``trigger`` (for example ``REVENUE_TRIGGER``) the query runs on that
@@ -151,7 +138,7 @@ def order_landing(spark: SparkSession, envelope: DataFrame, work_dir: str,
     """Append every order message as a typed row (plus its timestamp) to a table."""
     rows = decode_orders(envelope, keep=("topic", "partition", "offset", "timestamp"))
     finish(stream_append(rows, f"{work_dir}/table", f"{work_dir}/checkpoint", trigger), trigger)
-    return spark.read.parquet(f"{work_dir}/table")
+    return read_appended(spark, f"{work_dir}/table", rows.schema)
 
 
 def order_stream_landing(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -258,14 +245,11 @@ def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: st
 
 
 def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | None = None,
-                           max_files_per_trigger: int | None = None,
-                           pattern: str = "*/*") -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse log files as they arrive and append the events to a table.
 
     Every micro-batch also records lines read and lines accepted in an audit
-    table (``<work_dir>/audit``). ``pattern`` is the glob of log folders (or
-    files) below ``log_dir``; the file stream source does not descend into
-    folders on its own.
+    table (``<work_dir>/audit``). Files are taken from any depth below ``log_dir``.
     """
     work_dir = _outside(log_dir, work_dir or new_work_dir(spark, "web-log-landing"))
     events_table = ResultTable(spark, f"{work_dir}/events")
@@ -281,7 +265,7 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
             "batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         lines.unpersist()
 
-    lines = text_line_stream(spark, f"{log_dir.rstrip('/')}/{pattern}", root=log_dir,
+    lines = text_line_stream(spark, log_dir, root=log_dir,
                              max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_with_handler(lines, handle, "append", f"{work_dir}/checkpoint"))
     return read_landed(spark, f"{work_dir}/events",
@@ -371,11 +355,7 @@ def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str
         stream_append(rejected_records(classified), quarantine,
                       f"{work_dir}/checkpoint-quarantine", trigger),
     ]
-    if trigger is None:
-        await_all(spark, queries)
-    else:
-        for query in queries:
-            drain(query)
+    await_all(queries, trigger)
     cols = {"selling_price": "double", "total_reviews": "bigint", "total_discount": "double"}
     result = spark.createDataFrame([], RANKINGS_SCHEMA)
     for label, table in (("popular_cheap", popular), ("discount", discount)):

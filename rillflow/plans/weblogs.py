@@ -98,15 +98,15 @@ def session_report_from_lines(lines: DataFrame, audit_dir: str | None = None) ->
         "num_logs", "unique_users", "avg_duration_s")
 
 
-def web_log_files_report(spark: SparkSession, log_dir: str, pattern: str = "*/*",
+def web_log_files_report(spark: SparkSession, log_dir: str,
                          audit_dir: str | None = None) -> DataFrame:
     """The web analytics report read straight from access-log files.
 
-    Files matching ``pattern`` under ``log_dir`` are read line by line with
+    All files under ``log_dir``, at any depth, are read line by line with
     their line numbers (``file_name`` relative to ``log_dir``), then reported as
     ``web_log_session_report`` does; the ingest audit goes to ``audit_dir``.
     """
-    lines = spread(text_line_scan(spark, f"{log_dir.rstrip('/')}/{pattern}", root=log_dir))
+    lines = spread(text_line_scan(spark, log_dir, root=log_dir))
     return session_report_from_lines(lines, audit_dir or new_work_dir(spark, "web-log-audit"))
 
 

@@ -92,6 +92,13 @@ class ResultTable:
         return read_latest(self.spark, self.path, self.schema)
 
 
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows of a table that a streaming file sink fills (or an empty frame before its first rows)."""
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows appended through ``ResultTable.append`` (or an empty frame)."""
     if not fs.exists(spark, path):

@@ -53,6 +53,15 @@ def _end_offsets(spark, path: str):
     return stored.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
 
 
+def kafka_messages(messages: DataFrame, order_by=()) -> DataFrame:
+    """Key and value as bytes. With ``order_by``, all messages of a key lie in one
+    task, in order; without it they stay where they are."""
+    if order_by:
+        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        messages = messages.repartition(tasks, "key").sortWithinPartitions(*order_by)
+    return messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
 def publish(messages: DataFrame, topic: str, *, path: str | None = None,
             kafka_options: dict | None = None, num_partitions: int = 8,
             order_by=(), in_order: bool = False) -> None:
@@ -64,11 +73,7 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
     along that global order also rise within every key and partition.
     """
     if kafka_options is not None:
-        tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        (messages.repartition(tasks, "key").sortWithinPartitions(*order_by)
-         .select(F.col("key").cast("binary").alias("key"),
-                 F.col("value").cast("binary").alias("value"))
-         .write.format("kafka").options(**kafka_options).option("topic", topic).save())
+        (kafka_messages(messages, order_by).write.format("kafka").options(**kafka_options).option("topic", topic).save())
         return
     spark = messages.sparkSession
     ranges = _max_ranges(spark)
@@ -83,21 +88,18 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
         keyed = keyed.coalesce(ranges)
     ranged = keyed.withColumn("_pos", F.monotonically_increasing_id())
     ends = _end_offsets(spark, path)
-    if ends is None:
-        base = F.lit(0).cast("bigint")
-    else:
-        ranged = ranged.join(F.broadcast(ends), "partition", "left")
-        base = F.coalesce(F.col("_next"), F.lit(0).cast("bigint"))
-    envelope = ranged.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), "partition", (base + F.col("_pos")).alias("offset"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
-    envelope.write.mode("append").parquet(path)
-    # Positions stay below (number of ranges) << 33, and AQE only merges ranges,
-    # so the next publish starts past them.
     # One row per topic partition: a size fixed by the topic.
     previous = {r["partition"]: r["_next"] for r in (ends.collect() if ends is not None else [])}
-    span = ranges << 33
-    rows = [(p, previous.get(p, 0) + span) for p in sorted(set(range(num_partitions)) | set(previous))]
+    # The offsets are reserved before any message is written, so that a publish
+    # after an interrupted one never uses them again. Positions stay below (number
+    # of ranges) << 33, and AQE only merges ranges.
+    rows = [(p, previous.get(p, 0) + (ranges << 33)) for p in sorted(set(range(num_partitions)) | set(previous))]
     (spark.createDataFrame(rows, "partition int, _next bigint").coalesce(1)
      .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{END_OFFSETS}"))
+    starts = spark.createDataFrame([(p, previous.get(p, 0)) for p, _ in rows], "partition int, _first bigint")
+    ranged = ranged.join(F.broadcast(starts), "partition")
+    envelope = ranged.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), "partition", (F.col("_first") + F.col("_pos")).alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    envelope.write.mode("append").parquet(path)

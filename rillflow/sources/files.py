@@ -68,18 +68,18 @@ def _root_pattern(root: str) -> str:
 def text_line_scan(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Text files as ``(file_name, line_no, value)``, one row per line.
 
-    Each file is read whole by one task (line positions need the file start);
+    ``path`` is a file, or a folder whose files are read at any depth. Each file is read whole by one task (line positions need the file start);
     ``file_name`` is relative to ``root`` when given. Lines are split at
     ``\\n`` only.
     """
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return _numbered_lines(files, root)
 
 
 def text_line_stream(spark: SparkSession, path: str, root: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming form of ``text_line_scan``: each new file in ``path`` once."""
-    reader = spark.readStream
+    """Streaming form of ``text_line_scan``: each new file under ``path``, at any depth, once."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _numbered_lines(reader.text(path, wholetext=True), root)

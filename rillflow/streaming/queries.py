@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: The most rows that Spark's console sink accepts, so that a micro-batch is printed whole.
+PRINTED_ROWS = 2**31 - 17
+
+
 def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: str | None, name: str | None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
@@ -49,9 +53,9 @@ def stream_append(rows: DataFrame, path: str, checkpoint: str, trigger: str | No
 
 
 def console(df: DataFrame, mode: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Print each micro-batch (for watching a job by eye)."""
+    """Print every row of each micro-batch (for watching a job by eye)."""
     return _writer(df, mode, checkpoint, trigger, None).format("console").option(
-        "truncate", False).start()
+        "truncate", False).option("numRows", PRINTED_ROWS).start()
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -85,6 +89,9 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 6
             if len(done) >= batches:
                 break
             time.sleep(0.2)
+        else:
+            if query.isActive:
+                raise TimeoutError(f"fewer than {batches} micro-batches in {timeout_s:.0f} seconds")
     finally:
         query.stop()
     if query.exception() is not None:
@@ -98,19 +105,22 @@ def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     return run_to_end(query) if trigger is None else drain(query)
 
 
-def await_all(spark, queries: list[StreamingQuery]) -> None:
-    """Wait on several queries started on one source; if any fails, stop the
-    rest and re-raise the first failure."""
-    if not queries:
-        return
+def await_all(queries: list[StreamingQuery], trigger: str | None = None) -> None:
+    """End the run of several queries that belong together.
+
+    Waits until all have taken everything available. If one fails, also one that
+    failed before this call, its error is raised. Whatever happens, none is left running.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            failed = [q for q in queries if q.exception() is not None]
-            if failed:
-                raise failed[0].exception()
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            if trigger is not None:
+                for query in queries:
+                    query.processAllAvailable()
+                break
+            next(query for query in queries if query.isActive).awaitTermination(0.2)
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()

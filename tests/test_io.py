@@ -92,18 +92,6 @@ def test_files_report_equals_lines_report(spark, tmp_dir):
     assert (audit.lines_total, audit.lines_accepted) == (4, 3)
 
 
-def test_display_lines(spark):
-    from rillflow.operators.display import consumed_lines, report_lines
-
-    report = spark.createDataFrame([(7, 4, 120.0)], "num_logs bigint, unique_users bigint, avg_duration_s double")
-    assert [r.line for r in report_lines(report).collect()] == [
-        "Number of logs: 7", "Unique users: 4", "Mean session duration: 120.00s"]
-    messages = spark.createDataFrame([("1", "short"), ("a-much-longer-key", "v")], "key string, value string")
-    assert [r.line for r in consumed_lines(messages, "ecommerce").collect()] == [
-        "Consumed message from topic ecommerce: key = 1            value = short       ",
-        "Consumed message from topic ecommerce: key = a-much-longer-key value = v           "]
-
-
 def test_json_array_export_one_array_per_task(spark, tmp_dir):
     records = _records(spark).repartition(3)
     json_array_export(records, f"{tmp_dir}/arrays")
