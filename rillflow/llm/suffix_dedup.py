@@ -51,6 +51,7 @@ def neighbours(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch):
+                block.version[:] = 0  # matches are checked in the texts, so versions needn't travel
                 kept = minimisers(block)
                 for back, size in (0, min_words - SPREAD + 1), (0, min_words), (SPREAD // 2, min_words):
                     own = kept[block.start[kept] >= back] - back
