@@ -2,7 +2,7 @@
 
 A window is a number of consecutive words of one text. Its hash comes from sums
 over the hashes of its words, so all windows of many texts are computed together.
-Windows travel in rows that hold thousands of them, grouped by the leading bytes
+Windows travel in rows that hold thousands of them, grouped by the leading bits
 of their hashes and compressed, at about nine bytes each.
 """
 
@@ -88,23 +88,32 @@ def expand(packed: bytes, size: int, *types: str) -> list[np.ndarray]:
 
 
 def pack(block: Block, places: np.ndarray, size: int, prefix_bits: int) -> pa.RecordBatch:
-    """The windows of ``size`` words at ``places``; those in a row share the leading ``prefix_bits`` bits of their hash."""
-    hashes, doc, version, start = (column[places] for column in (block.hashes(size), block.doc, block.version, block.start))
-    prefix = (hashes >> np.uint64(64 - prefix_bits)).astype(np.uint32)
-    order = np.argsort(prefix, kind="stable")
-    prefixes, edges = np.unique(prefix[order], return_index=True)
-    rows = []
-    for number, a, b in zip(prefixes.tolist(), edges, [*edges[1:], len(order)]):
-        own = order[a:b]
-        steps = np.diff(doc[own], prepend=0)
-        rest = hashes[own] & np.uint64((1 << (64 - prefix_bits)) - 1)
-        rows.append((number, len(own), squeeze(rest, steps, version[own], start[own].astype(np.uint32))))
+    """The windows of ``size`` words at ``places``; those in a row share a group, named by ``prefix``.
+
+    The leading ``prefix_bits`` bits of a window's hash name its group. There, only
+    the earliest of the block's equal windows goes, so a window that very many
+    documents hold sends one entry for each block, not one for each document.
+    Equal windows of a block go together to a group with a negative number that
+    depends on the block; there each meets an earlier one.
+    """
+    columns = hashes, doc, version, start = [column[places] for column in (block.hashes(size), block.doc, block.version, block.start)]
+    run, *_, again = repeats(hashes, doc, version, start, np.arange(len(places)))
+    group = (hashes >> np.uint64(64 - prefix_bits)).astype(np.int32)
+    group[again[np.diff(run, prepend=0) == 0]] = 1 << prefix_bits
+    order = np.argsort(group, kind="stable")
+    numbers, edges = np.unique(group[order], return_index=True)
+    parts = {int(number): order[a:b] for number, a, b in zip(numbers, edges, [*edges[1:], len(order)])}
+    if parts.pop(1 << prefix_bits, None) is not None:
+        parts[-1 - int(hashes[0] >> np.uint64(64 - prefix_bits))] = np.sort(again)
+    rows = [(number, len(own), squeeze(*(np.diff(column[own], prepend=0) if column is doc else column[own].astype(kind)
+                                         for column, kind in zip(columns, ("u8", "i8", "u4", "u4")))))
+            for number, own in parts.items()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 3, (pa.int32(), pa.int32(), pa.binary()))],
                                       names=["prefix", "size", "packed"])
 
 
 def unpack(group: pa.Table) -> tuple[np.ndarray, ...]:
-    """(hashes, doc, version, start) of all windows in a group of packed rows, the hashes without their common prefix."""
+    """(hashes, doc, version, start) of all windows in a group of packed rows."""
     parts = [expand(packed, size, "u8", "i8", "u4", "u4") for size, packed in
              zip(group.column("size").to_pylist(), group.column("packed").to_pylist())]
     return tuple(map(np.concatenate, zip(*((hashes, np.cumsum(steps), *rest) for hashes, steps, *rest in parts))))
@@ -114,7 +123,7 @@ def repeats(hashes: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, ...]:
     """(run, doc, version, start) of windows whose hash occurs again, in this order; equal hashes share a run."""
     order = np.argsort(hashes)
     equal = hashes[order][1:] == hashes[order][:-1]
-    again = order[np.concatenate([equal, [False]]) | np.concatenate([[False], equal])]
+    again = order[(np.concatenate([equal, [False]]) | np.concatenate([[False], equal]))[:len(order)]]
     again = again[np.lexsort((*(column[again] for column in reversed(place)), hashes[again]))]
     run = np.cumsum(np.concatenate([[True], hashes[again][1:] != hashes[again][:-1]])[:len(again)])
     return run, *(column[again] for column in place)
