@@ -13,22 +13,19 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def parse_json_text(text) -> Column:
-    """VARIANT of a JSON text, or null when the text is not valid JSON."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(text)
-
+def json_object(text, names) -> Column:
+    """The members ``names`` of a JSON object text, as a struct of VARIANTs.
 
-def is_json_object(text, parsed) -> Column:
-    """True when the text parsed and its top-level value is an object."""
+    Null unless the text holds exactly one JSON object; text after it makes it
+    no object. Of members with the same name the last counts.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
-
-
-def _member(parsed, name: str) -> Column:
-    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    return F.try_variant_get(parsed, f"$['{name}']", "variant")
+    members = ", ".join(f"`{name}` variant" for name in names)
+    # Inside brackets, whatever follows the object is an error or a second element.
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    braced = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z")
+    return F.when(braced & (F.size(values) == 1), F.get(values, F.lit(0)))
 
 
 def string_value(member) -> Column:
@@ -45,14 +42,13 @@ def number_value(member) -> Column:
 
 
 def typed_members(df, parsed: str, fields, keep=()):
-    """Take typed members of the JSON object in column ``parsed``.
+    """Take typed members of the ``json_object`` in column ``parsed``.
 
     ``fields`` lists ``(name, kind)`` pairs with kind ``"string"`` or
     ``"number"``. Each member is looked up once, in a first projection, and
     its type tested and value read in a second one.
     """
-    looked_up = df.select(*keep, *[_member(parsed, name).alias(f"_member_{name}")
-                                   for name, _ in fields])
+    looked_up = df.select(*keep, *[F.col(parsed)[name].alias(f"_member_{name}") for name, _ in fields])
     convert = {"string": string_value, "number": number_value}
     return looked_up.select(*keep, *[convert[kind](f"_member_{name}").alias(name)
                                      for name, kind in fields])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.functions.json_fields import is_json_object, parse_json_text, typed_members
+from rillflow.functions.json_fields import json_object, typed_members
 from rillflow.functions.text import utf8_text
 from rillflow.schemas import ORDER, WEB_EVENT_FIELDS
 
@@ -37,16 +37,20 @@ def decode_orders(envelope: DataFrame, keep=ENVELOPE_ID) -> DataFrame:
     (missing, JSON null, other type, a value that is not a JSON object, invalid
     text) gives null for that field only. Undecodable messages stay as rows.
     """
-    parsed = envelope.select(*keep, parse_json_text(utf8_text("value")).alias("_json"))
     fields = [(f.name, "number" if f.name == "amount" else "string") for f in ORDER.fields]
+    parsed = envelope.select(*keep, json_object(utf8_text("value"), ORDER.names).alias("_json"))
     return typed_members(parsed, "_json", fields, keep)
 
 
+def decode_order_amount(envelope: DataFrame, *names: str) -> DataFrame:
+    """Only the text members ``names`` and ``amount`` of each order message."""
+    parsed = envelope.select(json_object(utf8_text("value"), (*names, "amount")).alias("_json"))
+    return typed_members(parsed, "_json", [*((name, "string") for name in names), ("amount", "number")])
+
+
 def decode_order_location(envelope: DataFrame) -> DataFrame:
     """Only ``country``, ``city`` and ``amount`` of each order message."""
-    parsed = envelope.select(parse_json_text(utf8_text("value")).alias("_json"))
-    return typed_members(parsed, "_json", [("country", "string"), ("city", "string"),
-                                           ("amount", "number")])
+    return decode_order_amount(envelope, "country", "city")
 
 
 def decode_web_events(envelope: DataFrame, keep=ENVELOPE_ID, arrival: bool = False) -> DataFrame:
@@ -57,10 +61,8 @@ def decode_web_events(envelope: DataFrame, keep=ENVELOPE_ID, arrival: bool = Fal
     envelope time is kept as ``arrival_ts`` for ordering.
     """
     extra = [F.col("timestamp").alias("arrival_ts")] if arrival else []
-    text = envelope.select(*keep, *extra, utf8_text("value").alias("_text"))
-    parsed = text.select("*", parse_json_text("_text").alias("_json"))
-    flagged = parsed.select(*keep, *(["arrival_ts"] if arrival else []), "_json",
-                            is_json_object("_text", "_json").alias("is_event"))
+    parsed = envelope.select(*keep, *extra, json_object(utf8_text("value"), WEB_EVENT_FIELDS).alias("_json"))
+    flagged = parsed.withColumn("is_event", F.col("_json").isNotNull())
     return typed_members(flagged, "_json", [(name, "string") for name in WEB_EVENT_FIELDS],
                          keep=(*keep, *(["arrival_ts"] if arrival else []), "is_event"))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.operators.messages import decode_messages, decode_order_location, decode_orders
+from rillflow.functions.numbers import rounded_decimal_sum
+from rillflow.operators.messages import decode_messages, decode_order_amount, decode_order_location, decode_orders
 from rillflow.operators.orders import revenue_by_city as revenue_by_city_op
 from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
@@ -45,6 +46,17 @@ def revenue_by_city(spark: SparkSession, tables_dir: str, kafka_options: dict |
     return revenue_by_city_op(decode_order_location(_envelope(spark, tables_dir, kafka_options, topic)))
 
 
+def order_revenue_by_site(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                          topic: str = "orders") -> DataFrame:
+    """Total order amount per shop website and card type over the whole order topic.
+
+    The same messages count as in ``revenue_by_city``, so both add up to the same total.
+    """
+    site = "ecommerce_website_name", "card_type"
+    amounts = decode_order_amount(_envelope(spark, tables_dir, kafka_options, topic), *site)
+    return amounts.groupBy(*site).agg(rounded_decimal_sum("amount").alias("total_amount"))
+
+
 # DuckDB SQL stating the same results over the input tables, used as an
 # independent check. A member counts only with the right JSON type.
 _ORDER_DOCS_SQL = """
@@ -68,6 +80,13 @@ FROM ({_ORDER_DOCS_SQL})
 GROUP BY 1, 2
 """
 
+REVENUE_BY_SITE_SQL = f"""
+SELECT {_json_text_sql('ecommerce_website_name')} AS ecommerce_website_name, {_json_text_sql('card_type')} AS card_type,
+       CAST(round(sum(CAST({_AMOUNT_SQL} AS DECIMAL(38, 8))), 2) AS DOUBLE) AS total_amount
+FROM ({_ORDER_DOCS_SQL})
+GROUP BY 1, 2
+"""
+
 ORDER_JSON_DECODE_SQL = f"""
 SELECT "topic", "partition", "offset",
        {_json_text_sql('order_id')} AS order_id, {_json_text_sql('product_name')} AS product_name,

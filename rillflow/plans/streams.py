@@ -4,7 +4,8 @@ Each job reads an unbounded source (a topic, or a watched folder), keeps its
 progress and aggregate state in a checkpoint under ``work_dir``, and writes a
 result table there. ``trigger=None`` runs until everything available now is
 processed and stops; with a processing-time trigger (``"30 seconds"``) the job
-runs on that interval until it has caught up, then stops. Running it again on
+runs on that interval until it has caught up, then stops; with
+``KeepRunning("30 seconds")`` it goes on until its queries are stopped. Running it again on
 the same ``work_dir`` resumes from the committed position, so restarts neither
 lose nor double count messages. Late events always count: no grouping key involves time, so
 there is no watermark and no state expires.
@@ -27,9 +28,9 @@ from rillflow.schemas import PRODUCT
 from rillflow.session import new_work_dir, stream_path, table_path
 from rillflow.sinks.tables import ResultTable, read_appended, read_landed
 from rillflow.sources.product_feed import accepted_products, classify_feed, rejected_records, stream_feed
-from rillflow.sources.files import text_line_stream
+from rillflow.sources.files import csv_stream, text_line_stream
 from rillflow.sources.topics import topic_stream_scan
-from rillflow.streaming.queries import (await_all, console, drain, finish, run_to_end,
+from rillflow.streaming.queries import (await_all, console, drain, finish,
                                         start_with_handler, stream_append, stream_complete,
                                         stream_update)
 
@@ -118,11 +119,12 @@ def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: st
 
 
 def revenue_by_city_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           kafka_options: dict | None = None, topic: str = "orders") -> DataFrame:
+                           kafka_options: dict | None = None, topic: str = "orders",
+                           trigger: str | None = None) -> DataFrame:
     """Keyed revenue table kept current by merging each micro-batch's changes."""
     work_dir = work_dir or new_work_dir(spark, "revenue-upsert")
     source = _source(spark, tables_dir, "order_messages", topic, kafka_options)
-    return run_revenue(spark, source, work_dir, "update")
+    return run_revenue(spark, source, work_dir, "update", trigger)
 
 
 def revenue_from_folder(spark: SparkSession, topic_dir: str, work_dir: str,
@@ -142,11 +144,12 @@ def order_landing(spark: SparkSession, envelope: DataFrame, work_dir: str,
 
 
 def order_stream_landing(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         kafka_options: dict | None = None, topic: str = "orders") -> DataFrame:
+                         kafka_options: dict | None = None, topic: str = "orders",
+                         trigger: str | None = None) -> DataFrame:
     """Decoded orders appended from the order topic stream, each message once."""
     work_dir = work_dir or new_work_dir(spark, "order-landing")
     return order_landing(spark, _source(spark, tables_dir, "order_messages", topic, kafka_options),
-                         work_dir)
+                         work_dir, trigger)
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -195,14 +198,15 @@ def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
 # Web events -------------------------------------------------------------------
 
 def streaming_unique_users(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                           kafka_options: dict | None = None, topic: str = "web-events") -> DataFrame:
+                           kafka_options: dict | None = None, topic: str = "web-events",
+                           trigger: str | None = None) -> DataFrame:
     """Running exact count of distinct users; seen users are the stream state."""
     work_dir = work_dir or new_work_dir(spark, "streaming-unique-users")
     events = events_from_envelope(_source(spark, tables_dir, "web_event_messages", topic, kafka_options))
     users = events.filter(F.col("user_id").isNotNull()).select("user_id").dropDuplicates()
     counts = users.groupBy().agg(F.count(F.lit(1)).alias("unique_users"))
     table = ResultTable(spark, f"{work_dir}/table")
-    run_to_end(stream_complete(counts, table.replace, f"{work_dir}/checkpoint"))
+    finish(stream_complete(counts, table.replace, f"{work_dir}/checkpoint", trigger), trigger)
     result = table.read()
     if result is None:
         return spark.createDataFrame([(0,)], "unique_users bigint")
@@ -211,7 +215,8 @@ def streaming_unique_users(spark: SparkSession, tables_dir: str, work_dir: str |
 
 def streaming_web_session_report(spark: SparkSession, tables_dir: str,
                                  work_dir: str | None = None, kafka_options: dict | None = None,
-                                 topic: str = "web-events") -> DataFrame:
+                                 topic: str = "web-events",
+                                 trigger: str | None = None) -> DataFrame:
     """Event count, unique users and mean session kept current over the stream.
 
     Per-user state (event count, last start, last end by arrival) is the
@@ -221,10 +226,11 @@ def streaming_web_session_report(spark: SparkSession, tables_dir: str,
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-web-sessions")
     return session_report_stream(
-        spark, _source(spark, tables_dir, "web_event_messages", topic, kafka_options), work_dir)
+        spark, _source(spark, tables_dir, "web_event_messages", topic, kafka_options), work_dir, trigger)
 
 
-def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: str) -> DataFrame:
+def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: str,
+                          trigger: str | None = None) -> DataFrame:
     """The streaming web report over any web-event envelope stream (see
     ``streaming_web_session_report``); resumes on the same ``work_dir``."""
     events = events_from_envelope(envelope)
@@ -236,7 +242,7 @@ def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: st
         users.merge(changed, batch_id)
         report.replace(log_ops.session_report(users.read()), batch_id)
 
-    run_to_end(stream_update(per_user, handle, f"{work_dir}/checkpoint"))
+    finish(stream_update(per_user, handle, f"{work_dir}/checkpoint", trigger), trigger)
     latest = report.read()
     if latest is None:
         return spark.createDataFrame([(0, 0, 0.0)],
@@ -245,7 +251,8 @@ def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: st
 
 
 def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           trigger: str | None = None) -> DataFrame:
     """Parse log files as they arrive and append the events to a table.
 
     Every micro-batch also records lines read and lines accepted in an audit
@@ -267,12 +274,28 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
 
     lines = text_line_stream(spark, log_dir, root=log_dir,
                              max_files_per_trigger=max_files_per_trigger)
-    run_to_end(start_with_handler(lines, handle, "append", f"{work_dir}/checkpoint"))
+    finish(start_with_handler(lines, handle, "append", f"{work_dir}/checkpoint", trigger), trigger)
     return read_landed(spark, f"{work_dir}/events",
                        "file_name string, line_no bigint, seq bigint, timestamp string, "
                        "user_id string, action string, page string")
 
 
+# CSV folders ---------------------------------------------------------------------
+
+def csv_folder_landing(spark: SparkSession, folder: str, schema, work_dir: str | None = None,
+                       trigger: str | None = None, max_files_per_trigger: int | None = None,
+                       **options) -> DataFrame:
+    """Append the rows of CSV files to a table as the files arrive in a folder.
+
+    The caller gives the columns (``schema``) and, as ``options``, whatever
+    ``csv_stream`` needs to know about the files.
+    """
+    work_dir = _outside(folder, work_dir or new_work_dir(spark, "csv-landing"))
+    rows = csv_stream(spark, folder, schema, max_files_per_trigger=max_files_per_trigger, **options)
+    finish(stream_append(rows, f"{work_dir}/table", f"{work_dir}/checkpoint", trigger), trigger)
+    return read_appended(spark, f"{work_dir}/table", rows.schema)
+
+
 # Products ------------------------------------------------------------------------
 
 def _product_rows_stream(spark, tables_dir):
@@ -280,27 +303,30 @@ def _product_rows_stream(spark, tables_dir):
 
 
 def streaming_reviews_by_product(spark: SparkSession, tables_dir: str,
-                                 work_dir: str | None = None) -> DataFrame:
+                                 work_dir: str | None = None,
+                                 trigger: str | None = None) -> DataFrame:
     """Review totals per product merged into a keyed table as rows stream in."""
     work_dir = work_dir or new_work_dir(spark, "streaming-reviews")
     agg = product_ops.reviews_by_product(_product_rows_stream(spark, tables_dir))
     table = ResultTable(spark, f"{work_dir}/table", keys=("url", "name", "selling_price"))
-    run_to_end(stream_update(agg, table.merge, f"{work_dir}/checkpoint"))
+    finish(stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger), trigger)
     return _or_empty(spark, table.read(), agg.schema)
 
 
 def streaming_discount_by_product(spark: SparkSession, tables_dir: str,
-                                  work_dir: str | None = None) -> DataFrame:
+                                  work_dir: str | None = None,
+                                  trigger: str | None = None) -> DataFrame:
     """Summed discount per product merged into a keyed table as rows stream in."""
     work_dir = work_dir or new_work_dir(spark, "streaming-discount")
     agg = product_ops.discount_by_product(_product_rows_stream(spark, tables_dir))
     table = ResultTable(spark, f"{work_dir}/table", keys=("url", "name"))
-    run_to_end(stream_update(agg, table.merge, f"{work_dir}/checkpoint"))
+    finish(stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger), trigger)
     return _or_empty(spark, table.read(), agg.schema)
 
 
 def product_feed_stream_landing(spark: SparkSession, feed_dir: str, work_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                trigger: str | None = None) -> DataFrame:
     """Append accepted feed records to a product table as files arrive; rejected
     records go to a quarantine folder (``<work_dir>/quarantine``)."""
     work_dir = _outside(feed_dir, work_dir or new_work_dir(spark, "feed-landing"))
@@ -314,7 +340,7 @@ def product_feed_stream_landing(spark: SparkSession, feed_dir: str, work_dir: st
         classified.unpersist()
 
     raw = stream_feed(spark, feed_dir, max_files_per_trigger)
-    run_to_end(start_with_handler(raw, handle, "append", f"{work_dir}/checkpoint"))
+    finish(start_with_handler(raw, handle, "append", f"{work_dir}/checkpoint", trigger), trigger)
     schema = "file_name string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PRODUCT.fields)
     return read_landed(spark, f"{work_dir}/products", schema)
 

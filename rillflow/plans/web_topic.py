@@ -6,7 +6,9 @@ envelope; an event is a message whose value is a JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.operators import weblogs as ops
@@ -15,7 +17,7 @@ from rillflow.operators.messages import decode_web_events
 from rillflow.operators.numbering import arrange, number_rows
 from rillflow.operators.parallelism import spread
 from rillflow.operators.pinning import pin_columns
-from rillflow.session import new_work_dir, read_table
+from rillflow.session import new_work_dir, read_table, shared_root
 from rillflow.sinks.files import text_export
 from rillflow.sinks.topics import publish
 from rillflow.sources.topics import topic_bounded_scan
@@ -72,6 +74,33 @@ def web_topic_session_report(spark: SparkSession, tables_dir: str, kafka_options
     return topic_session_report(_envelope(spark, tables_dir, kafka_options, topic))
 
 
+def page_funnel(events: DataFrame, pages: tuple[str, ...]) -> DataFrame:
+    """(step, page, users, share): how many users reach each page after the ones before it.
+
+    A user reaches a page with the earliest event on it that is later than the
+    event that reached the page before. Arrival order and repeats change nothing.
+    """
+    shared_root(events.sparkSession)
+    timed = pin_columns(ops.with_markers(events.where(F.col("page").isin(*pages)))).where("ts is not null and user_id != ''")
+    visits = timed.groupBy("user_id", "page", "ts").agg(F.lit(0)).select("user_id", "page", "ts").checkpoint()
+    reached, counts = None, []
+    for step, page in enumerate(pages, 1):
+        here = visits.where(F.col("page") == page)
+        if reached is not None:
+            here = here.join(reached, "user_id").where(F.col("ts") > F.col("before"))
+        reached = here.groupBy("user_id").agg(F.min("ts").alias("before"))
+        counts.append(reached.agg(F.lit(step).alias("step"), F.lit(page).alias("page"), F.count("*").alias("users")))
+    # One row per page. Users never rise from page to page, so the largest number is that of the first.
+    first = F.max("users").over(Window.partitionBy())
+    return reduce(DataFrame.union, counts).withColumn("share", F.try_divide("users", first))
+
+
+def web_checkout_funnel(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
+                        topic: str = "web-events", pages: tuple[str, ...] = ("home", "cart", "checkout")) -> DataFrame:
+    """How many users get from the home page to the cart and on to the checkout."""
+    return page_funnel(events_from_envelope(_envelope(spark, tables_dir, kafka_options, topic)), pages)
+
+
 def web_unique_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the distinct non-null users in the topic."""
     events = events_from_envelope(_envelope(spark, tables_dir))
@@ -238,6 +267,16 @@ SELECT (SELECT count(*) FROM ({_TOPIC_EVENTS_SQL})) AS num_logs,
        (SELECT round(coalesce(avg(duration_s), 0.0), 2) FROM ({WEB_TOPIC_SESSION_DURATIONS_SQL})) AS avg_duration_s
 """
 
+WEB_CHECKOUT_FUNNEL_SQL = f"""
+WITH e AS (SELECT user_id, page, ts FROM ({_TOPIC_MARKERS_SQL}) WHERE usable),
+     a AS (SELECT user_id, min(ts) AS t FROM e WHERE page = 'home' GROUP BY 1),
+     b AS (SELECT user_id, min(ts) AS t FROM e JOIN a USING (user_id) WHERE page = 'cart' AND ts > t GROUP BY 1),
+     c AS (SELECT user_id, min(ts) AS t FROM e JOIN b USING (user_id) WHERE page = 'checkout' AND ts > t GROUP BY 1),
+     n AS (SELECT 1 AS step, 'home' AS page, count(*) AS users FROM a UNION ALL SELECT 2, 'cart', count(*) FROM b
+           UNION ALL SELECT 3, 'checkout', count(*) FROM c)
+SELECT step, page, users, users / nullif((SELECT count(*) FROM a), 0) AS share FROM n
+"""
+
 WEB_UNIQUE_USERS_SQL = f"SELECT count(DISTINCT user_id) AS unique_users FROM ({_TOPIC_EVENTS_SQL})"
 
 WEB_EVENT_NUMBERING_SQL = f"""

@@ -33,6 +33,24 @@ def csv_scan(spark: SparkSession, path: str, schema, header: bool = True) -> Dat
             .csv(path))
 
 
+def csv_stream(spark: SparkSession, folder: str, schema, header: bool = True, multi_line: bool = True,
+               escape: str = '"', max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow a folder of CSV files with the given columns: every new file at any depth, once.
+
+    ``header`` tells whether files begin with a header line, ``multi_line``
+    whether quoted fields may hold line ends, and ``escape`` what stands before a
+    quote inside a quoted field. Text keeps its edge blanks; empty text is null.
+    """
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", True).option("header", header)
+              .option("multiLine", multi_line).option("escape", escape)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.csv(folder)
+    return rows.select(*[F.nullif(F.col(name), F.lit("")).alias(name) if kind == "string" else F.col(name)
+                         for name, kind in rows.dtypes])
+
+
 def json_lines_scan(spark: SparkSession, path: str, schema) -> DataFrame:
     """JSON Lines records with a fixed schema."""
     return spark.read.schema(schema).json(path)

@@ -3,8 +3,9 @@
 Every query gets its own checkpoint folder; restarting with the same folder
 resumes from the committed offsets and keeps aggregate state, so no message is
 lost or counted twice. ``trigger`` takes a processing-time interval (``"30
-seconds"``) for continuous runs or ``None`` for a finite run that processes
-everything available now and stops.
+seconds"``) for runs that catch up with their source and stop, ``KeepRunning``
+of an interval for runs that go on until their queries are stopped, or ``None``
+for a finite run that processes everything available now and stops.
 """
 
 from __future__ import annotations
@@ -17,13 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 PRINTED_ROWS = 2**31 - 17
 
 
+class KeepRunning(str):
+    """A trigger interval on which a job runs as a service.
+
+    The job returns once its queries are stopped, for example by calling
+    ``stop()`` on those in ``spark.streams.active``, or raises when one fails.
+    """
+
+
 def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: str | None, name: str | None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if trigger is None:
         return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=trigger)
+    return writer.trigger(processingTime=str(trigger))
 
 
 def start_with_handler(df: DataFrame, handler, mode: str, checkpoint: str,
@@ -100,20 +109,20 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 6
 
 
 def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
-    """End a job's run: wait for an available-now query (``trigger=None``), or
-    let a processing-time query catch up with its source and stop it."""
-    return run_to_end(query) if trigger is None else drain(query)
+    """End a job's run: wait for a query that ends by itself (``trigger=None``) or
+    is stopped by someone (``KeepRunning``), or let it catch up with its source and stop it."""
+    return run_to_end(query) if trigger is None or isinstance(trigger, KeepRunning) else drain(query)
 
 
 def await_all(queries: list[StreamingQuery], trigger: str | None = None) -> None:
     """End the run of several queries that belong together.
 
-    Waits until all have taken everything available. If one fails, also one that
+    Waits until all have taken everything available or, with ``KeepRunning``, until they are stopped. If one fails, also one that
     failed before this call, its error is raised. Whatever happens, none is left running.
     """
     try:
         while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
-            if trigger is not None:
+            if trigger is not None and not isinstance(trigger, KeepRunning):
                 for query in queries:
                     query.processAllAvailable()
                 break

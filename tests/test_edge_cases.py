@@ -166,6 +166,14 @@ def test_order_decode_types_and_dirt(spark):
         (None, None, None, None), (None, None, None, None), (None, 1500.0, None, None)]
 
 
+def test_only_whole_objects_count_and_last_member_wins(spark):
+    # Made-up messages for the test: text after an object, several objects, repeated members.
+    values = ['{"order_id": "a"} junk', '{"order_id": "a"},{"order_id": "b"}', '{"order_id": "a"}] junk',
+              '{"order_id": "a", "order_id": "b"}', ' {"order_id": "c"}\n']
+    rows = decode_orders(_envelope(spark, values)).orderBy("offset").collect()
+    assert [r.order_id for r in rows] == [None, None, None, "b", "c"]
+
+
 def test_web_event_objects(spark):
     values = [json.dumps({"timestamp": "t", "user_id": None, "action": 3, "page": "p"}),
               "{truncated", "[]", None, b"\xff\xfeusr\x80"]

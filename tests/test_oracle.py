@@ -2,11 +2,12 @@
 
 import pytest
 
-from rillflow.plans import customers, orders, products, text, web_topic, weblogs
+from rillflow.plans import customers, orders, products, sales, text, web_topic, weblogs
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
     (orders.revenue_by_city, orders.REVENUE_BY_CITY_SQL),
+    (orders.order_revenue_by_site, orders.REVENUE_BY_SITE_SQL),
     (orders.order_json_decode, orders.ORDER_JSON_DECODE_SQL),
     (products.product_price_clean, products.PRODUCT_PRICE_CLEAN_SQL),
     (products.product_discount_rows, products.PRODUCT_DISCOUNT_ROWS_SQL),
@@ -27,6 +28,9 @@ CASES = [
     (web_topic.web_topic_session_bounds, web_topic.WEB_TOPIC_SESSION_BOUNDS_SQL),
     (web_topic.web_topic_session_durations, web_topic.WEB_TOPIC_SESSION_DURATIONS_SQL),
     (web_topic.web_topic_session_report, web_topic.WEB_TOPIC_SESSION_REPORT_SQL),
+    (web_topic.web_checkout_funnel, web_topic.WEB_CHECKOUT_FUNNEL_SQL),
+    (sales.city_customer_revenue, sales.CITY_CUSTOMER_REVENUE_SQL),
+    (sales.streaming_sales_by_hour, sales.SALES_BY_HOUR_SQL),
     (web_topic.web_event_numbering, web_topic.WEB_EVENT_NUMBERING_SQL),
     (web_topic.web_log_export, web_topic.WEB_LOG_EXPORT_SQL),
     (web_topic.web_log_via_topic_report, weblogs.WEB_LOG_SESSION_REPORT_SQL),

@@ -1,12 +1,14 @@
 """Restarts, failures and watched folders of the streaming jobs."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rillflow.plans import streams, weblogs
 from rillflow.sinks import topics
-from rillflow.streaming.queries import await_all, start_with_handler
+from rillflow.streaming.queries import KeepRunning, await_all, start_with_handler
 
 # A made-up access-log line for the test.
 LINE = "1 -- Timestamp : 2026-03-01 10:00:00.5 - User_id : {} -- Action : go_to -- Page : home\n"
@@ -58,3 +60,36 @@ def test_one_failed_query_stops_all(spark, sf001, tmp_dir, trigger):
     with pytest.raises(Exception, match="broken branch"):
         await_all(queries, trigger)
     assert not any(query.isActive for query in queries)
+
+
+def test_csv_folder_job_keeps_running_until_stopped(spark, tmp_dir):
+    folder, schema = f"{tmp_dir}/in", "id bigint, note string"
+    os.makedirs(f"{folder}/below")
+
+    def add(name, text):
+        with open(f"{tmp_dir}/unfinished", "w", encoding="utf-8", newline="") as file:
+            file.write("id,note\n" + text)
+        os.rename(f"{tmp_dir}/unfinished", f"{folder}/{name}")
+
+    def landed():
+        rows = spark.read.schema(schema).parquet(f"{tmp_dir}/work/table") if os.path.exists(f"{tmp_dir}/work/table/_spark_metadata/0") else None
+        return {tuple(row) for row in rows.collect()} if rows else set()
+
+    def wait_for(count):
+        deadline = time.monotonic() + 60
+        while len(landed()) < count and time.monotonic() < deadline:
+            time.sleep(0.3)
+        assert len(landed()) == count
+
+    add("below/a", '1,x\n2,"a ""b""\nc"\n')
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.csv_folder_landing, spark, folder, schema, f"{tmp_dir}/work", KeepRunning("0 seconds"))
+        try:
+            wait_for(2)
+            add("b", '3,""\n')
+            wait_for(3)
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert {tuple(row) for row in job.result(60).collect()} == {(1, "x"), (2, 'a "b"\nc'), (3, None)}
