@@ -7,27 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from rillflow.functions.numbers import rounded_decimal_sum
 from rillflow.operators.messages import decode_messages, decode_order_amount, decode_order_location, decode_orders
 from rillflow.operators.orders import revenue_by_city as revenue_by_city_op
-from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
 from rillflow.sources.topics import topic_bounded_scan
 
 ORDER_TOPIC_TABLE = "order_messages"
 
 
-def _envelope(spark: SparkSession, tables_dir: str, kafka_options=None, topic: str = "orders",
-              heavy: bool = True):
-    """The order topic: drained from Kafka with ``kafka_options``, else the stored
-    table (spread over the cluster first when ``heavy`` per-row work follows)."""
+def _envelope(spark: SparkSession, tables_dir: str, kafka_options=None, topic: str = "orders"):
+    """The order topic: drained from Kafka with ``kafka_options``, else the stored table."""
     if kafka_options:
         return topic_bounded_scan(spark, topic, kafka_options=kafka_options)
-    table = read_table(spark, tables_dir, ORDER_TOPIC_TABLE)
-    return spread(table) if heavy else table
+    return read_table(spark, tables_dir, ORDER_TOPIC_TABLE)
 
 
 def order_message_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
                          topic: str = "orders") -> DataFrame:
     """Every order message with key and value bytes decoded as UTF-8 text."""
-    return decode_messages(_envelope(spark, tables_dir, kafka_options, topic, heavy=False))
+    return decode_messages(_envelope(spark, tables_dir, kafka_options, topic))
 
 
 def order_json_decode(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,

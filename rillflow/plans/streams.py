@@ -13,6 +13,8 @@ there is no watermark and no state expires.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from rillflow.functions.text import utf8_text
 from rillflow.operators import products as product_ops
 from rillflow.operators import weblogs as log_ops
 from rillflow.operators.messages import decode_order_location, decode_orders
-from rillflow.operators.parallelism import spread
 from rillflow.operators.words import tokenize_words
 from rillflow.plans.web_topic import events_from_envelope, topic_arrival
 from rillflow.schemas import PRODUCT
@@ -170,10 +171,11 @@ def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
                        trigger: str = "1 second", max_files_per_trigger: int = 1) -> DataFrame:
     """Group arrivals into micro-batches on a processing-time trigger and report
     each batch: its id, messages, decoded orders and their summed amount, with
-    the batch's duration and row rates from the query's progress records."""
-    report = ResultTable(spark, f"{work_dir}/report")
+    the time it took and the messages processed per second."""
+    report, timings = (ResultTable(spark, f"{work_dir}/{name}") for name in ("report", "timings"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
         orders = decode_orders(batch)
         stats = orders.agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -181,18 +183,14 @@ def micro_batch_report(spark: SparkSession, topic_dir: str, work_dir: str,
             F.count("order_id").alias("orders"),
             rounded_decimal_sum("amount").alias("total_amount"))
         report.append(stats, batch_id)
+        duration = round(1000 * (time.monotonic() - began))
+        timings.append(spark.createDataFrame([(batch_id, duration)], "batch_id bigint, duration_ms bigint"), batch_id)
 
     source = _topic(spark, path=topic_dir, max_files_per_trigger=max_files_per_trigger)
-    query = drain(start_with_handler(source, handle, "append", f"{work_dir}/checkpoint", trigger))
-    # Spark's own progress record per micro-batch (one small row each).
-    progress = [(p["batchId"], p["durationMs"].get("triggerExecution"), p.get("inputRowsPerSecond"),
-                 p.get("processedRowsPerSecond"))
-                for p in query.recentProgress if p.get("numInputRows")]
-    timings = spark.createDataFrame(progress, "batch_id bigint, duration_ms bigint, "
-                                              "input_rows_per_second double, "
-                                              "processed_rows_per_second double")
-    batches = spark.read.parquet(f"{work_dir}/report/batch=*")
-    return batches.join(F.broadcast(timings), "batch_id", "left")
+    drain(start_with_handler(source, handle, "append", f"{work_dir}/checkpoint", trigger))
+    batches, times = (spark.read.parquet(f"{work_dir}/{name}/batch=*") for name in ("report", "timings"))
+    return batches.join(times, "batch_id").withColumn(
+        "processed_rows_per_second", F.try_divide(F.col("messages") * 1000, "duration_ms"))
 
 
 # Web events -------------------------------------------------------------------
@@ -263,8 +261,7 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
     audit_table = ResultTable(spark, f"{work_dir}/audit")
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        # A batch holds a few whole files (one task each); spread them for parsing.
-        lines = spread(lines).persist()
+        lines = lines.persist()
         events = log_ops.parse_web_log(lines).select(
             "file_name", "line_no", "seq", "timestamp", "user_id", "action", "page")
         events_table.append(events, batch_id)

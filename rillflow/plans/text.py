@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.functions.text import utf8_text
 from rillflow.operators.words import tokenize_words, word_count as word_count_op
-from rillflow.operators.parallelism import spread
 from rillflow.session import read_table
 from rillflow.sources.topics import topic_bounded_scan
 
@@ -15,7 +14,7 @@ TEXT_TOPIC_TABLE = "text_messages"
 
 def _texts(spark, tables_dir, kafka_options=None, topic="text-lines"):
     envelope = (topic_bounded_scan(spark, topic, kafka_options=kafka_options) if kafka_options
-                else spread(read_table(spark, tables_dir, TEXT_TOPIC_TABLE)))
+                else read_table(spark, tables_dir, TEXT_TOPIC_TABLE))
     return envelope.select("partition", "offset", utf8_text("value").alias("value"))
 
 

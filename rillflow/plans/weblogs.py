@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import weblogs as ops
-from rillflow.operators.parallelism import spread
 from rillflow.operators.pinning import pin_columns
 from rillflow.session import new_work_dir, read_table
 from rillflow.sources.files import text_line_scan
@@ -23,7 +22,7 @@ def log_arrival():
 
 
 def _lines(spark, tables_dir):
-    return spread(read_table(spark, tables_dir, LOG_LINES_TABLE))
+    return read_table(spark, tables_dir, LOG_LINES_TABLE)
 
 
 def web_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,20 +31,24 @@ def web_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "line_no", "seq", "timestamp", "user_id", "action", "page")
 
 
+def _marker_candidates(spark, tables_dir):
+    """Events from lines that name a marker's action."""
+    value = F.col("value")
+    return ops.parse_web_log(_lines(spark, tables_dir).filter(value.contains("go_to") | value.contains("close")))
+
+
 def web_session_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session start and end markers of parsed log events.
 
     Every marker's line contains ``go_to`` or ``close``, so other lines are
     dropped with a cheap text test before they are parsed.
     """
-    lines = _lines(spark, tables_dir)
-    candidates = lines.filter(F.col("value").contains("go_to") | F.col("value").contains("close"))
-    return ops.session_markers(ops.parse_web_log(candidates))
+    return ops.session_markers(_marker_candidates(spark, tables_dir))
 
 
 def web_session_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the last start and last end time in arrival order."""
-    return ops.session_bounds(web_log_parse(spark, tables_dir), log_arrival())
+    return ops.session_bounds(_marker_candidates(spark, tables_dir), log_arrival())
 
 
 def web_session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,12 +63,12 @@ def web_avg_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def web_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of events parsed from the log."""
-    return ops.event_count(web_log_parse(spark, tables_dir))
+    return ops.event_count(_lines(spark, tables_dir).filter(ops.line_accepted(F.col("value"))))
 
 
 def web_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact number of distinct users among parsed events."""
-    return ops.unique_users(web_log_parse(spark, tables_dir))
+    return ops.unique_users(ops.parse_web_log(_lines(spark, tables_dir).select("value")))
 
 
 def web_log_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +109,7 @@ def web_log_files_report(spark: SparkSession, log_dir: str,
     their line numbers (``file_name`` relative to ``log_dir``), then reported as
     ``web_log_session_report`` does; the ingest audit goes to ``audit_dir``.
     """
-    lines = spread(text_line_scan(spark, log_dir, root=log_dir))
+    lines = text_line_scan(spark, log_dir, root=log_dir)
     return session_report_from_lines(lines, audit_dir or new_work_dir(spark, "web-log-audit"))
 
 

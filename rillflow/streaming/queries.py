@@ -91,10 +91,10 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_s: float = 6
     then stop it (its checkpoint keeps the position for a later restart)."""
     import time
 
-    deadline = time.monotonic() + timeout_s
+    deadline, done = time.monotonic() + timeout_s, set()
     try:
         while time.monotonic() < deadline and query.isActive:
-            done = [p for p in query.recentProgress if p.get("numInputRows")]
+            done |= {p["batchId"] for p in query.recentProgress if p.get("numInputRows")}
             if len(done) >= batches:
                 break
             time.sleep(0.2)

@@ -44,13 +44,7 @@ def test_session_report_single_shuffle_on_user(spark, sf001, capsys):
     assert "Window" not in plan
 
 
-def test_spread_only_widens_narrow_scans(spark):
-    from rillflow.operators.parallelism import spread
-
-    parallelism = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == parallelism
-    wide = spark.range(100).repartition(parallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == parallelism * 2
-    two = spark.range(100).repartition(2)
-    assert spread(two, max_tasks=1).rdd.getNumPartitions() == 2
+def test_log_counts_read_only_the_lines(spark, sf001, capsys):
+    for job in (weblogs.web_event_count, weblogs.web_unique_users):
+        assert "ReadSchema: struct<value:string>" in _plan(job(spark, sf001), capsys)
+    assert "Contains(value,go_to)" in _plan(weblogs.web_session_bounds(spark, sf001), capsys)
