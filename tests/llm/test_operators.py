@@ -6,11 +6,13 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from rillflow.llm import (components, decontamination, line_dedup, packing, quality_classifier, quality_rules, sharding,
-                          simhash, substring_dedup, suffix_dedup, url_filter)
+                          simhash, substring_dedup, suffix_dedup, url_filter, windows)
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, size bigint, packed string"
 
@@ -192,6 +194,14 @@ def test_packed_pieces_hold_every_token_once(docs, rows, no_docs):
     assert packing.pack_documents(no_docs, packing.default_tokenizer()).count() == 0
 
 
+def test_equal_windows_of_a_block_send_one_entry_to_their_group():
+    block = windows.Block([5, 3, 9], [0, 0, 0], [prose(8, 30).encode().split()] * 3)
+    rows = windows.pack(block, np.flatnonzero(block.left >= 20), 20, 4).to_pylist()
+    docs = {own: Counter(windows.unpack(pa.Table.from_pylist([r for r in rows if (r["prefix"] >= 0) == own]))[1].tolist())
+            for own in (True, False)}
+    assert docs == {True: {3: 11}, False: {3: 11, 5: 11, 9: 11}}
+
+
 def test_words_of_repeated_windows_go(docs, rows, no_docs):
     seen, expected = {}, Counter()
     for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32((row[1] or "").encode()))):
