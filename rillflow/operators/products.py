@@ -92,3 +92,21 @@ def both_rankings(rows: DataFrame, k: int = 5) -> DataFrame:
         F.lit(None).cast("double").alias("selling_price"),
         F.lit(None).cast("bigint").alias("total_reviews"), "total_discount")
     return popular.unionByName(discount)
+
+
+def price_history(rows: DataFrame) -> DataFrame:
+    """One row for every unbroken run of crawls of a page at the same selling price.
+
+    Crawls at the same moment count as one, at their lowest price. ``valid_to`` is
+    when the next price began, null for the price that still holds.
+    """
+    page = Window.partitionBy("url").orderBy("crawled_at")
+    crawls = (rows.where("selling_price is not null").groupBy("url", "crawled_at")
+              .agg(F.min("selling_price").alias("selling_price"))
+              .withColumn("previous_price", F.lag("selling_price").over(page)))
+    begins = F.when(F.col("selling_price").eqNullSafe(F.col("previous_price")), 0).otherwise(1)
+    periods = (crawls.withColumn("_period", F.sum(begins).over(page)).groupBy("url", "_period")
+               .agg(F.min("crawled_at").alias("valid_from"), F.min("selling_price").alias("selling_price"),
+                    F.min_by("previous_price", "crawled_at").alias("previous_price"), F.count("*").alias("crawls")))
+    following = F.lead("valid_from").over(Window.partitionBy("url").orderBy("_period"))
+    return periods.select("url", "valid_from", following.alias("valid_to"), "selling_price", "previous_price", "crawls")

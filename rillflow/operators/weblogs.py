@@ -14,7 +14,7 @@ task, and a user holding a large share of events is merged map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.numbers import integer_text
@@ -123,6 +123,27 @@ def session_durations(bounds: DataFrame) -> DataFrame:
             .select("user_id", seconds_between("session_start", "session_end").alias("duration_s")))
 
 
+def visits(events: DataFrame) -> DataFrame:
+    """Every visit of every user, from log events with ``file_name`` and ``line_no``.
+
+    A start event opens a visit and cuts off one that is still open; the next end
+    event closes it. Events are taken in order of time, then of place in the log;
+    those outside visits don't count.
+    """
+    user = Window.partitionBy("user_id").orderBy("ts", "file_name", "line_no")
+    visit = Window.partitionBy("user_id", "visit_no").orderBy("ts", "file_name", "line_no")
+    ended = F.count_if(F.col("marker") == "end").over(visit.rowsBetween(Window.unboundedPreceding, -1))
+    inside = (with_markers(events).where("ts is not null and user_id <> ''")
+              .select("user_id", "ts", "file_name", "line_no", "marker")
+              .withColumn("visit_no", F.count_if(F.col("marker") == "start").over(
+                  user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .where("visit_no > 0").withColumn("_ended", ended).where("_ended = 0"))
+    return (inside.groupBy("user_id", "visit_no")
+            .agg(F.min("ts").alias("visit_start"), F.max(F.when(F.col("marker") == "end", F.col("ts"))).alias("visit_end"),
+                 F.count("*").alias("events"))
+            .withColumn("duration_s", seconds_between("visit_start", "visit_end")))
+
+
 def _avg_2dp(duration: Column) -> Column:
     return F.round(F.coalesce(F.avg(duration), F.lit(0.0)), 2)
 
@@ -159,6 +180,22 @@ def session_report(per_user: DataFrame, with_audit: bool = False) -> DataFrame:
     return per_user.agg(*figures)
 
 
+def session_sums(per_user: DataFrame, by: str) -> DataFrame:
+    """What a session report adds up, for each group ``by`` of the users of ``per_user_sessions``."""
+    length = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return per_user.groupBy(by).agg(
+        F.sum("events").alias("events"), F.count_if(F.col("user_id").isNotNull() & (F.col("events") > 0)).alias("users"),
+        F.count(length).alias("sessions"), F.coalesce(F.sum(length), F.lit(0)).alias("micros"))
+
+
+def report_from_sums(sums: DataFrame) -> DataFrame:
+    """The row of ``session_report``, from the rows of ``session_sums``."""
+    mean = F.try_divide(F.sum("micros"), F.sum("sessions")) / 1_000_000
+    return sums.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("num_logs"),
+                    F.coalesce(F.sum("users"), F.lit(0)).alias("unique_users"),
+                    F.round(F.coalesce(mean, F.lit(0.0)), 2).alias("avg_duration_s"))
+
+
 def ingest_audit(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines read against lines the parser accepts: one row."""
     return lines.agg(F.count(F.lit(1)).alias("lines_total"),

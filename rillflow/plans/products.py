@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import products as ops
-from rillflow.session import new_work_dir, read_table
+from rillflow.session import new_work_dir, read_table, write_once
 from rillflow.sources.product_feed import (accepted_products, classify_feed, read_feed,
                                            rejected_records)
 
@@ -48,11 +48,16 @@ def top_discount_products(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return ops.top_discount(ops.discount_by_product(_rows(spark, tables_dir)), k)
 
 
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each selling price of a product page began and ended, and what it replaced."""
+    return ops.price_history(_rows(spark, tables_dir))
+
+
 def product_feed_parse(spark: SparkSession, feed_dir: str,
                        quarantine_dir: str | None = None) -> DataFrame:
     """Accepted, typed records of every feed file under ``feed_dir``; the
     rejected records and fragments are written to ``quarantine_dir``."""
-    classified = classify_feed(read_feed(spark, feed_dir))
+    classified = write_once(classify_feed(read_feed(spark, feed_dir)), "feed-records")
     rejected_records(classified).write.mode("overwrite").parquet(
         quarantine_dir or new_work_dir(spark, "feed-quarantine"))
     return accepted_products(classified)
@@ -64,8 +69,10 @@ def product_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def product_feed_rankings_batch(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
-    """Both top-k rankings over all accepted feed records, computed once."""
-    return ops.both_rankings(accepted_products(classify_feed(read_feed(spark, feed_dir))), k)
+    """Both top-k rankings over all accepted feed records, which are parsed once."""
+    accepted = accepted_products(classify_feed(read_feed(spark, feed_dir)))
+    ranked = accepted.select("url", "name", "selling_price", "original_price", "reviews_count")
+    return ops.both_rankings(write_once(ranked, "feed-prices"), k)
 
 
 # DuckDB SQL for the same results. Rounding goes through DECIMAL so that it is
@@ -118,3 +125,18 @@ SELECT CAST(row_number() OVER (ORDER BY total_discount DESC NULLS LAST, url ASC
 FROM ({DISCOUNT_BY_PRODUCT_SQL})
 ORDER BY rank LIMIT 5
 """
+
+PRICE_HISTORY_SQL = """
+WITH crawls AS (
+  SELECT url, crawled_at, min(selling_price) AS price FROM product_rows
+  WHERE selling_price IS NOT NULL GROUP BY url, crawled_at
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY crawled_at)
+            - row_number() OVER (PARTITION BY url, price ORDER BY crawled_at) AS island FROM crawls
+), periods AS (
+  SELECT url, price, min(crawled_at) AS valid_from, count(*) AS crawls FROM numbered GROUP BY url, price, island
+)
+SELECT url, valid_from, lead(valid_from) OVER page AS valid_to, price AS selling_price,
+       lag(price) OVER page AS previous_price, crawls
+FROM periods WINDOW page AS (PARTITION BY url ORDER BY valid_from)
+"""

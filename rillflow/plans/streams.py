@@ -27,9 +27,9 @@ from rillflow.operators.words import tokenize_words
 from rillflow.plans.web_topic import events_from_envelope, topic_arrival
 from rillflow.schemas import PRODUCT
 from rillflow.session import new_work_dir, stream_path, table_path
-from rillflow.sinks.tables import ResultTable, read_appended, read_landed
+from rillflow.sinks.tables import BUCKET, BUCKETS, KeyedTable, ResultTable, read_appended, read_landed
 from rillflow.sources.product_feed import accepted_products, classify_feed, rejected_records, stream_feed
-from rillflow.sources.files import csv_stream, text_line_stream
+from rillflow.sources.files import csv_stream, number_lines, text_line_stream
 from rillflow.sources.topics import topic_stream_scan
 from rillflow.streaming.queries import (await_all, console, drain, finish,
                                         start_with_handler, stream_append, stream_complete,
@@ -68,19 +68,20 @@ def revenue_stream(envelope: DataFrame) -> DataFrame:
 
 
 def run_revenue(spark: SparkSession, envelope: DataFrame, work_dir: str, mode: str = "complete",
-                trigger: str | None = None, sink: str = "table") -> DataFrame:
+                trigger: str | None = None, sink: str = "table", buckets: int = BUCKETS) -> DataFrame:
     """Run the revenue aggregate into a result table under ``work_dir``.
 
     ``complete`` rewrites the whole table at every trigger; ``update`` merges
-    only the changed (country, city) totals into the keyed table. A run without
+    only the changed (country, city) totals into a keyed table of ``buckets``. A run without
     new messages returns the table as the last run left it. ``sink="console"``
     prints each trigger's whole result as well.
     """
-    table = ResultTable(spark, f"{work_dir}/table", keys=("country", "city"))
     agg = revenue_stream(envelope)
     if mode == "complete":
+        table = ResultTable(spark, f"{work_dir}/table")
         query = stream_complete(agg, table.replace, f"{work_dir}/checkpoint", trigger)
     else:
+        table = KeyedTable(spark, f"{work_dir}/table", ("country", "city"), buckets)
         query = stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger)
     shown = [console(agg, "complete", f"{work_dir}/checkpoint-console", trigger)] if sink == "console" else []
     await_all([query, *shown], trigger)
@@ -121,11 +122,11 @@ def streaming_revenue_by_city(spark: SparkSession, tables_dir: str, work_dir: st
 
 def revenue_by_city_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                            kafka_options: dict | None = None, topic: str = "orders",
-                           trigger: str | None = None) -> DataFrame:
+                           trigger: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Keyed revenue table kept current by merging each micro-batch's changes."""
     work_dir = work_dir or new_work_dir(spark, "revenue-upsert")
     source = _source(spark, tables_dir, "order_messages", topic, kafka_options)
-    return run_revenue(spark, source, work_dir, "update", trigger)
+    return run_revenue(spark, source, work_dir, "update", trigger, buckets=buckets)
 
 
 def revenue_from_folder(spark: SparkSession, topic_dir: str, work_dir: str,
@@ -214,31 +215,34 @@ def streaming_unique_users(spark: SparkSession, tables_dir: str, work_dir: str |
 def streaming_web_session_report(spark: SparkSession, tables_dir: str,
                                  work_dir: str | None = None, kafka_options: dict | None = None,
                                  topic: str = "web-events",
-                                 trigger: str | None = None) -> DataFrame:
+                                 trigger: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Event count, unique users and mean session kept current over the stream.
 
     Per-user state (event count, last start, last end by arrival) is the
     streaming aggregate. Each micro-batch merges the changed users into a keyed
-    table and recomputes the report from it, as a new version of the report
-    table (one row).
+    table of ``buckets``, sums up the buckets it touched, and adds up the sums of
+    all buckets to a new version of the report table (one row).
     """
     work_dir = work_dir or new_work_dir(spark, "streaming-web-sessions")
     return session_report_stream(
-        spark, _source(spark, tables_dir, "web_event_messages", topic, kafka_options), work_dir, trigger)
+        spark, _source(spark, tables_dir, "web_event_messages", topic, kafka_options), work_dir, trigger, buckets)
 
 
 def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: str,
-                          trigger: str | None = None) -> DataFrame:
+                          trigger: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """The streaming web report over any web-event envelope stream (see
     ``streaming_web_session_report``); resumes on the same ``work_dir``."""
     events = events_from_envelope(envelope)
     per_user = log_ops.per_user_sessions(events, topic_arrival())
-    users = ResultTable(spark, f"{work_dir}/users", keys=("user_id",))
+    users = KeyedTable(spark, f"{work_dir}/users", ("user_id",), buckets)
+    sums = KeyedTable(spark, f"{work_dir}/sums", ("group",), buckets=1)
     report = ResultTable(spark, f"{work_dir}/report")
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        users.merge(changed, batch_id)
-        report.replace(log_ops.session_report(users.read()), batch_id)
+        touched = users.merge(changed, batch_id).withColumnRenamed(BUCKET, "group")
+        sums.merge(log_ops.session_sums(touched, "group"), batch_id)
+        if (total := sums.read()) is not None:
+            report.replace(log_ops.report_from_sums(total), batch_id)
 
     finish(stream_update(per_user, handle, f"{work_dir}/checkpoint", trigger), trigger)
     latest = report.read()
@@ -261,7 +265,7 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
     audit_table = ResultTable(spark, f"{work_dir}/audit")
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
+        lines = number_lines(lines, log_dir).persist()
         events = log_ops.parse_web_log(lines).select(
             "file_name", "line_no", "seq", "timestamp", "user_id", "action", "page")
         events_table.append(events, batch_id)
@@ -269,8 +273,7 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
             "batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         lines.unpersist()
 
-    lines = text_line_stream(spark, log_dir, root=log_dir,
-                             max_files_per_trigger=max_files_per_trigger)
+    lines = text_line_stream(spark, log_dir, max_files_per_trigger)
     finish(start_with_handler(lines, handle, "append", f"{work_dir}/checkpoint", trigger), trigger)
     return read_landed(spark, f"{work_dir}/events",
                        "file_name string, line_no bigint, seq bigint, timestamp string, "
@@ -301,22 +304,22 @@ def _product_rows_stream(spark, tables_dir):
 
 def streaming_reviews_by_product(spark: SparkSession, tables_dir: str,
                                  work_dir: str | None = None,
-                                 trigger: str | None = None) -> DataFrame:
+                                 trigger: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Review totals per product merged into a keyed table as rows stream in."""
     work_dir = work_dir or new_work_dir(spark, "streaming-reviews")
     agg = product_ops.reviews_by_product(_product_rows_stream(spark, tables_dir))
-    table = ResultTable(spark, f"{work_dir}/table", keys=("url", "name", "selling_price"))
+    table = KeyedTable(spark, f"{work_dir}/table", ("url", "name", "selling_price"), buckets)
     finish(stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger), trigger)
     return _or_empty(spark, table.read(), agg.schema)
 
 
 def streaming_discount_by_product(spark: SparkSession, tables_dir: str,
                                   work_dir: str | None = None,
-                                  trigger: str | None = None) -> DataFrame:
+                                  trigger: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Summed discount per product merged into a keyed table as rows stream in."""
     work_dir = work_dir or new_work_dir(spark, "streaming-discount")
     agg = product_ops.discount_by_product(_product_rows_stream(spark, tables_dir))
-    table = ResultTable(spark, f"{work_dir}/table", keys=("url", "name"))
+    table = KeyedTable(spark, f"{work_dir}/table", ("url", "name"), buckets)
     finish(stream_update(agg, table.merge, f"{work_dir}/checkpoint", trigger), trigger)
     return _or_empty(spark, table.read(), agg.schema)
 
@@ -354,28 +357,32 @@ def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch the feed folder and keep both top-k rankings current.
 
-    Continuous runs pass ``trigger=RANKINGS_TRIGGER``. Three queries share one
-    source definition, each with its own checkpoint:
-    the two rankings (complete output at every trigger) and the quarantine of
-    rejected records. The job waits on all of them; a failure of any stops
+    Continuous runs pass ``trigger=RANKINGS_TRIGGER``. One query parses the
+    feed and lands its records in a table. Three more follow that table: the two
+    rankings (complete output at every trigger) and the quarantine of rejected
+    records. The job waits on all of them; a failure of any stops
     the others and is raised.
     """
     work_dir = _outside(feed_dir, work_dir or new_work_dir(spark, "streaming-rankings"))
-    classified = classify_feed(stream_feed(spark, feed_dir, max_files_per_trigger))
+    parsed = classify_feed(stream_feed(spark, feed_dir, max_files_per_trigger))
+    landing = stream_append(parsed, f"{work_dir}/records", f"{work_dir}/checkpoint-records", trigger)
+    if trigger is None:
+        finish(landing, trigger)
+    classified = spark.readStream.schema(parsed.schema).parquet(f"{work_dir}/records")
     accepted = accepted_products(classified)
     popular = ResultTable(spark, f"{work_dir}/popular_cheap")
     discount = ResultTable(spark, f"{work_dir}/discount")
-    quarantine = f"{work_dir}/quarantine"
     popular_top = (product_ops.reviews_by_product(accepted)
                    .orderBy(*product_ops.popular_cheap_order()).limit(k))
     discount_top = (product_ops.discount_by_product(accepted)
                     .orderBy(*product_ops.discount_order()).limit(k))
     queries = [
+        landing,
         stream_complete(popular_top, _ranked(popular, product_ops.popular_cheap_order()),
                         f"{work_dir}/checkpoint-popular", trigger),
         stream_complete(discount_top, _ranked(discount, product_ops.discount_order()),
                         f"{work_dir}/checkpoint-discount", trigger),
-        stream_append(rejected_records(classified), quarantine,
+        stream_append(rejected_records(classified), f"{work_dir}/quarantine",
                       f"{work_dir}/checkpoint-quarantine", trigger),
     ]
     await_all(queries, trigger)

@@ -61,6 +61,15 @@ def web_avg_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.avg_session_duration(web_session_durations(spark, tables_dir))
 
 
+def web_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit of every web user with its start, end, length and number of events.
+
+    Equal lines of a file are retries of its writer and count once, where they first stand.
+    """
+    lines = _lines(spark, tables_dir).groupBy("file_name", "value").agg(F.min("line_no").alias("line_no"))
+    return ops.visits(ops.parse_web_log(lines))
+
+
 def web_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of events parsed from the log."""
     return ops.event_count(_lines(spark, tables_dir).filter(ops.line_accepted(F.col("value"))))
@@ -164,6 +173,26 @@ SELECT user_id,
 FROM ({WEB_MARKERS_SQL}) WHERE marker IS NOT NULL GROUP BY user_id
 """
 
+# A visit is the span from a start to the next marker; it ends there if that is an end.
+WEB_VISITS_SQL = f"""
+WITH events AS (
+  SELECT m.* FROM ({WEB_MARKERS_SQL}) m
+  JOIN (SELECT file_name, min(line_no) AS line_no FROM web_log_lines GROUP BY file_name, value) USING (file_name, line_no)
+  WHERE usable
+), placed AS (
+  SELECT user_id, ts, marker, row_number() OVER (PARTITION BY user_id ORDER BY ts, file_name, line_no) AS place FROM events
+), spans AS (
+  SELECT user_id, place AS first, ts AS visit_start, marker,
+         lead(place) OVER following AS last, lead(marker) OVER following AS closing, lead(ts) OVER following AS closed
+  FROM placed WHERE marker IS NOT NULL WINDOW following AS (PARTITION BY user_id ORDER BY place)
+), ends AS (SELECT user_id, max(place) AS final FROM placed GROUP BY user_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY first) AS visit_no, visit_start,
+       CASE WHEN closing = 'end' THEN closed END AS visit_end,
+       CASE WHEN closing = 'end' THEN last + 1 ELSE coalesce(last, final + 1) END - first AS events,
+       CASE WHEN closing = 'end' THEN (epoch_us(closed) - epoch_us(visit_start)) / 1e6 END AS duration_s
+FROM spans JOIN ends USING (user_id) WHERE marker = 'start'
+"""
+
 WEB_SESSION_DURATIONS_SQL = f"""
 SELECT user_id, (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration_s
 FROM ({WEB_SESSION_BOUNDS_SQL})

@@ -68,6 +68,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df, label: str):
+    """``df``, computed once into a table under the shared root and read from there."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

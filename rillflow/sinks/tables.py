@@ -7,9 +7,10 @@ table, and re-running micro-batch ``n`` (after a failure or restart) rewrites
 version ``n`` from version ``n-1`` with the same result: replays are
 idempotent. Versions superseded during the same run are removed.
 
-Keyed merge: the changed rows of a micro-batch replace the rows with equal
-keys (null-safe, so null keys are keys too) or are inserted; no key ever gets
-a second row.
+A keyed table has one row per key. The changed rows of a micro-batch replace the
+rows with equal keys (null-safe, so null keys are keys too) or are inserted. Its
+rows lie in hash buckets of the key, and a version holds only the buckets that its
+micro-batch touched; the others stay where an older version wrote them.
 """
 
 from __future__ import annotations
@@ -17,10 +18,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillflow import fs
 
 VERSION = "version"
+BUCKET = "_bucket"
+#: Buckets of a keyed table. One task writes a bucket, so a table of many gigabytes wants more.
+BUCKETS = 32
 
 
 def _version_path(table: str, version: int) -> str:
@@ -35,61 +40,103 @@ def _complete_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(versions)
 
 
-def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a result table, or None if there is none."""
     versions = _complete_versions(spark, table)
     if not versions:
         return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(_version_path(table, versions[-1]))
+    return spark.read.parquet(_version_path(table, versions[-1]))
 
 
 class ResultTable:
     """A versioned result table written by one streaming query run."""
 
-    def __init__(self, spark: SparkSession, path: str, keys=(), schema=None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
         self._written: list[int] = []
 
-    def _previous(self, batch_id: int) -> DataFrame | None:
-        older = [v for v in _complete_versions(self.spark, self.path) if v < batch_id]
-        if not older:
-            return None
-        return self.spark.read.parquet(_version_path(self.path, older[-1]))
-
-    def _commit(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(_version_path(self.path, batch_id))
+    def replace(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` handler for complete output: the batch is the table."""
+        batch.write.mode("overwrite").parquet(_version_path(self.path, batch_id))
         self._written.append(batch_id)
         while len(self._written) > 2:
             fs.delete(self.spark, _version_path(self.path, self._written.pop(0)))
 
-    def replace(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler for complete output: the batch is the table."""
-        self._commit(batch, batch_id)
-
-    def merge(self, changed: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler for update output: upsert changed keys."""
-        previous = self._previous(batch_id)
-        if previous is None:
-            self._commit(changed, batch_id)
-            return
-        changed = changed.persist()
-        cond = reduce(lambda a, b: a & b,
-                      [previous[k].eqNullSafe(changed[k]) for k in self.keys])
-        kept = previous.join(changed.select(*self.keys), cond, "left_anti")
-        self._commit(kept.unionByName(changed.select(*previous.columns)), batch_id)
-        changed.unpersist()
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler for landing rows: batch ``n`` owns one folder,
         so a replayed batch overwrites its own rows instead of adding copies."""
         rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:020d}")
 
     def read(self) -> DataFrame | None:
-        return read_latest(self.spark, self.path, self.schema)
+        return read_latest(self.spark, self.path)
+
+
+class KeyedTable:
+    """A table with one row per key, in hash buckets that are rewritten only when touched.
+
+    ``buckets`` must stay the same for the life of a table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys, buckets: int = BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+        self._written: dict[int, set[int]] = {}
+
+    def _current(self, below: int | None = None) -> dict[int, int]:
+        """The newest complete version of every bucket, before version ``below`` if given."""
+        newest = {}
+        for version in _complete_versions(self.spark, self.path):
+            if below is None or version < below:
+                names = fs.child_names(self.spark, _version_path(self.path, version))
+                newest |= {int(name.split("=")[1]): version for name in names if name.startswith(BUCKET)}
+        return newest
+
+    def _bucket_path(self, bucket: int, version: int) -> str:
+        return f"{_version_path(self.path, version)}/{BUCKET}={bucket}"
+
+    def _load(self, buckets: dict[int, int]) -> DataFrame | None:
+        paths = [self._bucket_path(*place) for place in buckets.items()]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def merge(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """``foreachBatch`` handler for update output: upsert changed keys.
+
+        Returns all rows of the buckets that were touched, with their ``_bucket``.
+        """
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        changed = changed.withColumn(BUCKET, bucket).persist()
+        current = self._current(batch_id)
+        # One number per bucket at most.
+        touched = {row[0] for row in changed.select(BUCKET).distinct().collect()}
+        rows, previous = changed, self._load({b: v for b, v in current.items() if b in touched})
+        if previous is not None:
+            same_key = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(changed[k]) for k in self.keys])
+            kept = previous.join(changed.select(*self.keys), same_key, "left_anti")
+            rows = kept.withColumn(BUCKET, bucket).unionByName(changed)
+        target = _version_path(self.path, batch_id)
+        rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        changed.unpersist()
+        self._written.pop(batch_id, None)
+        self._drop_superseded(current)
+        self._written[batch_id] = touched
+        return self.spark.read.schema(rows.schema).parquet(target)
+
+    def _drop_superseded(self, current: dict[int, int]) -> None:
+        """Remove buckets of this run that neither the table nor a replay of its last batch needs."""
+        for version, buckets in list(self._written.items()):
+            for bucket in [b for b in buckets if current.get(b) != version]:
+                fs.delete(self.spark, self._bucket_path(bucket, version))
+                buckets.remove(bucket)
+            if not buckets:
+                fs.delete(self.spark, _version_path(self.path, version))
+                del self._written[version]
+
+    def read(self) -> DataFrame | None:
+        """The table as its last complete micro-batch left it, or None before its first row."""
+        return self._load(self._current())
 
 
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:

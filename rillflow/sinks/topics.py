@@ -28,6 +28,8 @@ from rillflow.operators.numbering import arrange
 
 
 END_OFFSETS = "_end_offsets"
+#: Most tasks that write messages without an order. Each publish reserves offsets for as many.
+MAX_TASKS = 1 << 14
 
 
 def _partition_of(key, num_partitions: int):
@@ -76,7 +78,7 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
         (kafka_messages(messages, order_by).write.format("kafka").options(**kafka_options).option("topic", topic).save())
         return
     spark = messages.sparkSession
-    ranges = _max_ranges(spark)
+    ranges = _max_ranges(spark) if order_by else MAX_TASKS
     keyed = messages.select("key", "value", *order_by,
                             _partition_of(F.col("key"), num_partitions).alias("partition"))
     if order_by and not in_order:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -68,14 +68,28 @@ def json_array_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
-def _numbered_lines(files: DataFrame, root: str | None) -> DataFrame:
-    path = F.col("_metadata.file_path")
+def _lines(reader, path: str) -> DataFrame:
+    """Lines of the files at any depth below ``path``, with their file and the start of their split."""
+    return (reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+            .select("value", F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_split")))
+
+
+def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
+    """``(file_name, line_no, value)`` from lines as ``text_line_stream`` reads them.
+
+    Many tasks read a large file, each some splits of it. Ids rise along every
+    split, so a line's number is its place in the split plus the lines of the
+    splits before, which are counted first: one row per split.
+    """
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("_path", "_split").agg(F.min("_id").alias("_first"), F.count("*").alias("_count"))
+              .select("_path", "_split", "_first", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before")))
+    path = F.col("_path")
     name = path if root is None else F.regexp_replace(path, r"^.*?" + _root_pattern(root) + "/", "")
-    lines = F.split(F.col("value"), "\n", -1)
-    # A final line end does not start another line.
-    lines = F.when(F.col("value").endswith("\n"), F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return (files.select(name.alias("file_name"), F.posexplode(lines).alias("_pos", "value"))
-            .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value"))
+    return lines.join(splits, ["_path", "_split"]).select(
+        name.alias("file_name"), (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
 
 
 def _root_pattern(root: str) -> str:
@@ -86,18 +100,16 @@ def _root_pattern(root: str) -> str:
 def text_line_scan(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Text files as ``(file_name, line_no, value)``, one row per line.
 
-    ``path`` is a file, or a folder whose files are read at any depth. Each file is read whole by one task (line positions need the file start);
-    ``file_name`` is relative to ``root`` when given. Lines are split at
-    ``\\n`` only.
+    ``path`` is a file, or a folder whose files are read at any depth;
+    ``file_name`` is relative to ``root`` when given. Lines end at ``\\n`` only.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return _numbered_lines(files, root)
+    return number_lines(_lines(spark.read, path), root)
 
 
-def text_line_stream(spark: SparkSession, path: str, root: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming form of ``text_line_scan``: each new file under ``path``, at any depth, once."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of each new file under ``path``, at any depth, once; ``number_lines``
+    numbers those of a micro-batch."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _numbered_lines(reader.text(path, wholetext=True), root)
+    return _lines(reader, path)

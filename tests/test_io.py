@@ -9,7 +9,7 @@ from rillflow.operators.messages import decode_json_records, encode_keyed_json
 from rillflow.operators.weblogs import log_line, parse_web_log
 from rillflow.schemas import CUSTOMER, CUSTOMER_CSV
 from rillflow.sinks.files import json_array_export, json_lines_export
-from rillflow.sources.files import csv_scan, json_array_scan, json_lines_scan, text_line_scan
+from rillflow.sources.files import csv_scan, json_array_scan, json_lines_scan, number_lines, text_line_scan, text_line_stream
 
 # Made-up customer rows for the test, including awkward text.
 CUSTOMERS = [
@@ -131,3 +131,25 @@ def test_publish_counts_lines_on_the_job(spark, sf001, tmp_dir):
     lines = spark.read.parquet(f"{sf001}/web_log_lines.parquet").count()
     assert audit.lines_total == lines
     assert audit.lines_published == published.count() < lines
+
+
+def test_lines_of_a_file_in_many_splits_keep_their_numbers(spark, tmp_dir):
+    texts = {"a.log": [f"line {i} " + "x" * (i % 50) for i in range(3000)], "b/c.log": ["", "one", "", "\u00e9\r", ""]}
+    os.makedirs(f"{tmp_dir}/logs/b")
+    for name, lines in texts.items():
+        with open(f"{tmp_dir}/logs/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + ("\n" if name == "a.log" else "end"))
+    texts["b/c.log"][-1] = "end"
+    expected = {(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        scanned = text_line_scan(spark, f"{tmp_dir}/logs", root=f"{tmp_dir}/logs")
+        assert spark.read.text(f"{tmp_dir}/logs/a.log").select("_metadata.file_block_start").distinct().count() > 5
+        streamed = []
+        text_line_stream(spark, f"{tmp_dir}/logs").writeStream.trigger(availableNow=True).option(
+            "checkpointLocation", f"{tmp_dir}/checkpoint").foreachBatch(
+            lambda lines, _: streamed.extend(number_lines(lines, f"{tmp_dir}/logs").collect())).start().awaitTermination()
+        for rows in scanned.collect(), streamed:
+            assert len(rows) == len(expected) and set(map(tuple, rows)) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -15,6 +15,8 @@ CASES = [
     (products.discount_by_product, products.DISCOUNT_BY_PRODUCT_SQL),
     (products.top_popular_cheap_products, products.TOP_POPULAR_CHEAP_SQL),
     (products.top_discount_products, products.TOP_DISCOUNT_SQL),
+    (products.product_price_history, products.PRICE_HISTORY_SQL),
+    (weblogs.web_visits, weblogs.WEB_VISITS_SQL),
     (weblogs.web_log_parse, weblogs.WEB_LOG_PARSE_SQL),
     (weblogs.web_event_count, weblogs.WEB_EVENT_COUNT_SQL),
     (weblogs.web_unique_users, weblogs.WEB_UNIQUE_USERS_SQL),

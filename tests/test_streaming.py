@@ -1,17 +1,22 @@
 """Streaming jobs: stream equals batch, restarts neither lose nor repeat."""
 
+import glob
 import json
 import os
+import shutil
+import sys
 
 from pyspark.sql import functions as F
 
 from rillflow.operators.messages import decode_order_location
 from rillflow.operators.orders import revenue_by_city
+from rillflow.plans import orders, products, streams, web_topic
 from rillflow.plans.streams import order_landing, revenue_from_folder
 from rillflow.session import read_table
-from rillflow.sinks.tables import ResultTable
+from rillflow.sinks.tables import KeyedTable
 from rillflow.sinks.topics import publish
 from rillflow.sources.topics import topic_stream_scan
+from tests.helpers import assert_same_rows
 
 
 def _publish_orders(spark, path, n, start):
@@ -50,7 +55,7 @@ def test_landing_is_exactly_once(spark, tmp_dir):
 
 
 def test_merge_replay_is_idempotent(spark, tmp_dir):
-    table = ResultTable(spark, f"{tmp_dir}/t", keys=("k1", "k2"))
+    table = KeyedTable(spark, f"{tmp_dir}/t", ("k1", "k2"))
     table.merge(spark.createDataFrame([("a", None, 1), ("b", "x", 2)], "k1 string, k2 string, v int"), 0)
     changed = spark.createDataFrame([("a", None, 5), ("c", "y", 7)], "k1 string, k2 string, v int")
     table.merge(changed, 1)
@@ -173,3 +178,41 @@ def test_console_sink_returns_result(spark, sf001):
     shown = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001, sink="console").collect()), key=str)
     memory = sorted(map(tuple, streams.streaming_revenue_by_city(spark, sf001).collect()), key=str)
     assert shown == memory
+
+
+def _bucket_files(path):
+    return set(glob.glob(f"{path}/version=*/*/*.parquet"))
+
+
+def test_merge_leaves_other_buckets_alone(spark, tmp_dir):
+    table = KeyedTable(spark, f"{tmp_dir}/t", ["k"], buckets=8)
+    expected = {}
+    for batch in range(5):
+        rows = [(k, 100 * batch + k) for k in (range(40) if batch == 0 else [batch, 50 + batch])]
+        before = _bucket_files(f"{tmp_dir}/t")
+        touched = table.merge(spark.createDataFrame(rows, "k int, v int"), batch).select("_bucket").distinct().count()
+        expected |= dict(rows)
+        assert {tuple(row) for row in table.read().collect()} == set(expected.items())
+        assert table.read().count() == len(expected)
+        if batch:
+            # Files of the state before stay for a replay; only the touched buckets get new ones.
+            assert touched <= 2 and len(_bucket_files(f"{tmp_dir}/t") - before) == touched
+    assert len(_bucket_files(f"{tmp_dir}/t")) <= 8 + 2
+
+
+def test_keyed_jobs_over_several_batches_equal_batch_results(spark, sf001, tmp_dir):
+    tables = f"{tmp_dir}/tables"
+    for name in ("product_rows", "order_messages", "web_event_messages"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for stream, batch in [(streams.streaming_reviews_by_product, products.reviews_by_product),
+                          (streams.streaming_discount_by_product, products.discount_by_product),
+                          (streams.revenue_by_city_upsert, orders.revenue_by_city),
+                          (streams.streaming_web_session_report, web_topic.web_topic_session_report)]:
+        name = {products: "product_rows", orders: "order_messages"}.get(sys.modules[batch.__module__], "web_event_messages")
+        files, folder = sorted(glob.glob(f"{tables}/{name}.parquet/*.parquet")), f"{tmp_dir}/{stream.__name__}"
+        os.makedirs(f"{folder}/{name}.parquet")
+        for file in files:
+            shutil.copy(file, f"{folder}/{name}.parquet")
+            result = stream(spark, folder, f"{folder}-work")
+        assert len(files) == 3
+        assert_same_rows(map(tuple, result.collect()), map(tuple, batch(spark, sf001).select(*result.columns).collect()), 2)
