@@ -24,8 +24,13 @@ def json_object(text, names) -> Column:
     # Inside brackets, whatever follows the object is an error or a second element.
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    braced = text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*\z")
-    return F.when(braced & (F.size(values) == 1), F.get(values, F.lit(0)))
+    bare = F.btrim(text, F.lit(" \t\n\r"))
+    # A text could close these brackets and open others, which can't be right inside braces too.
+    inside = F.from_json(F.concat(F.lit('{"object":'), text, F.lit("}")), "object variant")["object"]
+    whole = bare.startswith("{") & bare.endswith("}") & (~text.contains("]") | inside.isNotNull())
+    # The lambda names the parsed values, so that they are parsed once.
+    only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.when(whole, F.get(only, F.lit(0)))
 
 
 def string_value(member) -> Column:

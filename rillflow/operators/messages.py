@@ -53,6 +53,31 @@ def decode_order_location(envelope: DataFrame) -> DataFrame:
     return decode_order_amount(envelope, "country", "city")
 
 
+def route_messages(envelope: DataFrame) -> DataFrame:
+    """The messages of a topic that orders and customer records share, with ``route`` and ``is_copy``.
+
+    The route is ``tombstone`` without a value, ``order`` or ``customer`` for a
+    JSON object with such an id, and else ``reject``. Of messages with the same key
+    and value all but the earliest are copies. The earliest ones are found by an
+    aggregate and looked up by their coordinates, so a message that was sent very
+    often stays spread over the tasks.
+    """
+    text, value = F.col("value").cast("string"), F.col("value")
+    parsed = envelope.select(*ENVELOPE_ID, "timestamp", "key", "value",
+                             F.when(F.is_valid_utf8(text), json_object(text, ("order_id", "customer_id"))).alias("_json"))
+
+    def has(name: str):
+        return F.col("_json")[name].isNotNull() & ~F.is_variant_null(F.col("_json")[name])
+
+    route = (F.when(value.isNull(), "tombstone").when(has("order_id"), "order")
+             .when(has("customer_id"), "customer").otherwise("reject"))
+    earliest = (envelope.where(value.isNotNull()).groupBy("topic", "key", "value")
+                .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
+                .select("topic", "_first.partition", "_first.offset", F.lit(True).alias("_original")))
+    return (parsed.withColumn("route", route).drop("_json").join(earliest, list(ENVELOPE_ID), "left")
+            .withColumn("is_copy", value.isNotNull() & F.col("_original").isNull()).drop("_original"))
+
+
 def decode_web_events(envelope: DataFrame, keep=ENVELOPE_ID, arrival: bool = False) -> DataFrame:
     """Web event rows from web-event messages, one per message.
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillflow.functions.numbers import rounded_decimal_sum
-from rillflow.operators.messages import decode_messages, decode_order_amount, decode_order_location, decode_orders
+from rillflow.operators.messages import (ENVELOPE_ID, decode_json_records, decode_messages, decode_order_amount,
+                                         decode_order_location, decode_orders, route_messages)
 from rillflow.operators.orders import revenue_by_city as revenue_by_city_op
-from rillflow.session import read_table
+from rillflow.schemas import CUSTOMER
+from rillflow.session import new_work_dir, read_table, write_once
 from rillflow.sources.topics import topic_bounded_scan
 
 ORDER_TOPIC_TABLE = "order_messages"
@@ -32,6 +35,23 @@ def order_json_decode(spark: SparkSession, tables_dir: str, kafka_options: dict
     return decode_orders(_envelope(spark, tables_dir, kafka_options, topic))
 
 
+def order_topic_routing(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        kafka_options: dict | None = None, topic: str = "orders") -> DataFrame:
+    """Split the topic that orders and customer records share; returns each message's route.
+
+    Orders and customers go to ``<out_dir>/orders`` and ``<out_dir>/customers``,
+    without re-sent copies; rejected messages keep their bytes in ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "order-routing")
+    routed = write_once(route_messages(_envelope(spark, tables_dir, kafka_options, topic)), "routed-messages")
+    first = routed.where("not is_copy")
+    decode_orders(first.where("route = 'order'"), keep=()).write.parquet(f"{out_dir}/orders")
+    customers = first.where("route = 'customer'").select(F.col("value").cast("string").alias("value"))
+    decode_json_records(customers, CUSTOMER).write.parquet(f"{out_dir}/customers")
+    routed.where("route = 'reject'").drop("route").write.parquet(f"{out_dir}/quarantine")
+    return routed.select(*ENVELOPE_ID, "route", "is_copy")
+
+
 def revenue_by_city(spark: SparkSession, tables_dir: str, kafka_options: dict | None = None,
                     topic: str = "orders") -> DataFrame:
     """Total order amount per country and city over the whole order topic.

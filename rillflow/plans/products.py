@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.operators import products as ops
 from rillflow.session import new_work_dir, read_table, write_once
+from rillflow.sources.feed_runs import parse_records, whole_records
 from rillflow.sources.product_feed import (accepted_products, classify_feed, read_feed,
                                            rejected_records)
 
@@ -63,6 +64,20 @@ def product_feed_parse(spark: SparkSession, feed_dir: str,
     return accepted_products(classified)
 
 
+def product_feed_reassembly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every record of the product feed, also those that its files cut in two.
+
+    Accepted records are written to ``<out_dir>/products`` and returned from there,
+    the others to ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "feed-reassembly")
+    records = whole_records(read_table(spark, tables_dir, "product_files"))
+    classified = write_once(classify_feed(parse_records(records)), "feed-records")
+    rejected_records(classified).write.parquet(f"{out_dir}/quarantine")
+    accepted_products(classified).write.parquet(f"{out_dir}/products")
+    return spark.read.parquet(f"{out_dir}/products")
+
+
 def product_feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Feed records and fragments that do not parse into the product schema."""
     return rejected_records(classify_feed(read_feed(spark, feed_dir)))

@@ -3,13 +3,17 @@
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from rillflow.functions.json_fields import json_object
 from rillflow.operators import products as product_ops
 from rillflow.operators import weblogs as log_ops
 from rillflow.operators.messages import decode_order_location, decode_orders, decode_web_events
 from rillflow.operators.orders import revenue_by_city
 from rillflow.operators.words import word_count
+from rillflow.plans.orders import order_topic_routing
 from rillflow.schemas import ENVELOPE
 
 
@@ -206,3 +210,35 @@ def test_huge_amount_falls_back_to_double_sum(spark):
     got = {r.city: r.total_amount for r in revenue_by_city(decode_order_location(_envelope(spark, values))).collect()}
     assert got["B"] == 1e40
     assert got["C"] == 0.21
+
+
+def test_only_one_whole_json_object_counts(spark):
+    texts = {'{"a":1}': True, ' {"a":[[{}],[{}]]}\n': True, '{"a":"],["}': True, '{"a":1}],[{}': False,
+             '{"a":1}},{"b":{}': False, '{"a":1},{"b":2}': False, '{"a":1} x}': False, '[{"a":1}]': False, '{"a":1': False, "": False}
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert dict(rows.select("text", json_object("text", ["a"]).isNotNull()).collect()) == texts
+
+
+def _expected_routes(messages):
+    seen, routes = set(), {}
+    for m in sorted(messages, key=lambda m: (m["timestamp"], m["partition"], m["offset"])):
+        try:
+            record = None if m["value"] is None else json.loads(m["value"].decode("utf-8"))
+        except ValueError:
+            record = None
+        record = record if isinstance(record, dict) else {}
+        route = ("tombstone" if m["value"] is None else "order" if record.get("order_id") is not None
+                 else "customer" if record.get("customer_id") is not None else "reject")
+        same = m["topic"], m["key"], m["value"]
+        routes[m["topic"], m["partition"], m["offset"]] = route, m["value"] is not None and same in seen
+        seen.add(same)
+    return routes
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_messages_are_routed_once(spark, data_root, tmp_dir, scale):
+    expected = _expected_routes(pq.read_table(f"{data_root}/{scale}/order_messages.parquet").to_pylist())
+    routed = order_topic_routing(spark, f"{data_root}/{scale}", tmp_dir + "/out").collect()
+    assert {tuple(row)[:3]: tuple(row)[3:] for row in routed} == expected
+    for table, route in ("orders", "order"), ("customers", "customer"):
+        assert spark.read.parquet(f"{tmp_dir}/out/{table}").count() == list(expected.values()).count((route, False))
