@@ -3,6 +3,10 @@
 Each line is hashed, and a HyperLogLog sketch per hash estimates how many sites
 hold it. Sketches merge, so partial ones are built before the shuffle. Lines whose
 estimate is near the limit get an exact count of distinct sites.
+
+The lines of a page that was copied to many sites are shared too, and without them
+nothing would be left of the page. Such pages are told from short pages with much
+boilerplate by their lines, which occur together on many sites and seldom elsewhere.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ from rillflow.session import read_table
 MIN_SITES = 10
 #: 2^SKETCH_BITS registers for each line; estimates are off by a few percent, MARGIN covers them amply.
 SKETCH_BITS, MARGIN = 9, 0.25
-#: A text that would lose a larger share of its characters is a copy of a page, not a page with boilerplate.
+#: Only a text that would lose a larger share of its characters can be a copied page.
 MAX_SHARE = 0.5
+#: Lines in up to this many times the documents of a page's rarest shared line belong to the page itself; others were added to it.
+SPREAD = 2
 
 
 def line_hash(line: str) -> str:
@@ -35,38 +41,58 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """(line, sites): hashes of the lines that at least ``min_sites`` distinct sites hold.
+    """(line, documents, sites): hashes of the lines that at least ``min_sites`` distinct sites hold.
 
-    Null sites don't count. Far above the limit ``sites`` is the estimate, near it the exact number.
+    Documents with a null site don't count. Far above the limit ``sites`` is the estimate, near it the exact number.
     """
     lines = lines.where("site is not null").select("site", F.explode("lines").alias("line"))
     estimated = stored(
-        lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+        lines.groupBy("line").agg(F.count("*").alias("documents"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
         .where(F.col("sites") >= min_sites * (1 - MARGIN)))
     near = F.col("sites") < min_sites * (1 + MARGIN)
     exact = (lines.join(estimated.where(near).select("line"), "line", "left_semi").distinct()
              .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
-    return estimated.where(~near).union(exact)
+    return estimated.where(~near).union(estimated.drop("sites").join(exact, "line"))
+
+
+def copied_pages(pages: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """The pages, from (page, site, documents), that ``min_sites`` sites hold and whose rarest line is mostly found there.
+
+    ``documents`` is the number of documents with that line. A line that most of
+    them hold among other text is boilerplate, however many short pages share it.
+    """
+    return (pages.groupBy("page").agg(F.count_distinct("site").alias("sites"), F.count("site").alias("copies"), F.min("documents").alias("documents"))
+            .where((F.col("sites") >= min_sites) & (2 * F.col("copies") >= F.col("documents"))).select("page"))
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """All rows and columns of ``docs``, with boilerplate lines taken out of ``text``.
 
-    A text that would lose more than ``MAX_SHARE`` of its characters stays as it
-    is: it is a copied page, which near-duplicate removal handles. Null texts
-    stay null. The set of lines to drop is the same for every document, so rows
-    that share an id, null included, can be looked up together.
+    Copied pages stay as they are, since near-duplicate removal handles them: texts
+    that would lose more than ``MAX_SHARE`` of their characters, by lines that
+    ``copied_pages`` finds together on many sites. Null texts stay null. The set of
+    lines to drop is the same for every document, so rows that share an id, null
+    included, can be looked up together.
     """
     lines = stored(hashed_lines(docs))
     dropped = (lines.select("doc_id", F.explode("lines").alias("line"))
                .join(boilerplate_lines(lines, min_sites), "line")
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_dropped")))
+               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("documents", "line")).alias("_dropped")))
     kept = F.expr(f"""array_join(filter(split(text, '\n'), line ->
-        not array_contains(_dropped, {line_hash('line')})), '\n')""")
+        not array_contains(_dropped.line, {line_hash('line')})), '\n')""")
     cut = docs.join(dropped, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")), "left").withColumn("_kept", kept)
-    enough = F.length("_kept") >= (1 - MAX_SHARE) * F.length("text")
-    text = F.when(F.col("_dropped").isNotNull() & enough, F.col("_kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).select(*docs.columns)
+
+    own = F.expr(f"""filter(_dropped, shared ->
+        array_contains(transform(split(text, '\n'), line -> {line_hash('line')}), shared.line))""")
+    pages = (cut.where(F.length("_kept") < (1 - MAX_SHARE) * F.length("text"))
+             .select(F.xxhash64("text").alias("text"), F.col("source").alias("site"), own.alias("own"))
+             .withColumn("documents", F.array_min("own.documents"))
+             .withColumn("page", F.expr(f"xxhash64(array_sort(filter(own, shared -> shared.documents <= {SPREAD} * documents).line))")))
+    pages = stored(pages.select("text", "site", "documents", "page"))
+    copies = pages.join(copied_pages(pages, min_sites), "page").select(F.col("text").alias("_copy")).distinct()
+
+    text = F.when(F.col("_dropped").isNotNull() & F.col("_copy").isNull(), F.col("_kept")).otherwise(F.col("text"))
+    return cut.join(copies, F.xxhash64("text") == F.col("_copy"), "left").withColumn("text", text).select(*docs.columns)
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,6 +164,17 @@ def test_lines_on_many_sites_go(spark, no_docs):
     assert line_dedup.drop_boilerplate(no_docs).count() == 0
 
 
+def test_short_pages_lose_shared_lines_and_copied_pages_stay(spark):
+    shared = [f"{prose(200 + i, 12)} shared" for i in range(6)]
+    article = "\n".join(prose(300 + i, 15) for i in range(5))
+    rows = [(i, "\n".join([prose(i, 90), *shared]), None, f"site{i}", None, None) for i in range(40)]
+    short = [(100 + i, "\n".join([f"own {i}", shared[i % 6], shared[(i + 1 + i // 6) % 6]]), None, f"site{i}", None, None) for i in range(12)]
+    same = [(200 + i, f"{shared[0]}\nown {i}", None, f"site{i}", None, None) for i in range(12)]
+    copies = [(300 + i, f"{article}\n{shared[i % 6]}\nseen {i}", None, f"site{i}", None, None) for i in range(12)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows + short + same + copies, DOCUMENTS)).collect()}
+    assert found == ({r[0]: r[1].split("\n")[0] for r in rows} | {r[0]: f"own {r[0] % 100}" for r in short + same} | {r[0]: r[1] for r in copies})
+
+
 def test_shared_passages_are_equal_and_complete(docs, rows, no_docs):
     texts = [(row[0], words_of(row[1])) for row in rows]
     passages = lambda doc_id, start, length: {tuple(words[start:start + length]) for i, words in texts if i == doc_id}
