@@ -149,12 +149,23 @@ def test_benchmark_items_survive_replaced_words(spark, docs):
     leaks = [(1, f"{prose(41, 50)} {' '.join(item).upper()}! {prose(42, 9)}"), (2, ", ".join(changed)), (3, " ".join(item[:15])), (None, None), (4, "")]
     found = decontamination.find_contamination(spark.createDataFrame(leaks, "doc_id bigint, text string"),
                                                spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id int, text string"), block_rows=9)
-    assert {(r.doc_id, r.item_id, r.start, r.matching_words) for r in found.collect()} == {(1, 7, 50, 30), (2, 7, 0, 27)}
+    assert {(r.doc_id, r.item_id, r.start, r.matching_words) for r in found.collect()} == {(1, 7, 50, 30), (2, 7, 0, 27), (3, 7, 0, 15)}
     benchmark = docs.where("doc_id = 7").selectExpr("doc_id as item_id", "text")
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 4, 5, 6, 10, 11}
 
 
+def test_quotes_of_benchmark_items_and_inserted_words_are_found(spark):
+    item, short = prose(43, 59).split(), prose(44, 15).split()
+    texts = [item[:45], item[20:33], [*item[:30], "new", *item[30:]], item[:29] + item[30:], [*short[:7], "new", *short[7:]],
+             [*short[:7], "two", "new", *short[7:]], item[:9], item[:4] + short[:4] + item[8:12]]
+    docs = [(i, " ".join([prose(50 + i, 20), *words, prose(70 + i, 20)])) for i, words in enumerate(texts)]
+    found = decontamination.find_contamination(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                                               spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id int, text string"))
+    assert {(r.doc_id, r.item_id, r.matching_words) for r in found.collect()} == {
+        (0, 1, 45), (1, 1, 13), (2, 1, 59), (3, 1, 58), (4, 2, 15), (5, 2, 15)}
+
+
 def test_lines_on_many_sites_go(spark, no_docs):
     rows = [(i, f"{prose(i, 20)}\nshare this page\n{prose(i + 50, 20)}", None, f"site{i}", None, None) for i in range(12)]
     rows += [(20 + i, f"only nine sites\n{prose(i + 90, 20)}", None, f"site{i % 9}", None, None) for i in range(30)]
