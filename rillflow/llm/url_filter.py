@@ -29,6 +29,9 @@ BLOCKED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "loans", "p
 #: Words are hashed into this many buckets, which bounds the model whatever the input.
 BUCKETS = 1 << 17
 MAX_WORD = 24
+#: Share of all words that a word of the seed list has at least, and that an unknown word has before its length counts.
+#: Neither depends on the size of the input, so a host is split alike in small and large ones.
+SEED_SHARE, UNKNOWN_SHARE = 2e-4, 1e-5
 LOWER = (bytes(range(65, 91)).decode(), bytes(range(97, 123)).decode())
 
 
@@ -52,26 +55,28 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fitting
 
 
-def title_words(pages: DataFrame, more_words: tuple[str, ...]) -> DataFrame:
-    """(word, n): how often each word of a-z occurs in the titles of all pages, and once more for ``more_words``."""
+def title_words(pages: DataFrame) -> DataFrame:
+    """(word, n): how often each word of a-z occurs in the titles of all pages."""
     title = F.lower(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1))
     words = pages.select(F.explode(F.regexp_extract_all(title, F.lit("[a-z]+"), 0)).alias("word"))
-    more = pages.sparkSession.createDataFrame([(word,) for word in more_words], "word string")
-    return words.union(more).where(F.length("word") <= MAX_WORD).groupBy("word").agg(F.count("*").alias("n"))
+    return words.where(F.length("word") <= MAX_WORD).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def split_words(label: str, counts: dict[str, int], total: int) -> list[str]:
+def split_words(label: str, counts: dict[str, float], total: int) -> list[str]:
     """The most likely split of a label into words.
 
-    A known word has its share of all words. An unknown one has 10 / total,
+    A known word has its share of all words. An unknown one has ``UNKNOWN_SHARE``,
     divided by ten for each letter, so that it is taken whole only when no known
-    words explain it. Of equally likely splits, the one with the longer last word wins.
+    words explain it; a known word never has less. Of equally likely splits, the
+    one with the longer last word wins.
     """
+    def chance(word: str) -> float:
+        unknown = math.log(UNKNOWN_SHARE) - len(word) * math.log(10)
+        return max(math.log(counts[word] / total), unknown) if word in counts else unknown
+
     best = [(0.0, 0)]
     for end in range(1, len(label) + 1):
-        best.append(max((best[start][0] + (math.log(counts[label[start:end]] / total) if label[start:end] in counts
-                                           else math.log(10 / total) - (end - start) * math.log(10)), -start)
-                        for start in range(max(0, end - MAX_WORD), end)))
+        best.append(max((best[start][0] + chance(label[start:end]), -start) for start in range(max(0, end - MAX_WORD), end)))
     words, end = [], len(label)
     while end:
         start = -best[end][1]
@@ -80,14 +85,14 @@ def split_words(label: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def segment_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
-    """(host, host_words) for every distinct host.
+def segment_hosts(hosts: DataFrame, words: DataFrame, seed_words: tuple[str, ...] = BLOCKED_WORDS) -> DataFrame:
+    """(host, host_words) for every distinct host, from the counts (word, n) and words that are known in any case.
 
     Only words that occur inside a host's labels matter, so each host meets the
     word counts through a join on its substrings, and no vocabulary is broadcast.
     """
     hosts = hosts.select("host").distinct()
-    total = max(words.agg(F.sum("n")).first()[0] or 0, 1) * 10
+    total = max(words.agg(F.sum("n")).first()[0] or 0, 1)
     spans = hosts.select("host", F.explode(F.expr("sequence(1, greatest(length(host), 1))")).alias("start")).select(
         "host", F.explode(F.expr(f"transform(sequence(1, {MAX_WORD}), n -> substring(host, start, n))")).alias("word"))
     known = (spans.where(F.col("word").rlike("^[a-z]+$")).distinct().join(words, "word")
@@ -98,6 +103,7 @@ def segment_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
             split = []
             for host, pairs in zip(batch.column("host").to_pylist(), batch.column("known").to_pylist()):
                 counts = dict(pairs or ())
+                counts |= {word: max(counts.get(word, 0), SEED_SHARE * total) for word in seed_words}
                 split.append([word for label in re.findall("[a-z]+|[^a-z.-]+", host)
                               for word in (split_words(label, counts, total) if label.isalpha() else [label])])
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(split, pa.list_(pa.string()))],
@@ -134,7 +140,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: t
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    hosts = stored(segment_hosts(urls, stored(title_words(pages, blocked_words))))
+    hosts = stored(segment_hosts(urls, stored(title_words(pages)), blocked_words))
     path_words = F.expr("regexp_extract_all(lower(path), '[^/._=&-]+', 0)")
     urls = urls.join(hosts, "host").withColumn("words", F.concat("host_words", path_words))
 

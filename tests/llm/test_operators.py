@@ -107,6 +107,14 @@ def test_words_in_a_host_name():
     assert url_filter.split_words("thegarden", {"the": 50, "garden": 5, "gar": 5}, 1000) == ["the", "garden"]
 
 
+def test_joined_host_names_are_split_alike_whatever_the_size(spark):
+    hosts = spark.createDataFrame([("onlinecasino.com",), ("quickloans.net",), ("thegarden.org",)], "host string")
+    for times in (1, 10, 1000):
+        words = spark.createDataFrame([(word, n * times) for word, n in (("the", 20000), ("garden", 30), ("com", 1), ("other", 3000))], "word string, n long")
+        assert dict(url_filter.segment_hosts(hosts, words).collect()) == {
+            "onlinecasino.com": ["online", "casino", "com"], "quickloans.net": ["quick", "loans", "net"], "thegarden.org": ["the", "garden", "org"]}
+
+
 def test_quality_scores_learn_from_labels(spark, docs, no_docs):
     texts = [(i, prose(i, 80) if i % 2 else prose(i, 80).replace(" ", "$$ "), None, None, None, None) for i in range(300)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)] + [(3, 1), (None, 1), (5, None)], "doc_id bigint, quality int")
