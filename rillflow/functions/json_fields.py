@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def json_object(text, names) -> Column:
+def json_object(text, names, present=()) -> Column:
     """The members ``names`` of a JSON object text, as a struct of VARIANTs.
 
     Null unless the text holds exactly one JSON object; text after it makes it
-    no object. Of members with the same name the last counts.
+    no object. Of members with the same name the last counts. Members in
+    ``present`` are returned as JSON text, which is null only if they are missing or null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    members = ", ".join(f"`{name}` variant" for name in names)
+    members = ", ".join([*(f"`{name}` variant" for name in names), *(f"`{name}` string" for name in present)])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     # Inside brackets, whatever follows the object is an error or a second element.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>",
-                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", strict)
     bare = F.btrim(text, F.lit(" \t\n\r"))
     # A text could close these brackets and open others, which can't be right inside braces too.
-    inside = F.from_json(F.concat(F.lit('{"object":'), text, F.lit("}")), "object variant")["object"]
+    # Read as text, the object may repeat members at any depth, which a VARIANT refuses.
+    inside = F.from_json(F.concat(F.lit('{"object":'), text, F.lit("}")), "object string", strict)["object"]
     whole = bare.startswith("{") & bare.endswith("}") & (~text.contains("]") | inside.isNotNull())
     # The lambda names the parsed values, so that they are parsed once.
     only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.json_fields import json_object, typed_members
@@ -53,25 +53,28 @@ def decode_order_location(envelope: DataFrame) -> DataFrame:
     return decode_order_amount(envelope, "country", "city")
 
 
+def message_digest() -> Column:
+    """SHA-256 of a message's key and value; a null key differs from an empty one."""
+    key = F.coalesce(F.col("key"), F.lit(b""))
+    length = F.coalesce(F.length("key"), F.lit(-1)).cast("string").cast("binary")
+    return F.unhex(F.sha2(F.concat(length, F.lit(b":"), key, F.col("value")), 256))
+
+
 def route_messages(envelope: DataFrame) -> DataFrame:
     """The messages of a topic that orders and customer records share, with ``route`` and ``is_copy``.
 
     The route is ``tombstone`` without a value, ``order`` or ``customer`` for a
     JSON object with such an id, and else ``reject``. Of messages with the same key
     and value all but the earliest are copies. The earliest ones are found by an
-    aggregate and looked up by their coordinates, so a message that was sent very
-    often stays spread over the tasks.
+    aggregate over digests and looked up by their coordinates, so a message that was
+    sent very often stays spread over the tasks, and no message is shuffled to be compared.
     """
     text, value = F.col("value").cast("string"), F.col("value")
     parsed = envelope.select(*ENVELOPE_ID, "timestamp", "key", "value",
-                             F.when(F.is_valid_utf8(text), json_object(text, ("order_id", "customer_id"))).alias("_json"))
-
-    def has(name: str):
-        return F.col("_json")[name].isNotNull() & ~F.is_variant_null(F.col("_json")[name])
-
-    route = (F.when(value.isNull(), "tombstone").when(has("order_id"), "order")
-             .when(has("customer_id"), "customer").otherwise("reject"))
-    earliest = (envelope.where(value.isNotNull()).groupBy("topic", "key", "value")
+                             F.when(F.is_valid_utf8(text), json_object(text, (), ("order_id", "customer_id"))).alias("_json"))
+    route = (F.when(value.isNull(), "tombstone").when(F.col("_json.order_id").isNotNull(), "order")
+             .when(F.col("_json.customer_id").isNotNull(), "customer").otherwise("reject"))
+    earliest = (envelope.where(value.isNotNull()).groupBy("topic", message_digest().alias("_digest"))
                 .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"))
                 .select("topic", "_first.partition", "_first.offset", F.lit(True).alias("_original")))
     return (parsed.withColumn("route", route).drop("_json").join(earliest, list(ENVELOPE_ID), "left")

@@ -21,6 +21,7 @@ from rillflow.functions.numbers import integer_text
 from rillflow.functions.text import strip_ws
 from rillflow.functions.times import event_time, seconds_between
 from rillflow.operators.pinning import pin_columns
+from rillflow.operators.running import with_running
 
 
 def _after_first(text: Column, sep: str) -> Column:
@@ -123,27 +124,48 @@ def session_durations(bounds: DataFrame) -> DataFrame:
             .select("user_id", seconds_between("session_start", "session_end").alias("duration_s")))
 
 
-def visits(events: DataFrame) -> DataFrame:
+#: The order of a user's log events: by time, then by place in the log.
+EVENT_ORDER = ["ts", "file_name", "line_no"]
+
+
+def visits(events: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """Every visit of every user, from log events with ``file_name`` and ``line_no``.
 
     A start event opens a visit and cuts off one that is still open; the next end
-    event closes it. Events are taken in order of time, then of place in the log;
-    those outside visits don't count.
+    event closes it. Events are taken in ``EVENT_ORDER``; those outside visits don't
+    count. The events of one user may fill many tasks.
     """
-    user = Window.partitionBy("user_id").orderBy("ts", "file_name", "line_no")
-    visit = Window.partitionBy("user_id", "visit_no").orderBy("ts", "file_name", "line_no")
-    ended = F.count_if(F.col("marker") == "end").over(visit.rowsBetween(Window.unboundedPreceding, -1))
-    inside = (with_markers(events).where("ts is not null and user_id <> ''")
-              .select("user_id", "ts", "file_name", "line_no", "marker")
-              .withColumn("visit_no", F.count_if(F.col("marker") == "start").over(
-                  user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .where("visit_no > 0").withColumn("_ended", ended).where("_ended = 0"))
-    return (inside.groupBy("user_id", "visit_no")
-            .agg(F.min("ts").alias("visit_start"), F.max(F.when(F.col("marker") == "end", F.col("ts"))).alias("visit_end"),
+    usable = (pin_columns(with_markers(events).select("user_id", *EVENT_ORDER, "marker"))
+              .where("ts is not null and user_id <> ''"))
+    marker = F.col("marker")
+    numbered = with_running(usable, "user_id", EVENT_ORDER, counted={"visit_no": marker == "start"},
+                            previous={"last_marker": marker}, num_ranges=num_ranges)
+    return (numbered.where("marker = 'start' or last_marker = 'start'").groupBy("user_id", "visit_no")
+            .agg(F.min("ts").alias("visit_start"), F.max(F.when(marker == "end", F.col("ts"))).alias("visit_end"),
                  F.count("*").alias("events"))
             .withColumn("duration_s", seconds_between("visit_start", "visit_end")))
 
 
+def page_flow(events: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """How often users move from one page to another, with the share of all moves from that page.
+
+    A ``go_to`` event views a page. A user's views in ``EVENT_ORDER`` form a path up to
+    the next ``close``. A null ``from_page`` stands for the beginning of a path, a null
+    ``to_page`` for its end.
+    """
+    timed = events.where("action in ('go_to', 'close') and user_id <> ''").withColumn("ts", event_time("timestamp"))
+    steps = pin_columns(timed.select("user_id", *EVENT_ORDER, F.when(F.col("action") == "go_to", F.col("page")).alias("page"))).where("ts is not null")
+    # Inside a struct the null page of a close counts as a value.
+    views = with_running(steps, "user_id", EVENT_ORDER, previous={"last_step": F.struct("page")}, num_ranges=num_ranges).where("page is not null")
+    moves = views.groupBy(F.col("last_step.page").alias("from_page"), F.col("page").alias("to_page")).agg(F.count("*").alias("moves"))
+    # Every view is left again: where no other page followed, the path ended.
+    ended = (moves.select(F.col("to_page").alias("from_page"), "moves")
+             .union(moves.where("from_page is not null").select("from_page", -F.col("moves")))
+             .groupBy("from_page").agg(F.sum("moves").alias("moves")).where("moves > 0"))
+    every = moves.union(ended.select("from_page", F.lit(None).cast("string"), "moves"))
+    return every.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
 def _avg_2dp(duration: Column) -> Column:
     return F.round(F.coalesce(F.avg(duration), F.lit(0.0)), 2)
 

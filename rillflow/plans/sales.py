@@ -9,6 +9,7 @@ from rillflow.functions.json_fields import json_object, typed_members
 from rillflow.functions.numbers import rounded_decimal_sum
 from rillflow.functions.text import strip_ws, utf8_text
 from rillflow.functions.times import feed_time
+from rillflow.operators.messages import message_digest
 from rillflow.operators.pinning import pin_columns
 from rillflow.plans.orders import ORDER_TOPIC_TABLE
 from rillflow.session import new_work_dir, read_table, table_path
@@ -17,13 +18,6 @@ from rillflow.sources.topics import topic_stream_scan
 from rillflow.streaming.queries import finish, stream_complete
 
 
-def message_digest() -> Column:
-    """SHA-256 of a message's key and value; a null key differs from an empty one."""
-    key = F.coalesce(F.col("key"), F.lit(b""))
-    length = F.coalesce(F.length("key"), F.lit(-1)).cast("string").cast("binary")
-    return F.unhex(F.sha2(F.concat(length, F.lit(b":"), key, F.col("value")), 256))
-
-
 def single_orders(envelope: DataFrame, *names: str) -> DataFrame:
     """The text members ``names`` and ``amount`` of every order, once for all copies of its message.
 
@@ -31,8 +25,8 @@ def single_orders(envelope: DataFrame, *names: str) -> DataFrame:
     digest, so the bytes of a message needn't be shuffled or kept as stream state.
     """
     parsed = pin_columns(envelope.select(message_digest().alias("digest"),
-                                         json_object(utf8_text("value"), ("order_id", *names, "amount")).alias("_json")))
-    orders = parsed.where("_json.order_id is not null and not is_variant_null(_json.order_id)")
+                                         json_object(utf8_text("value"), (*names, "amount"), ("order_id",)).alias("_json")))
+    orders = parsed.where("_json.order_id is not null")
     return typed_members(orders, "_json", [*((name, "string") for name in names), ("amount", "number")], keep=("digest",))
 
 

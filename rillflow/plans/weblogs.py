@@ -61,13 +61,20 @@ def web_avg_session_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.avg_session_duration(web_session_durations(spark, tables_dir))
 
 
+def _single_events(spark, tables_dir):
+    """Parsed log events. Equal lines of a file are retries of its writer and count once, where they first stand."""
+    lines = _lines(spark, tables_dir).groupBy("file_name", "value").agg(F.min("line_no").alias("line_no"))
+    return ops.parse_web_log(lines)
+
+
 def web_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every visit of every web user with its start, end, length and number of events.
+    """Every visit of every web user with its start, end, length and number of events."""
+    return ops.visits(_single_events(spark, tables_dir))
 
-    Equal lines of a file are retries of its writer and count once, where they first stand.
-    """
-    lines = _lines(spark, tables_dir).groupBy("file_name", "value").agg(F.min("line_no").alias("line_no"))
-    return ops.visits(ops.parse_web_log(lines))
+
+def web_page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which page web users go to next, where their paths begin and where they end."""
+    return ops.page_flow(_single_events(spark, tables_dir))
 
 
 def web_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +200,24 @@ SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY first) AS visit
 FROM spans JOIN ends USING (user_id) WHERE marker = 'start'
 """
 
+# A path is a user's views up to the next close; its ends have a null page on one side.
+WEB_PAGE_FLOW_SQL = f"""
+WITH steps AS (
+  SELECT m.user_id, m.ts, m.file_name, m.line_no, m.action, m.page FROM ({WEB_MARKERS_SQL}) m
+  JOIN (SELECT file_name, min(line_no) AS line_no FROM web_log_lines GROUP BY file_name, value) USING (file_name, line_no)
+  WHERE usable AND action IN ('go_to', 'close')
+), beside AS (
+  SELECT action, page, lag(CASE WHEN action = 'go_to' THEN page END) OVER path AS before,
+         lead(CASE WHEN action = 'go_to' THEN page END) OVER path AS after
+  FROM steps WINDOW path AS (PARTITION BY user_id ORDER BY ts, file_name, line_no)
+), moves AS (
+  SELECT before AS from_page, page AS to_page FROM beside WHERE action = 'go_to'
+  UNION ALL SELECT page, NULL FROM beside WHERE action = 'go_to' AND after IS NULL
+)
+SELECT from_page, to_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
+FROM moves GROUP BY from_page, to_page
+"""
+
 WEB_SESSION_DURATIONS_SQL = f"""
 SELECT user_id, (epoch_us(session_end) - epoch_us(session_start)) / 1e6 AS duration_s
 FROM ({WEB_SESSION_BOUNDS_SQL})

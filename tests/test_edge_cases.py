@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.json_fields import json_object
 from rillflow.operators import products as product_ops
 from rillflow.operators import weblogs as log_ops
-from rillflow.operators.messages import decode_order_location, decode_orders, decode_web_events
+from rillflow.operators.messages import decode_order_location, decode_orders, decode_web_events, route_messages
 from rillflow.operators.orders import revenue_by_city
 from rillflow.operators.words import word_count
 from rillflow.plans.orders import order_topic_routing
@@ -214,11 +214,20 @@ def test_huge_amount_falls_back_to_double_sum(spark):
 
 def test_only_one_whole_json_object_counts(spark):
     texts = {'{"a":1}': True, ' {"a":[[{}],[{}]]}\n': True, '{"a":"],["}': True, '{"a":1}],[{}': False,
+             '{"a":1,"b":2,"b":3,"c":[1]}': True, '{"a":"]","b":{"c":1,"c":2}}': True, '{"a":1,"a":2,"b":[]} ]': False,
              '{"a":1}},{"b":{}': False, '{"a":1},{"b":2}': False, '{"a":1} x}': False, '[{"a":1}]': False, '{"a":1': False, "": False}
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     assert dict(rows.select("text", json_object("text", ["a"]).isNotNull()).collect()) == texts
 
 
+def test_repeated_members_keep_an_object_whole(spark):
+    values = ['{"order_id":"a","city":"x","city":"y","tags":[1]}', '{"customer_id":{"n":1,"n":2},"tags":["]"]}',
+              '{"order_id":null,"order_id":"b","note":"]"}', '{"order_id":"c","tags":[1]} x']
+    assert [r.city for r in decode_order_location(_envelope(spark, values)).collect()] == ["y", None, None, None]
+    routes = {r.offset: r.route for r in route_messages(_envelope(spark, values)).collect()}
+    assert [route for _, route in sorted(routes.items())] == ["order", "customer", "order", "reject"]
+
+
 def _expected_routes(messages):
     seen, routes = set(), {}
     for m in sorted(messages, key=lambda m: (m["timestamp"], m["partition"], m["offset"])):

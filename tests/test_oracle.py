@@ -17,6 +17,7 @@ CASES = [
     (products.top_discount_products, products.TOP_DISCOUNT_SQL),
     (products.product_price_history, products.PRICE_HISTORY_SQL),
     (weblogs.web_visits, weblogs.WEB_VISITS_SQL),
+    (weblogs.web_page_flow, weblogs.WEB_PAGE_FLOW_SQL),
     (weblogs.web_log_parse, weblogs.WEB_LOG_PARSE_SQL),
     (weblogs.web_event_count, weblogs.WEB_EVENT_COUNT_SQL),
     (weblogs.web_unique_users, weblogs.WEB_UNIQUE_USERS_SQL),
