@@ -3,6 +3,8 @@ store Spark can reach (local, HDFS, object stores) work the same way."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,29 @@ def delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it is absent)."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see either the old text or the whole new one."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, path)
+    written = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(written, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(written), fs.makeQualified(target), overwrite)

@@ -13,9 +13,9 @@ from rillflow.operators.messages import message_digest
 from rillflow.operators.pinning import pin_columns
 from rillflow.plans.orders import ORDER_TOPIC_TABLE
 from rillflow.session import new_work_dir, read_table, table_path
-from rillflow.sinks.tables import ResultTable
+from rillflow.sinks.tables import BUCKETS, KeyedTable
 from rillflow.sources.topics import topic_stream_scan
-from rillflow.streaming.queries import finish, stream_complete
+from rillflow.streaming.queries import finish, stream_update
 
 
 def single_orders(envelope: DataFrame, *names: str) -> DataFrame:
@@ -51,10 +51,11 @@ def city_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_sales_by_hour(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                             trigger: str | None = None, kafka_options: dict | None = None,
-                            topic: str = "orders") -> DataFrame:
+                            topic: str = "orders", buckets: int = BUCKETS) -> DataFrame:
     """Orders and revenue per hour of sale (UTC) and product, kept current over the order stream.
 
-    Orders count however late they or their copies arrive, so the stream keeps 32
+    A micro-batch writes only the hours and products that it changed, into a keyed table
+    of ``buckets``. Orders count however late they or their copies arrive, so the stream keeps 32
     bytes for every order it has seen, and nothing expires.
     """
     work_dir = work_dir or new_work_dir(spark, "sales-by-hour")
@@ -66,8 +67,8 @@ def streaming_sales_by_hour(spark: SparkSession, tables_dir: str, work_dir: str
     sales = (orders.withColumn("sold", sold).where("sold is not null").dropDuplicates(["digest"])
              .groupBy(hour.alias("hour"), "product_name")
              .agg(F.count("*").alias("orders"), rounded_decimal_sum("amount").alias("revenue")))
-    table = ResultTable(spark, f"{work_dir}/table")
-    finish(stream_complete(sales, table.replace, f"{work_dir}/checkpoint", trigger), trigger)
+    table = KeyedTable(spark, f"{work_dir}/table", ("hour", "product_name"), buckets)
+    finish(stream_update(sales, table.merge, f"{work_dir}/checkpoint", trigger), trigger)
     result = table.read()
     return result if result is not None else spark.createDataFrame([], sales.schema)
 

@@ -1,20 +1,22 @@
 """Result tables kept current by streaming queries.
 
-A result table is a folder of versions ``<table>/version=<n>/``; each version
-is a complete parquet copy of the table, written by micro-batch ``n``. Readers
-take the highest complete version, so a reader never sees a half-written
-table, and re-running micro-batch ``n`` (after a failure or restart) rewrites
-version ``n`` from version ``n-1`` with the same result: replays are
-idempotent. Versions superseded during the same run are removed.
+A result table lies in up to three ``version=<n>`` folders. A small manifest beside
+them says which micro-batch wrote the table last and which version holds its data,
+now and before that micro-batch. It is replaced in one step when a micro-batch has
+written its data, so readers never see a half-written table and list no folders.
+Re-running the last micro-batch (after a failure or restart) starts from the state
+before it and gives the same result. New data go to the version that neither state
+needs, over what an earlier run may have left there, so old versions don't pile up.
 
 A keyed table has one row per key. The changed rows of a micro-batch replace the
 rows with equal keys (null-safe, so null keys are keys too) or are inserted. Its
-rows lie in hash buckets of the key, and a version holds only the buckets that its
-micro-batch touched; the others stay where an older version wrote them.
+rows lie in hash buckets of the key, and a micro-batch writes only the buckets that
+it touches. Each bucket has its own current version.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,46 +24,49 @@ from pyspark.sql import functions as F
 
 from rillflow import fs
 
-VERSION = "version"
+VERSION, VERSIONS = "version", 3
 BUCKET = "_bucket"
 #: Buckets of a keyed table. One task writes a bucket, so a table of many gigabytes wants more.
 BUCKETS = 32
 
 
-def _version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{VERSION}={version:020d}"
+class Manifest:
+    """Which version holds each bucket, after the last micro-batch (``current``) and before it (``previous``)."""
 
+    def __init__(self, spark: SparkSession, table: str):
+        self.spark, self.path = spark, f"{table}/_manifest"
+        text = fs.read_text(spark, self.path)
+        stored = json.loads(text) if text else {"batch": None, "current": {}, "previous": {}}
+        self.batch = stored["batch"]
+        self.current, self.previous = ({int(b): v for b, v in stored[name].items()} for name in ("current", "previous"))
 
-def _complete_versions(spark: SparkSession, table: str) -> list[int]:
-    versions = []
-    for name in fs.child_names(spark, table):
-        if name.startswith(VERSION + "=") and fs.exists(spark, f"{table.rstrip('/')}/{name}/_SUCCESS"):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+    def before(self, batch_id: int) -> dict[int, int]:
+        """The state from which micro-batch ``batch_id`` starts, also when it runs again."""
+        return self.previous if self.batch == batch_id else self.current
 
+    def unused(self, bucket: int) -> int:
+        """A version of a bucket that neither state needs."""
+        return min(set(range(VERSIONS)) - {self.current.get(bucket), self.previous.get(bucket)})
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of a result table, or None if there is none."""
-    versions = _complete_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(_version_path(table, versions[-1]))
+    def commit(self, batch_id: int, written: dict[int, int]) -> None:
+        """Make ``written`` the current versions of its buckets."""
+        before = self.before(batch_id)
+        fs.replace_text(self.spark, self.path, json.dumps({"batch": batch_id, "current": before | written, "previous": before}))
 
 
 class ResultTable:
-    """A versioned result table written by one streaming query run."""
+    """A result table that every micro-batch replaces as a whole, or adds rows to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[int] = []
 
     def replace(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler for complete output: the batch is the table."""
-        batch.write.mode("overwrite").parquet(_version_path(self.path, batch_id))
-        self._written.append(batch_id)
-        while len(self._written) > 2:
-            fs.delete(self.spark, _version_path(self.path, self._written.pop(0)))
+        manifest = Manifest(self.spark, self.path)
+        version = manifest.unused(0)
+        batch.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={version}")
+        manifest.commit(batch_id, {0: version})
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler for landing rows: batch ``n`` owns one folder,
@@ -69,7 +74,9 @@ class ResultTable:
         rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:020d}")
 
     def read(self) -> DataFrame | None:
-        return read_latest(self.spark, self.path)
+        """The table as the last micro-batch left it, or None before the first."""
+        current = Manifest(self.spark, self.path).current
+        return self.spark.read.parquet(f"{self.path}/{VERSION}={current[0]}") if current else None
 
 
 class KeyedTable:
@@ -83,60 +90,50 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
-        self._written: dict[int, set[int]] = {}
-
-    def _current(self, below: int | None = None) -> dict[int, int]:
-        """The newest complete version of every bucket, before version ``below`` if given."""
-        newest = {}
-        for version in _complete_versions(self.spark, self.path):
-            if below is None or version < below:
-                names = fs.child_names(self.spark, _version_path(self.path, version))
-                newest |= {int(name.split("=")[1]): version for name in names if name.startswith(BUCKET)}
-        return newest
+        self._written: set[tuple[int, int]] = set()
 
     def _bucket_path(self, bucket: int, version: int) -> str:
-        return f"{_version_path(self.path, version)}/{BUCKET}={bucket}"
+        return f"{self.path}/{VERSION}={version}/{BUCKET}={bucket}"
 
     def _load(self, buckets: dict[int, int]) -> DataFrame | None:
+        """The rows of some buckets, with their ``_bucket``."""
         paths = [self._bucket_path(*place) for place in buckets.items()]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop(VERSION) if paths else None
 
     def merge(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """``foreachBatch`` handler for update output: upsert changed keys.
 
         Returns all rows of the buckets that were touched, with their ``_bucket``.
         """
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        changed = changed.withColumn(BUCKET, bucket).persist()
-        current = self._current(batch_id)
+        manifest = Manifest(self.spark, self.path)
+        changed = changed.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")).persist()
         # One number per bucket at most.
-        touched = {row[0] for row in changed.select(BUCKET).distinct().collect()}
-        rows, previous = changed, self._load({b: v for b, v in current.items() if b in touched})
+        touched = {row[0]: manifest.unused(row[0]) for row in changed.select(BUCKET).distinct().collect()}
+        before = manifest.before(batch_id)
+        rows, previous = changed, self._load({b: v for b, v in before.items() if b in touched})
         if previous is not None:
             same_key = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(changed[k]) for k in self.keys])
-            kept = previous.join(changed.select(*self.keys), same_key, "left_anti")
-            rows = kept.withColumn(BUCKET, bucket).unionByName(changed)
-        target = _version_path(self.path, batch_id)
-        rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+            rows = previous.join(changed.select(*self.keys), same_key, "left_anti").unionByName(changed)
+        if touched:
+            version = F.get(F.lit([touched.get(bucket, 0) for bucket in range(self.buckets)]), F.col(BUCKET))
+            (rows.withColumn(VERSION, version).repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(VERSION, BUCKET).parquet(self.path))
         changed.unpersist()
-        self._written.pop(batch_id, None)
-        self._drop_superseded(current)
-        self._written[batch_id] = touched
-        return self.spark.read.schema(rows.schema).parquet(target)
+        manifest.commit(batch_id, touched)
+        self._drop_superseded(before, touched)
+        return self._load(touched) if touched else self.spark.createDataFrame([], rows.schema)
 
-    def _drop_superseded(self, current: dict[int, int]) -> None:
+    def _drop_superseded(self, before: dict[int, int], touched: dict[int, int]) -> None:
         """Remove buckets of this run that neither the table nor a replay of its last batch needs."""
-        for version, buckets in list(self._written.items()):
-            for bucket in [b for b in buckets if current.get(b) != version]:
-                fs.delete(self.spark, self._bucket_path(bucket, version))
-                buckets.remove(bucket)
-            if not buckets:
-                fs.delete(self.spark, _version_path(self.path, version))
-                del self._written[version]
+        needed = set(before.items()) | set(touched.items())
+        for place in self._written - needed:
+            fs.delete(self.spark, self._bucket_path(*place))
+        self._written = (self._written & needed) | set(touched.items())
 
     def read(self) -> DataFrame | None:
         """The table as its last complete micro-batch left it, or None before its first row."""
-        return self._load(self._current())
+        rows = self._load(Manifest(self.spark, self.path).current)
+        return rows if rows is None else rows.drop(BUCKET)
 
 
 def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:

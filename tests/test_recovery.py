@@ -1,5 +1,6 @@
 """Restarts, failures and watched folders of the streaming jobs."""
 
+import glob
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ import pytest
 
 from rillflow.plans import streams, weblogs
 from rillflow.sinks import topics
+from rillflow.sinks.tables import KeyedTable, ResultTable
 from rillflow.streaming.queries import KeepRunning, await_all, start_with_handler
 
 # A made-up access-log line for the test.
@@ -29,6 +31,40 @@ def test_rerun_without_new_messages_keeps_the_result(spark, sf001, tmp_dir):
     assert first and first == sorted(map(str, streams.streaming_revenue_by_city(spark, sf001, tmp_dir).collect()))
 
 
+def _files(path):
+    return glob.glob(f"{path}/**/*.parquet", recursive=True)
+
+
+def test_restarts_leave_no_old_versions_behind(spark, tmp_dir):
+    expected = {}
+    for batch in range(12):
+        # A new object each time, as after a restart.
+        keyed, whole = KeyedTable(spark, f"{tmp_dir}/keyed", ["k"], buckets=4), ResultTable(spark, f"{tmp_dir}/whole")
+        rows = [(k, batch) for k in range(batch, batch + 20)]
+        for _ in range(1 + batch % 2):
+            # Every second micro-batch runs twice, as after a failure between its write and its commit.
+            keyed.merge(spark.createDataFrame(rows, "k int, v int"), batch)
+            whole.replace(spark.createDataFrame(rows, "k int, v int").coalesce(1), batch)
+        expected |= dict(rows)
+        assert {tuple(row) for row in keyed.read().collect()} == set(expected.items())
+        assert keyed.read().count() == len(expected)
+        assert sorted(map(tuple, whole.read().collect())) == rows
+    assert len(_files(f"{tmp_dir}/keyed")) <= 3 * 4
+    assert len(_files(f"{tmp_dir}/whole")) <= 3
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_dir):
+    for table, write in ((KeyedTable(spark, f"{tmp_dir}/keyed", ["k"]), "merge"), (ResultTable(spark, f"{tmp_dir}/whole"), "replace")):
+        assert table.read() is None
+        getattr(table, write)(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+        broken = spark.range(1, 50).selectExpr("int(id) as k", "if(id = 40, raise_error('stop'), 'c') as v")
+        with pytest.raises(Exception, match="stop"):
+            getattr(table, write)(broken, 1)
+        assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "b")]
+        getattr(table, write)(spark.createDataFrame([(2, "d")], "k int, v string"), 1)
+        assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "d")][write == "replace":]
+
+
 def test_kafka_messages_with_and_without_order(spark):
     messages = spark.createDataFrame([("a", "2", 2), ("b", "1", 1), ("a", "1", 1)], "key string, value string, place int")
     for order_by in ((), ("place",)):
