@@ -28,6 +28,7 @@ from rillflow.plans.web_topic import events_from_envelope, topic_arrival
 from rillflow.schemas import PRODUCT
 from rillflow.session import new_work_dir, stream_path, table_path
 from rillflow.sinks.tables import BUCKET, BUCKETS, KeyedTable, ResultTable, read_appended, read_landed
+from rillflow.sources.csv_splits import csv_rows
 from rillflow.sources.product_feed import accepted_products, classify_feed, rejected_records, stream_feed
 from rillflow.sources.files import csv_stream, number_lines, text_line_stream
 from rillflow.sources.topics import topic_stream_scan
@@ -284,13 +285,20 @@ def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | No
 
 def csv_folder_landing(spark: SparkSession, folder: str, schema, work_dir: str | None = None,
                        trigger: str | None = None, max_files_per_trigger: int | None = None,
-                       **options) -> DataFrame:
+                       in_splits: bool = False, **options) -> DataFrame:
     """Append the rows of CSV files to a table as the files arrive in a folder.
 
     The caller gives the columns (``schema``) and, as ``options``, whatever
-    ``csv_stream`` needs to know about the files.
+    ``csv_stream`` needs to know about the files. With ``in_splits`` many tasks read a
+    large file, also when its fields hold line ends; of the options only ``header`` then applies.
     """
     work_dir = _outside(folder, work_dir or new_work_dir(spark, "csv-landing"))
+    if in_splits:
+        table = ResultTable(spark, f"{work_dir}/table")
+        finish(start_with_handler(text_line_stream(spark, folder, max_files_per_trigger),
+                                  lambda lines, batch_id: table.append(csv_rows(lines, schema, **options), batch_id),
+                                  "append", f"{work_dir}/checkpoint", trigger), trigger)
+        return read_landed(spark, f"{work_dir}/table", schema)
     rows = csv_stream(spark, folder, schema, max_files_per_trigger=max_files_per_trigger, **options)
     finish(stream_append(rows, f"{work_dir}/table", f"{work_dir}/checkpoint", trigger), trigger)
     return read_appended(spark, f"{work_dir}/table", rows.schema)
@@ -345,23 +353,38 @@ def product_feed_stream_landing(spark: SparkSession, feed_dir: str, work_dir: st
     return read_landed(spark, f"{work_dir}/products", schema)
 
 
-def _ranked(table: ResultTable, order):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")),
-                      batch_id)
-    return handle
+def _start_ranking(spark: SparkSession, name: str, totals: DataFrame, keys, order, k: int, work_dir: str,
+                   trigger: str | None, buckets: int):
+    """Keep the first ``k`` of ``totals`` current; returns the query and the table of the ranking.
+
+    Changed totals go to a keyed table. Only the buckets they touch are ranked again;
+    the ranking is taken from the first ``k`` rows that are stored for every bucket.
+    Products never leave, so a bucket's stored rows are replaced, never fewer.
+    """
+    everything = KeyedTable(spark, f"{work_dir}/{name}-totals", keys, buckets)
+    firsts = KeyedTable(spark, f"{work_dir}/{name}-firsts", ("group", "place"), buckets=1)
+    ranking = ResultTable(spark, f"{work_dir}/{name}")
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        touched = everything.merge(changed, batch_id).withColumnRenamed(BUCKET, "group")
+        place = F.row_number().over(Window.partitionBy("group").orderBy(*order))
+        firsts.merge(touched.withColumn("place", place).where(F.col("place") <= k), batch_id)
+        if (stored := firsts.read()) is not None:
+            ranking.replace(product_ops.top_k(stored.drop("group", "place"), order, k), batch_id)
+
+    return stream_update(totals, handle, f"{work_dir}/checkpoint-{name}", trigger), ranking
 
 
 def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str | None = None,
                                k: int = 5, trigger: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Watch the feed folder and keep both top-k rankings current.
 
     Continuous runs pass ``trigger=RANKINGS_TRIGGER``. One query parses the
     feed and lands its records in a table. Three more follow that table: the two
-    rankings (complete output at every trigger) and the quarantine of rejected
+    rankings (written whole at every trigger) and the quarantine of rejected
     records. The job waits on all of them; a failure of any stops
-    the others and is raised.
+    the others and is raised. ``k`` and ``buckets`` must stay the same for a ``work_dir``.
     """
     work_dir = _outside(feed_dir, work_dir or new_work_dir(spark, "streaming-rankings"))
     parsed = classify_feed(stream_feed(spark, feed_dir, max_files_per_trigger))
@@ -370,21 +393,13 @@ def streaming_product_rankings(spark: SparkSession, feed_dir: str, work_dir: str
         finish(landing, trigger)
     classified = spark.readStream.schema(parsed.schema).parquet(f"{work_dir}/records")
     accepted = accepted_products(classified)
-    popular = ResultTable(spark, f"{work_dir}/popular_cheap")
-    discount = ResultTable(spark, f"{work_dir}/discount")
-    popular_top = (product_ops.reviews_by_product(accepted)
-                   .orderBy(*product_ops.popular_cheap_order()).limit(k))
-    discount_top = (product_ops.discount_by_product(accepted)
-                    .orderBy(*product_ops.discount_order()).limit(k))
-    queries = [
-        landing,
-        stream_complete(popular_top, _ranked(popular, product_ops.popular_cheap_order()),
-                        f"{work_dir}/checkpoint-popular", trigger),
-        stream_complete(discount_top, _ranked(discount, product_ops.discount_order()),
-                        f"{work_dir}/checkpoint-discount", trigger),
-        stream_append(rejected_records(classified), f"{work_dir}/quarantine",
-                      f"{work_dir}/checkpoint-quarantine", trigger),
-    ]
+    popular_query, popular = _start_ranking(
+        spark, "popular_cheap", product_ops.reviews_by_product(accepted), ("url", "name", "selling_price"),
+        product_ops.popular_cheap_order(), k, work_dir, trigger, buckets)
+    discount_query, discount = _start_ranking(
+        spark, "discount", product_ops.discount_by_product(accepted), ("url", "name"), product_ops.discount_order(), k, work_dir, trigger, buckets)
+    quarantine = stream_append(rejected_records(classified), f"{work_dir}/quarantine", f"{work_dir}/checkpoint-quarantine", trigger)
+    queries = [landing, popular_query, discount_query, quarantine]
     await_all(queries, trigger)
     cols = {"selling_price": "double", "total_reviews": "bigint", "total_discount": "double"}
     result = spark.createDataFrame([], RANKINGS_SCHEMA)

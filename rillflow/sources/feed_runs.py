@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import write_once
 from rillflow.sources.product_feed import RAW_FEED
 
 #: Where a file can begin, with text that leads there from the start of a record: at a new record, at a
@@ -59,25 +60,27 @@ def _first_states(files: pd.DataFrame) -> pd.DataFrame:
 
 
 def whole_records(files: DataFrame) -> DataFrame:
-    """(file_name, record, quoted) from ``file_name`` and ``content``.
+    """(file_name, place, record, quoted) from ``file_name`` and ``content``.
 
-    ``file_name`` is the file that holds the first character of the record, and
-    ``quoted`` tells that the run ended inside quotes. Following a run takes a few
-    bytes for each of its files in one task, not their contents.
+    ``file_name`` is the file that holds the first character of the record, ``place``
+    numbers the records and parts of a file from 0, and ``quoted`` tells that the run
+    ended inside quotes. Following a run takes a few bytes for each of its files in one
+    task, not their contents; parts of records are numbered without their text too.
     """
-    moves = F.udf(lambda text: [record_ends(text, state)[1] for state in range(len(LEADS))], "array<int>")
+    moves = F.udf(lambda text: [record_ends(text, state)[1] for state in range(len(LEADS))], "array<int>", useArrow=True)
     run = F.regexp_extract("file_name", "(?s)^.*/", 0)
     states = (files.select("file_name", run.alias("run"), moves("content").alias("moves"))
               .groupBy("run").applyInPandas(_first_states, "name string, state int"))
     pieces = (files.join(states, F.col("file_name") == F.col("name"))
-              .select("file_name", run.alias("run"), F.inline(F.udf(cut, PIECES)("content", "state"))))
+              .select("file_name", run.alias("run"), F.inline(F.udf(cut, PIECES, useArrow=True)("content", "state"))))
+    parts = write_once(pieces.where("not (begins and ends)"), "record-parts")
     in_order = Window.partitionBy("run").orderBy("file_name", "place")
-    joined = (pieces.where("not (begins and ends)").withColumn("number", F.count_if("begins").over(in_order))
-              .groupBy("run", "number")
+    numbers = parts.select("run", "file_name", "place", F.count_if("begins").over(in_order).alias("number"))
+    joined = (parts.join(numbers, ["run", "file_name", "place"]).groupBy("run", "number")
               .agg(F.array_sort(F.collect_list(F.struct("file_name", "place", "piece", "quoted"))).alias("parts"))
-              .select(F.col("parts")[0]["file_name"].alias("file_name"), F.array_join("parts.piece", "").alias("record"),
-                      F.element_at("parts", -1)["quoted"].alias("quoted")))
-    return pieces.where("begins and ends").select("file_name", F.col("piece").alias("record"), "quoted").union(joined)
+              .select(F.col("parts")[0]["file_name"].alias("file_name"), F.col("parts")[0]["place"].alias("place"),
+                      F.array_join("parts.piece", "").alias("record"), F.element_at("parts", -1)["quoted"].alias("quoted")))
+    return pieces.where("begins and ends").select("file_name", "place", F.col("piece").alias("record"), "quoted").union(joined)
 
 
 def parse_records(records: DataFrame) -> DataFrame:

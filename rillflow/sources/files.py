@@ -68,7 +68,7 @@ def json_array_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
-def _lines(reader, path: str) -> DataFrame:
+def file_lines(reader, path: str) -> DataFrame:
     """Lines of the files at any depth below ``path``, with their file and the start of their split."""
     return (reader.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
             .select("value", F.col("_metadata.file_path").alias("_path"),
@@ -103,7 +103,7 @@ def text_line_scan(spark: SparkSession, path: str, root: str | None = None) -> D
     ``path`` is a file, or a folder whose files are read at any depth;
     ``file_name`` is relative to ``root`` when given. Lines end at ``\\n`` only.
     """
-    return number_lines(_lines(spark.read, path), root)
+    return number_lines(file_lines(spark.read, path), root)
 
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,4 +112,4 @@ def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines(reader, path)
+    return file_lines(reader, path)
