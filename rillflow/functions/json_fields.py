@@ -48,6 +48,12 @@ def number_value(member) -> Column:
                   F.try_variant_get(member, "$", "double"))
 
 
+def typed_value(member, variant_type: str) -> Column:
+    """A member (a VARIANT column) as a value of ``variant_type``, such as BIGINT or BOOLEAN, else null."""
+    member = F.col(member) if isinstance(member, str) else member
+    return F.when(F.schema_of_variant(member) == variant_type, F.try_variant_get(member, "$", variant_type.lower()))
+
+
 def typed_members(df, parsed: str, fields, keep=()):
     """Take typed members of the ``json_object`` in column ``parsed``.
 

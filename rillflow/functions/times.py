@@ -35,6 +35,12 @@ def feed_time(col) -> Column:
     return _assemble(F.col(col) if isinstance(col, str) else col, FEED_TIME)
 
 
+def calendar_date(col) -> Column:
+    """A real date written ``yyyy-MM-dd``; null for anything else."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}\z"), col.try_cast("date"))
+
+
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds with microsecond precision (may be negative)."""
     start = F.col(start) if isinstance(start, str) else start

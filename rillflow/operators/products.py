@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.numbers import price_text, price_text_to_double, rounded_decimal_sum
@@ -19,6 +19,12 @@ def clean_price(df: DataFrame, col: str = "original_price",
     return stripped.withColumn(out, price_text_to_double(col, "_price_text")).drop("_price_text")
 
 
+def discount_percentage(original_price: str) -> Column:
+    """How far the selling price lies below a numeric original price, in percent; 0 if that isn't positive."""
+    orig, sell = F.col(original_price), F.col("selling_price")
+    return F.when(orig > 0, F.round((orig - sell) / orig * 100, 2)).otherwise(F.lit(0.0))
+
+
 def discount_rows(df: DataFrame) -> DataFrame:
     """Rows with a numeric original price, with their discount percentage.
 
@@ -28,9 +34,7 @@ def discount_rows(df: DataFrame) -> DataFrame:
     """
     if "original_price_clean" not in df.columns:
         df = clean_price(df)
-    orig, sell = F.col("original_price_clean"), F.col("selling_price")
-    pct = F.when(orig > 0, F.round((orig - sell) / orig * 100, 2)).otherwise(F.lit(0.0))
-    return df.filter(orig.isNotNull()).withColumn("discount_percentage", pct)
+    return df.filter("original_price_clean is not null").withColumn("discount_percentage", discount_percentage("original_price_clean"))
 
 
 def reviews_by_product(df: DataFrame) -> DataFrame:
@@ -94,6 +98,22 @@ def both_rankings(rows: DataFrame, k: int = 5) -> DataFrame:
     return popular.unionByName(discount)
 
 
+def catalogue(records: DataFrame) -> DataFrame:
+    """The newest record of every page, from feed records with ``file_name`` and ``place``.
+
+    Of records crawled at the same time the last one in the feed holds.
+    """
+    columns = ["name", "brand", "category", "breadcrumbs", "selling_price", "original_price", "availability",
+               "average_rating", "reviews_count", "images", "crawled_at"]
+    newest = (records.where("url is not null").groupBy("url")
+              .agg(F.max_by(F.struct(*columns), F.struct("crawled_at", "file_name", "place")).alias("record")).select("url", "record.*"))
+    priced = clean_price(newest).drop("original_price").withColumnRenamed("original_price_clean", "original_price")
+    discount = F.when(F.col("original_price").isNotNull(), discount_percentage("original_price"))
+    return priced.select("url", "name", "brand", "category", F.split("breadcrumbs", "/", -1).alias("breadcrumbs"), "selling_price", "original_price",
+                         discount.alias("discount_percentage"), "availability", "average_rating", "reviews_count",
+                         F.split("images", "~", -1).alias("images"), "crawled_at")
+
+
 def price_history(rows: DataFrame) -> DataFrame:
     """One row for every unbroken run of crawls of a page at the same selling price.
 

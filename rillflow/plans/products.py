@@ -64,6 +64,25 @@ def product_feed_parse(spark: SparkSession, feed_dir: str,
     return accepted_products(classified)
 
 
+def _whole_feed(spark, tables_dir):
+    """All records of the feed with their file, place and status, stored."""
+    records = parse_records(whole_records(read_table(spark, tables_dir, "product_files")))
+    return write_once(classify_feed(records, ("file_name", "place")), "feed-records")
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest record of every product page in the feed, with numeric prices, discount, category path and images.
+
+    The catalogue is written to ``<out_dir>/catalogue`` and returned from there,
+    rejected records go to ``<out_dir>/quarantine``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "product-catalogue")
+    classified = _whole_feed(spark, tables_dir)
+    rejected_records(classified).write.parquet(f"{out_dir}/quarantine")
+    ops.catalogue(classified.where("status = 'accepted'")).write.parquet(f"{out_dir}/catalogue")
+    return spark.read.parquet(f"{out_dir}/catalogue")
+
+
 def product_feed_reassembly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record of the product feed, also those that its files cut in two.
 
@@ -71,8 +90,7 @@ def product_feed_reassembly(spark: SparkSession, tables_dir: str, out_dir: str |
     the others to ``<out_dir>/quarantine``.
     """
     out_dir = out_dir or new_work_dir(spark, "feed-reassembly")
-    records = whole_records(read_table(spark, tables_dir, "product_files"))
-    classified = write_once(classify_feed(parse_records(records)), "feed-records")
+    classified = _whole_feed(spark, tables_dir)
     rejected_records(classified).write.parquet(f"{out_dir}/quarantine")
     accepted_products(classified).write.parquet(f"{out_dir}/products")
     return spark.read.parquet(f"{out_dir}/products")

@@ -30,6 +30,11 @@ def single_orders(envelope: DataFrame, *names: str) -> DataFrame:
     return typed_members(orders, "_json", [*((name, "string") for name in names), ("amount", "number")], keep=("digest",))
 
 
+def order_time(order_date: str) -> Column:
+    """An order's date, written ``yyyy-MM-dd HH:mm:ss``, as a UTC time; else null."""
+    return F.when(F.length(order_date) == len("yyyy-MM-dd HH:mm:ss"), feed_time(order_date))
+
+
 def market(name: str) -> Column:
     """A country or city for comparison: without edge white space, in lower case, null when blank."""
     return F.nullif(F.lower(strip_ws(name)), F.lit("")).alias(name)
@@ -62,9 +67,8 @@ def streaming_sales_by_hour(spark: SparkSession, tables_dir: str, work_dir: str
     source = (topic_stream_scan(spark, topic, kafka_options=kafka_options) if kafka_options
               else topic_stream_scan(spark, path=table_path(tables_dir, ORDER_TOPIC_TABLE)))
     orders = single_orders(source, "order_date", "product_name")
-    sold = F.when(F.length("order_date") == len("yyyy-MM-dd HH:mm:ss"), feed_time("order_date"))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("sold") / 3600) * 3600)
-    sales = (orders.withColumn("sold", sold).where("sold is not null").dropDuplicates(["digest"])
+    sales = (orders.withColumn("sold", order_time("order_date")).where("sold is not null").dropDuplicates(["digest"])
              .groupBy(hour.alias("hour"), "product_name")
              .agg(F.count("*").alias("orders"), rounded_decimal_sum("amount").alias("revenue")))
     table = KeyedTable(spark, f"{work_dir}/table", ("hour", "product_name"), buckets)

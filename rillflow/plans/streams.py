@@ -24,7 +24,7 @@ from rillflow.operators import products as product_ops
 from rillflow.operators import weblogs as log_ops
 from rillflow.operators.messages import decode_order_location, decode_orders
 from rillflow.operators.words import tokenize_words
-from rillflow.plans.web_topic import events_from_envelope, topic_arrival
+from rillflow.plans.web_topic import events_from_envelope, numbered_events, topic_arrival
 from rillflow.schemas import PRODUCT
 from rillflow.session import new_work_dir, stream_path, table_path
 from rillflow.sinks.tables import BUCKET, BUCKETS, KeyedTable, ResultTable, read_appended, read_landed
@@ -253,6 +253,33 @@ def session_report_stream(spark: SparkSession, envelope: DataFrame, work_dir: st
     return latest
 
 
+def streaming_event_numbering(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                              kafka_options: dict | None = None, topic: str = "web-events",
+                              trigger: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Web events numbered from 1 without gaps as they arrive; events keep the numbers they have.
+
+    Each micro-batch is numbered in arrival order, from where the one before it ended.
+    """
+    work_dir = work_dir or new_work_dir(spark, "event-numbering")
+    source = (_topic(spark, topic, kafka_options=kafka_options) if kafka_options else
+              _topic(spark, path=table_path(tables_dir, "web_event_messages"), max_files_per_trigger=max_files_per_trigger))
+    events, reached = (ResultTable(spark, f"{work_dir}/{name}") for name in ("events", "reached"))
+    schema = "topic string, partition int, offset bigint, seq bigint"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = reached.read()
+        last = known.first() if known is not None else None
+        # A micro-batch that runs again starts where it started before.
+        before = 0 if last is None else last.before if last.batch_id == batch_id else last.total
+        numbered = numbered_events(batch, columns=("topic", "partition", "offset"))
+        events.append(numbered.select("topic", "partition", "offset", (F.col("seq") + before).alias("seq")), batch_id)
+        total = before + read_landed(spark, f"{work_dir}/events", schema, batch_id).count()
+        reached.replace(spark.createDataFrame([(batch_id, before, total)], "batch_id bigint, before bigint, total bigint"), batch_id)
+
+    finish(start_with_handler(source, handle, "append", f"{work_dir}/checkpoint", trigger), trigger)
+    return read_landed(spark, f"{work_dir}/events", schema)
+
+
 def web_log_stream_landing(spark: SparkSession, log_dir: str, work_dir: str | None = None,
                            max_files_per_trigger: int | None = None,
                            trigger: str | None = None) -> DataFrame:

@@ -143,8 +143,8 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All rows appended through ``ResultTable.append`` (or an empty frame)."""
+def read_landed(spark: SparkSession, path: str, schema, batch_id: int | None = None) -> DataFrame:
+    """All rows appended through ``ResultTable.append`` (or an empty frame), or those of one micro-batch."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch=*")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch={'*' if batch_id is None else f'{batch_id:020d}'}")

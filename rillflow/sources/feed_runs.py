@@ -84,11 +84,11 @@ def whole_records(files: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """The records as ``read_feed`` gives them: text fields and ``_corrupt_record``. Blank lines are left out."""
+    """The records as ``read_feed`` gives them: text fields ``_corrupt_record`` and ``place``. Blank lines are left out."""
     record = F.regexp_replace("record", r"\n\z", "")
     fields = F.from_csv(record, RAW_FEED.simpleString()[len("struct<"):-1].replace(":", " "), {
         "multiLine": "true", "escape": '"', "columnNameOfCorruptRecord": "_corrupt_record",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    parsed = records.where(record != "").select("file_name", "quoted", record.alias("record"), fields.alias("fields"))
-    return parsed.select("file_name", "fields.*", "quoted", "record").withColumn(
+    parsed = records.where(record != "").select("file_name", "place", "quoted", record.alias("record"), fields.alias("fields"))
+    return parsed.select("file_name", "place", "fields.*", "quoted", "record").withColumn(
         "_corrupt_record", F.when(F.col("quoted"), F.col("record")).otherwise(F.col("_corrupt_record"))).drop("quoted", "record")

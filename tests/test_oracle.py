@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillflow.plans import customers, orders, products, sales, text, web_topic, weblogs
+from rillflow.plans import audience, customers, delays, orders, products, registry, sales, streams, text, web_topic, weblogs
 from tests.helpers import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -34,6 +34,10 @@ CASES = [
     (web_topic.web_checkout_funnel, web_topic.WEB_CHECKOUT_FUNNEL_SQL),
     (sales.city_customer_revenue, sales.CITY_CUSTOMER_REVENUE_SQL),
     (sales.streaming_sales_by_hour, sales.SALES_BY_HOUR_SQL),
+    (audience.web_page_visits, audience.WEB_PAGE_VISITS_SQL),
+    (delays.topic_delay_report, delays.TOPIC_DELAY_SQL),
+    (registry.customer_registry, registry.CUSTOMER_REGISTRY_SQL),
+    (streams.streaming_event_numbering, web_topic.WEB_EVENT_NUMBERING_SQL),
     (web_topic.web_event_numbering, web_topic.WEB_EVENT_NUMBERING_SQL),
     (web_topic.web_log_export, web_topic.WEB_LOG_EXPORT_SQL),
     (web_topic.web_log_via_topic_report, weblogs.WEB_LOG_SESSION_REPORT_SQL),
@@ -102,8 +106,6 @@ def test_text_tokens_match_sql(spark, data_root, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_streaming_word_count_matches_sql(spark, data_root, scale):
     """Tokens of values that are not valid UTF-8 are left out of the comparison."""
-    from rillflow.plans import streams
-
     tables = f"{data_root}/{scale}"
     skip = _tokens_from_invalid_text(tables, "order_messages")
     _, expected = duckdb_rows(tables, text.ORDER_WORD_COUNT_SQL)
