@@ -13,9 +13,9 @@ each range, and ``monotonically_increasing_id`` (range index in the high bits,
 position in the low bits) gives offsets that rise along that order: each
 partition's offsets follow ``order_by``, so a key keeps its order, while a key
 holding a large share of the messages is still spread over many tasks.
-Offsets have gaps. Each publish starts after the previous one's offset space,
-recorded in a small ``_end_offsets`` table beside the data, so a publish never
-scans the topic's history. A topic folder expects one publisher at a time.
+Offsets have gaps. Each publish first reserves a span of offsets that begins where
+the one before it ends, and writes into a folder of its own. So a publish never scans
+the topic's history, and several may run at the same time.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from rillflow import fs
 from rillflow.operators.numbering import arrange
 
 
-END_OFFSETS = "_end_offsets"
+RESERVED = "_offsets"
 #: Most tasks that write messages without an order. Each publish reserves offsets for as many.
 MAX_TASKS = 1 << 14
 
@@ -43,16 +43,30 @@ def _max_ranges(spark) -> int:
     return max(shuffle, int(initial)) if initial else shuffle
 
 
-def _end_offsets(spark, path: str):
-    """Per partition, the offset after the last stored message (one row per
-    topic partition, so it is broadcast); None for a new topic folder."""
-    marker = f"{path.rstrip('/')}/{END_OFFSETS}"
-    if fs.exists(spark, marker):
-        return spark.read.parquet(marker)
-    if not fs.exists(spark, path):
-        return None
-    stored = spark.read.schema("partition int, offset bigint").parquet(path)
-    return stored.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+def reserve_offsets(spark, path: str, count: int) -> tuple[int, int]:
+    """Reserve ``count`` offsets of a topic folder; returns the number of the reservation and its first offset.
+
+    Reservations are numbered files that hold where they end. One that another
+    publisher takes first is left to it, and the next one tried.
+    """
+    place = lambda number: f"{path.rstrip('/')}/{RESERVED}/{number:012d}"
+    below, above = -1, 0
+    while fs.exists(spark, place(above)):
+        below, above = above, 2 * above + 1
+    while above - below > 1:
+        middle = (below + above) // 2
+        below, above = (middle, above) if fs.exists(spark, place(middle)) else (below, middle)
+    while True:
+        if above:
+            first = int(fs.read_text(spark, place(above - 1)))
+        elif fs.exists(spark, path):
+            stored = spark.read.schema("offset bigint").option("recursiveFileLookup", True).parquet(path)
+            first = stored.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+        else:
+            first = 0
+        if fs.claim(spark, place(above), str(first + count)):
+            return above, first
+        above += 1
 
 
 def kafka_messages(messages: DataFrame, order_by=()) -> DataFrame:
@@ -89,19 +103,12 @@ def publish(messages: DataFrame, topic: str, *, path: str | None = None,
         # at most `ranges` tasks so that the offset span below covers them.
         keyed = keyed.coalesce(ranges)
     ranged = keyed.withColumn("_pos", F.monotonically_increasing_id())
-    ends = _end_offsets(spark, path)
-    # One row per topic partition: a size fixed by the topic.
-    previous = {r["partition"]: r["_next"] for r in (ends.collect() if ends is not None else [])}
     # The offsets are reserved before any message is written, so that a publish
     # after an interrupted one never uses them again. Positions stay below (number
     # of ranges) << 33, and AQE only merges ranges.
-    rows = [(p, previous.get(p, 0) + (ranges << 33)) for p in sorted(set(range(num_partitions)) | set(previous))]
-    (spark.createDataFrame(rows, "partition int, _next bigint").coalesce(1)
-     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/{END_OFFSETS}"))
-    starts = spark.createDataFrame([(p, previous.get(p, 0)) for p, _ in rows], "partition int, _first bigint")
-    ranged = ranged.join(F.broadcast(starts), "partition")
+    number, first = reserve_offsets(spark, path, ranges << 33)
     envelope = ranged.select(
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"), "partition", (F.col("_first") + F.col("_pos")).alias("offset"),
+        F.lit(topic).alias("topic"), "partition", (F.col("_pos") + first).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
-    envelope.write.mode("append").parquet(path)
+    envelope.write.parquet(f"{path.rstrip('/')}/publish={number}")

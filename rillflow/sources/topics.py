@@ -8,7 +8,7 @@ Two transports give the same envelope columns
   caller; nothing is stored here. The Kafka connector package must be on the
   classpath.
 * A stored topic folder of parquet envelope files (what a topic archiver or
-  this package's ``publish_to_folder`` writes). A streaming read takes files
+  this package's ``publish`` writes), at any depth. A streaming read takes files
   in arrival order and records them in its checkpoint.
 """
 
@@ -43,7 +43,7 @@ def topic_stream_scan(spark: SparkSession, topic: str | None = None, *, path: st
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(stream_path(path))
@@ -56,5 +56,5 @@ def topic_bounded_scan(spark: SparkSession, topic: str | None = None, *, path: s
     if kafka_options is not None:
         return (_kafka(spark.read, topic, kafka_options)
                 .option("endingOffsets", "latest").load())
-    df = spark.read.schema(ENVELOPE).parquet(path)
+    df = spark.read.schema(ENVELOPE).option("recursiveFileLookup", True).parquet(path)
     return df.filter(F.col("topic") == topic) if topic else df

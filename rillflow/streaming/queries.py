@@ -121,12 +121,12 @@ def await_all(queries: list[StreamingQuery], trigger: str | None = None) -> None
     failed before this call, its error is raised. Whatever happens, none is left running.
     """
     try:
-        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+        while (active := [query for query in queries if query.isActive]) and not any(query.exception() for query in queries):
             if trigger is not None and not isinstance(trigger, KeepRunning):
                 for query in queries:
                     query.processAllAvailable()
                 break
-            next(query for query in queries if query.isActive).awaitTermination(0.2)
+            active[0].awaitTermination(0.2)
     finally:
         for query in queries:
             query.stop()

@@ -10,6 +10,7 @@ import pytest
 from rillflow.plans import streams, weblogs
 from rillflow.sinks import topics
 from rillflow.sinks.tables import KeyedTable, ResultTable
+from rillflow.sources.topics import topic_bounded_scan
 from rillflow.streaming.queries import KeepRunning, await_all, start_with_handler
 
 # A made-up access-log line for the test.
@@ -85,6 +86,19 @@ def test_offsets_stay_unique_after_an_interrupted_publish(spark, tmp_dir):
     assert stored.count() == stored.select("partition", "offset").distinct().count() == 40
 
 
+def test_publishers_at_the_same_time_share_no_offsets(spark, tmp_dir):
+    def publish(number):
+        rows = [(f"{number}-{i}", str(i)) for i in range(50)]
+        topics.publish(spark.createDataFrame(rows, "key string, value string"), "t", path=f"{tmp_dir}/topic", num_partitions=2)
+        return rows
+
+    with ThreadPoolExecutor(6) as pool:
+        sent = [row for rows in pool.map(publish, range(12)) for row in rows]
+    stored = topic_bounded_scan(spark, "t", path=f"{tmp_dir}/topic")
+    assert sorted(map(tuple, stored.selectExpr("string(key)", "string(value)").collect())) == sorted(sent)
+    assert stored.select("offset").distinct().count() == len(sent)
+
+
 @pytest.mark.parametrize("trigger", [None, "1 second"])
 def test_one_failed_query_stops_all(spark, sf001, tmp_dir, trigger):
     def fail(batch, batch_id):
