@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
@@ -39,13 +39,13 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) for every row."""
+    """(doc_id, text_hash, fingerprint) for every row."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array([simhash(text, shingle_words) for text in text_bytes(batch.column("text"))], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), prints], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), prints], names=["doc_id", "text_hash", "fingerprint"])
 
-    return documents(docs).mapInArrow(compute, "doc_id bigint, fingerprint bigint")
+    return documents(docs).withColumn("text_hash", F.xxhash64("text")).mapInArrow(compute, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def segments(max_bits: int) -> list[tuple[int, int]]:
@@ -78,6 +78,18 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select("a", "b"))
 
 
+def components_of(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fingerprint, component, component_id) for every distinct fingerprint of ``marked``.
+
+    ``component_id`` is the smallest doc_id of the component, null if none of its rows has one.
+    """
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    components = connected_components(close_pairs(distinct.select("fingerprint"), max_bits))
+    named = stored(distinct.join(components, distinct.fingerprint == components.node, "left")
+                   .select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")))
+    return named.join(named.groupBy("component").agg(F.min("smallest").alias("component_id")), "component").drop("smallest")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -88,25 +100,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     distinct fingerprints only, so copies cost nothing.
     """
     marked = stored(fingerprints(docs, shingle_words))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    components = connected_components(close_pairs(distinct.select("fingerprint"), max_bits))
-    named = stored(distinct.join(components, distinct.fingerprint == components.node, "left")
-                   .select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    return marked.join(named.join(smallest, "component"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(components_of(marked, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One row of each component with all its columns: the one with the smallest id.
+    """One row of each component with all its columns: one with the smallest id, or without an id if there is none.
 
-    Of rows that share that id, one stays. Where no row of a component has an id,
-    all stay, since nothing tells them apart.
+    Of the texts that share that id in a component, one is chosen by its hash. Rows
+    that share an id but lie in different components all stay.
     """
-    first = (near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .select(F.col("doc_id").alias("_first")).distinct())
-    kept = docs.join(first, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_first")), "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return kept.withColumn("_place", place).where((F.col("_place") == 1) | F.col("doc_id").isNull()).select(*docs.columns)
+    no_id = F.lit(-1 << 63)
+    marked = stored(fingerprints(docs))
+    first = (marked.join(components_of(marked), "fingerprint").groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"), "text_hash")).alias("first"))
+             .select("first.id", "first.text_hash"))
+    # The row travels as one column, so that its own columns can have any name.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), no_id).alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
+                       F.struct("*").alias("row"))
+    return rows.join(first, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
