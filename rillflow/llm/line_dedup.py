@@ -11,6 +11,7 @@ boilerplate by their lines, which occur together on many sites and seldom elsewh
 
 from __future__ import annotations
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ MIN_SITES = 10
 SKETCH_BITS, MARGIN = 9, 0.25
 #: Only a text that would lose a larger share of its characters can be a copied page.
 MAX_SHARE = 0.5
+#: Lines in more than one of this many documents are looked up by broadcast. There are at most so many of them as
+#: that number times the mean number of lines of a document.
+COMMON = 1000
 #: Lines in up to this many times the documents of a page's rarest shared line belong to the page itself; others were added to it.
 SPREAD = 2
 
@@ -33,13 +37,21 @@ def line_hash(line: str) -> str:
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, site, lines): hashes of the distinct lines of each text that hold a word."""
+    """(doc_id, text_hash, site, lines): hashes of the distinct lines of each text that hold a word."""
     return docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").alias("site"),
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("source").alias("site"),
         F.expr(f"""array_distinct(transform(filter(split(text, '\n'), line -> line rlike '[^\\x20\\x09-\\x0D]'),
                                             line -> {line_hash('line')}))""").alias("lines"))
 
 
+def without_lines(text: str | None, hashes: list[int] | None) -> str | None:
+    """A text without the lines whose ``line_hash`` is given; null if there are none to take out."""
+    if text is None or hashes is None:
+        return None
+    gone = {number % (1 << 64) for number in hashes}
+    return "\n".join(line for line in text.split("\n") if xxhash.xxh64_intdigest(line.strip(" ").encode(), 42) not in gone)
+
+
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line, documents, sites): hashes of the lines that at least ``min_sites`` distinct sites hold.
 
@@ -65,34 +77,45 @@ def copied_pages(pages: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
             .where((F.col("sites") >= min_sites) & (2 * F.col("copies") >= F.col("documents"))).select("page"))
 
 
+def shared_lines(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """(id, text_hash, shared): the boilerplate lines of each text, with the number of documents that hold them.
+
+    The documents with a very common line would all meet in one task, so such lines are
+    broadcast; the others are joined by their hashes.
+    """
+    is_common = F.col("documents") * COMMON > lines.count()
+    common, rest = F.broadcast(boilerplate.where(is_common)), boilerplate.where(~is_common)
+    single = lines.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("id"), "text_hash", F.explode("lines").alias("line"))
+    found = single.join(common, "line").union(single.join(common, "line", "left_anti").join(rest, "line"))
+    return found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("documents", "line")).alias("shared"))
+
+
 def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """All rows and columns of ``docs``, with boilerplate lines taken out of ``text``.
 
     Copied pages stay as they are, since near-duplicate removal handles them: texts
     that would lose more than ``MAX_SHARE`` of their characters, by lines that
-    ``copied_pages`` finds together on many sites. Null texts stay null. The set of
-    lines to drop is the same for every document, so rows that share an id, null
-    included, can be looked up together.
+    ``copied_pages`` finds together on many sites. Null texts stay null. Rows without an
+    id, or with the same one, are told apart by their texts. Each line of a text is
+    hashed a fixed number of times, however many lines it has.
     """
     lines = stored(hashed_lines(docs))
-    dropped = (lines.select("doc_id", F.explode("lines").alias("line"))
-               .join(boilerplate_lines(lines, min_sites), "line")
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("documents", "line")).alias("_dropped")))
-    kept = F.expr(f"""array_join(filter(split(text, '\n'), line ->
-        not array_contains(_dropped.line, {line_hash('line')})), '\n')""")
-    cut = docs.join(dropped, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")), "left").withColumn("_kept", kept)
-
-    own = F.expr(f"""filter(_dropped, shared ->
-        array_contains(transform(split(text, '\n'), line -> {line_hash('line')}), shared.line))""")
-    pages = (cut.where(F.length("_kept") < (1 - MAX_SHARE) * F.length("text"))
-             .select(F.xxhash64("text").alias("text"), F.col("source").alias("site"), own.alias("own"))
-             .withColumn("documents", F.array_min("own.documents"))
-             .withColumn("page", F.expr(f"xxhash64(array_sort(filter(own, shared -> shared.documents <= {SPREAD} * documents).line))")))
-    pages = stored(pages.select("text", "site", "documents", "page"))
-    copies = pages.join(copied_pages(pages, min_sites), "page").select(F.col("text").alias("_copy")).distinct()
-
-    text = F.when(F.col("_dropped").isNotNull() & F.col("_copy").isNull(), F.col("_kept")).otherwise(F.col("text"))
-    return cut.join(copies, F.xxhash64("text") == F.col("_copy"), "left").withColumn("text", text).select(*docs.columns)
+    shared = shared_lines(lines, stored(boilerplate_lines(lines, min_sites)).select("line", "documents"))
+    # The row travels as one column, so that its own columns can have any name.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1 << 63)).alias("id"), F.xxhash64("text").alias("text_hash"),
+                       F.col("source").alias("site"), "text", F.struct(*[name for name in docs.columns if name != "text"]).alias("row"))
+    affected = F.when(F.col("shared").isNotNull(), F.col("text").cast("string"))
+    cut = rows.join(shared, ["id", "text_hash"], "left").withColumn("kept", F.udf(without_lines, "string", useArrow=True)(affected, "shared.line"))
+
+    pages = (cut.where(F.length("kept") < (1 - MAX_SHARE) * F.length("text")).select("text_hash", "site", "shared")
+             .withColumn("documents", F.array_min("shared.documents"))
+             .withColumn("page", F.expr(f"xxhash64(array_sort(filter(shared, line -> line.documents <= {SPREAD} * documents).line))")))
+    pages = stored(pages.drop("shared"))
+    copies = pages.join(copied_pages(pages, min_sites), "page").select("text_hash", F.lit(True).alias("copied")).distinct()
+
+    text = F.when(F.col("shared").isNotNull() & F.col("copied").isNull(), F.col("kept")).otherwise(F.col("text"))
+    return (cut.join(copies, "text_hash", "left").withColumn("text", text)
+            .select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
