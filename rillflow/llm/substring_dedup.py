@@ -9,7 +9,6 @@ suffix is stored as the hash of its first words, which names its node at that de
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.texts import documents, text_bytes
-from rillflow.llm.windows import NO_ID, PACKED, blocks, expand, pack, prefix_bits, repeats, squeeze, unpack
+from rillflow.llm.windows import NO_ID, PACKED, blocks, expand, grouped, pack, prefix_bits, repeats, squeeze, unpack
 from rillflow.session import read_table
 
 #: Words in a row that make a repeat.
@@ -48,7 +47,7 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.table({"doc_id": pa.array(doc[edges], pa.int64()), "version": pa.array(version[edges], pa.int64()),
                          "size": pa.array(map(len, parts), pa.int32()), "packed": pa.array(map(squeeze, parts), pa.binary())})
 
-    return docs.mapInArrow(suffixes, PACKED).groupBy("prefix").applyInArrow(
+    return grouped(docs.mapInArrow(suffixes, PACKED), bits).applyInArrow(
         deep_nodes, "doc_id bigint, version bigint, size int, packed binary")
 
 
@@ -62,8 +61,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     checksum of the text.
     """
     docs = documents(docs)
-    marks = (repeated_starts(docs, window).groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.collect_list(F.struct("version", "size", "packed")).alias("marks")))
+    marks = repeated_starts(docs, window).groupBy("doc_id", "version").agg(F.collect_list(F.struct("size", "packed")).alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,8 +69,7 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for text, marks in zip(text_bytes(batch.column("text")), batch.column("marks").to_pylist()):
                 words = text.split()
                 change = np.zeros(len(words) + window + 1, np.int64)
-                version = zlib.crc32(text)
-                for mark in (mark for mark in marks or () if mark["version"] == version):
+                for mark in marks or ():
                     starts = expand(mark["packed"], mark["size"], "u4")[0]
                     change[starts] += 1
                     change[starts + window] -= 1
@@ -83,7 +80,9 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "text"])
 
-    return (docs.join(marks, F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("_id"), "left")
+    # Rows without an id are told apart by their texts, so their marks don't gather in one place.
+    texts = docs.withColumns({"id": F.coalesce("doc_id", F.lit(int(NO_ID))), "version": F.crc32(F.coalesce("text", F.lit("")))})
+    return (texts.join(marks.withColumnRenamed("doc_id", "id"), ["id", "version"], "left")
             .select("doc_id", "text", "marks").mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.texts import documents
-from rillflow.llm.windows import PACKED, Block, blocks, expand, pack, prefix_bits, repeats, squeeze, unpack
+from rillflow.llm.windows import PACKED, Block, blocks, expand, grouped, pack, prefix_bits, repeats, squeeze, unpack
 from rillflow.session import read_table
 
 #: Fewest words of a passage, words hashed to choose minimisers, and places among which one is chosen.
@@ -69,7 +69,7 @@ def neighbours(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                          "size": pa.array([int(b - a) for a, b in spans], pa.int32()),
                          "packed": pa.array([squeeze(start[a:b], place[a:b]) for a, b in spans], pa.binary())})
 
-    return docs.mapInArrow(suffixes, PACKED).groupBy("prefix").applyInArrow(
+    return grouped(docs.mapInArrow(suffixes, PACKED), bits).applyInArrow(
         compare, "doc_id bigint, other_id bigint, size int, packed binary")
 
 

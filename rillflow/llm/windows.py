@@ -132,3 +132,8 @@ def repeats(hashes: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, ...]:
 def prefix_bits(text_bytes: int, group_bytes: int = 32_000_000) -> int:
     """How many leading bits split the windows of so much text into groups that fit in memory."""
     return max(4, min(30, (text_bytes // group_bytes).bit_length()))
+
+
+def grouped(packed, bits: int):
+    """Packed rows by group. There are as many tasks as groups, up to 100,000, so tasks don't grow with the text."""
+    return packed.repartition(min(1 << bits, 100_000), "prefix").groupBy("prefix")
