@@ -13,6 +13,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rillflow.session import read_table
 
@@ -50,13 +51,16 @@ def assign_shards(frame: DataFrame, key: str = "doc_id", shards: tuple[str, ...]
 
     The table has ``size`` rows whatever the input, so it is broadcast. Rows
     with equal keys share a shard. Null keys share one too: they hash like a
-    constant. A column already named ``shard`` is replaced.
+    constant. Integers of any width share a shard if they are equal. A column
+    already named ``shard`` is replaced.
     """
     spark = frame.sparkSession
     slots = spark.createDataFrame([(slot, shards[owner]) for slot, owner in enumerate(lookup_table(shards, size))],
                                   "_slot int, shard string")
-    slot = F.pmod(F.xxhash64(F.col(key)), F.lit(size)).cast("int")
-    return frame.drop("shard").withColumn("_slot", slot).join(F.broadcast(slots), "_slot").drop("_slot")
+    hashed = F.col(key).cast("bigint") if isinstance(frame.schema[key].dataType, IntegralType) else F.col(key)
+    # The row travels as one column, so that its own columns can have any name.
+    rows = frame.select(F.pmod(F.xxhash64(hashed), F.lit(size)).cast("int").alias("_slot"), F.struct(*frame.drop("shard").columns).alias("row"))
+    return rows.join(F.broadcast(slots), "_slot").select("row.*", "shard")
 
 
 def write_shards(frame: DataFrame, path: str, key: str = "doc_id", shards: tuple[str, ...] = SHARDS,

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -79,10 +80,60 @@ def test_one_of_each_group_stays(docs, no_docs):
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     ids = [row.doc_id for row in kept.collect()]
-    assert len(ids) == len(set(ids)) and 4 in ids and not {5, 6} & set(ids)
+    assert 4 in ids and not {5, 6} & set(ids)
+    components = simhash.components_of(simhash.fingerprints(docs)).select("component").distinct()
+    assert len(ids) == components.count()
     assert simhash.keep_one_of_each(no_docs).count() == 0
 
 
+def test_unique_texts_stay_when_ids_repeat_or_are_missing(spark):
+    original, own = prose(20, 80), [prose(seed, 80) for seed in range(21, 25)]
+    # Made-up rows: ids 1 and 2 hold a copy and a text of their own, and so do rows without an id.
+    rows = [(0, original), (1, original), (1, own[0]), (2, own[1]), (2, original), (None, original), (None, own[2]), (None, own[3]), (None, own[3])]
+    for _ in range(3):
+        kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+        assert Counter(map(tuple, kept)) == Counter([(0, original), (1, own[0]), (2, own[1]), (None, own[2]), (None, own[3])])
+
+
+def test_time_grows_with_the_lines_of_copied_pages(spark):
+    seconds = []
+    for count in 2000, 8000:
+        page = "\n".join(f"line {i} of the page" for i in range(count))
+        rows = [(None if i % 2 else i, page + f"\n{prose(i, 5)}", f"site{i}") for i in range(12)]
+        began = time.monotonic()
+        found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+        seconds.append(time.monotonic() - began)
+        assert Counter(map(tuple, found)) == Counter(rows)
+    assert seconds[1] < 4 * seconds[0] + 2
+
+
+def test_lines_on_many_sites_equal_a_plain_count(spark):
+    rng = random.Random(8)
+    lines = [f"shared line {i}" for i in range(30)]
+    # Made-up pages of four own lines and up to three shared ones; ids and sites can be missing.
+    rows = [(i if i % 9 else None, "\n".join([prose(1000 + 4 * i + j, 6) for j in range(4)] + rng.sample(lines[:1 + i % 30], min(3, 1 + i % 30))),
+             f"site{rng.randrange(25)}" if i % 11 else None) for i in range(300)]
+    sites = {line: len({site for _, text, site in rows if site and line in text.split("\n")}) for line in lines}
+    expected = Counter((i, "\n".join(line for line in text.split("\n") if sites.get(line, 0) < 10), site) for i, text, site in rows)
+    assert min(sites.values()) < 10 < max(sites.values())
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_repeats_among_many_rows_without_an_id(spark):
+    rows = [(None, prose(i % 1500, 30)) for i in range(3000)]
+    began = time.monotonic()
+    found = substring_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert Counter(r.n_removed for r in found.collect()) == Counter({0: 3000})
+    assert time.monotonic() - began < 60
+
+
+def test_equal_ids_share_a_shard_whatever_their_type(spark):
+    ids = spark.range(500)
+    wide = {r.id: r.shard for r in sharding.assign_shards(ids, "id").collect()}
+    assert wide == {r.id: r.shard for r in sharding.assign_shards(ids.selectExpr("int(id) as id", "'x' as _slot"), "id").collect()}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
