@@ -149,7 +149,8 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select(as_id(), as_text("source"), as_text("lang"), as_text("n_chars"), as_text())
     altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
                      leaf_digest([*FIELDS[:-1], F.translate("text", CAPITALS, CAPITALS.lower())]))
-    proven = manifest(docs.select("doc_id", "source", leaf_digest(FIELDS).alias("leaf"), altered.alias("altered")))
+    # Stored, since the leaves are sorted in ranges, which reads them twice.
+    proven = manifest(stored(docs.select("doc_id", "source", leaf_digest(FIELDS).alias("leaf"), altered.alias("altered"))))
     return proven.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("steps")).alias("proof_sha256"),
                          fold(F.coalesce("altered", "leaf"), F.col("steps")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
