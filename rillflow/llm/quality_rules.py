@@ -77,17 +77,26 @@ RULES: dict[str, Callable[[bytes, list[bytes]], bool]] = {
 }
 
 
+def by_gain(measured: dict[str, tuple[float, int]]) -> list[str]:
+    """Rule names from (seconds, rejections), the one with most rejections per second first; unmeasured ones last."""
+    gain = {name: rejected / (seconds + 1e-9) for name, (seconds, rejected) in measured.items()}
+    return sorted(RULES, key=lambda name: -gain.get(name, 0.0))
+
+
 def cascade_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names, the one with most rejections per second of work first.
+    """Rule names in the order of the cascade, measured on a sample.
 
-    Each rule runs on every sampled document; only its total time and number of
-    rejections come back. Without documents the rules keep their listed order.
+    Each rule runs on every sampled document that passes the base limits, since the
+    cascade meets no others. Only its total time and number of rejections come back.
+    Without documents the rules keep their listed order.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seconds, rejected = dict.fromkeys(RULES, 0.0), dict.fromkeys(RULES, 0)
         for batch in batches:
             for text in text_bytes(batch.column("text")):
                 words = text.split()
+                if fails_base_limits(len(words), repeated_trigram_words(words)):
+                    continue
                 for name, rejects in RULES.items():
                     began = time.perf_counter()
                     rejected[name] += rejects(text, words)
@@ -99,8 +108,12 @@ def cascade_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     sample = docs.select("text").sample(min(1.0, sample_rows / max(rows, 1)), seed=7)
     measured = (sample.mapInArrow(measure, "rule string, seconds double, rejected bigint")
                 .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")))
-    gain = {row.rule: row.rejected / (row.seconds + 1e-9) for row in measured.collect()}
-    return sorted(RULES, key=lambda name: -gain.get(name, 0.0))
+    return by_gain({row.rule: (row.seconds, row.rejected) for row in measured.collect()})
+
+
+def fails_base_limits(n_words: int, repeated_words: int) -> bool:
+    """Too few words, or too many of them in repeated three-word windows."""
+    return n_words < MIN_WORDS or 100 * repeated_words > MAX_REPEATED_PERCENT * n_words
 
 
 def judge_text(text: bytes, rules: list[Callable[[bytes, list[bytes]], bool]]) -> tuple:
@@ -108,7 +121,7 @@ def judge_text(text: bytes, rules: list[Callable[[bytes, list[bytes]], bool]]) -
     words = text.split()
     n_words, repeats = len(words), repeated_trigram_words(words)
     continuation_bytes = len(text) - len(text.decode("utf-8", "replace"))
-    failed = n_words < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * n_words
+    failed = fails_base_limits(n_words, repeats)
     return (n_words, sum(map(len, words)) - continuation_bytes, len(text) - len(text.translate(None, SYMBOLS)),
             repeated_lines(text)[1], repeats, failed, not failed and not any(rejects(text, words) for rejects in rules))
 

@@ -192,6 +192,40 @@ def test_quality_rule_statistics(docs, rows, no_docs):
     assert quality_rules.judge_documents(no_docs).count() == 0
 
 
+def rejected_texts():
+    """For each rule a made-up text that it rejects and the base limits don't."""
+    rng = random.Random(5)
+    return {
+        "symbol_heavy": prose(30, 60) + " # # $$$ &&& %%%", "shouting": prose(31, 60).upper(), "exclaiming": prose(32, 60).replace(" ", "! ", 20),
+        "odd_word_length": " ".join(prose(40 + i, 9).replace(" ", "") for i in range(60)),
+        "mostly_repeated_lines": prose(33, 60) + "\n" + "\n".join(["again and again", "once more"] * 6),
+        # Forty words in an order that seldom repeats three of them.
+        "few_distinct_words": " ".join(rng.choice([f"word{i}" for i in range(40)]) for _ in range(1500))}
+
+
+def test_each_quality_rule_rejects_a_text():
+    texts = rejected_texts()
+    assert texts.keys() == quality_rules.RULES.keys()
+    for name, text in texts.items():
+        text = text.encode()
+        rejecting = [rule for rule, rejects in quality_rules.RULES.items() if rejects(text, text.split())]
+        assert name in rejecting
+        for order in (list(quality_rules.RULES.values()), list(quality_rules.RULES.values())[::-1]):
+            *_, failed, kept = quality_rules.judge_text(text, order)
+            assert not failed and not kept
+    good = prose(34, 80).encode()
+    assert quality_rules.judge_text(good, list(quality_rules.RULES.values()))[-1]
+
+
+def test_cascade_runs_cheap_and_strict_rules_first(spark):
+    names = list(quality_rules.RULES)
+    measured = {names[0]: (1.0, 5), names[1]: (0.1, 5), names[2]: (1.0, 20), names[3]: (0.001, 0)}
+    assert quality_rules.by_gain(measured)[:3] == [names[1], names[2], names[0]]
+    # Texts that fail the base limits say nothing about the rules behind them.
+    short = [(i, "A !!! ###") for i in range(50)] + [(100 + i, prose(i, 60).upper()) for i in range(20)]
+    assert quality_rules.cascade_order(spark.createDataFrame(short, "doc_id bigint, text string"))[0] == "shouting"
+
+
 def test_shards_are_even_and_stable(docs, tmp_path):
     names = tuple(f"s{i}" for i in range(10))
     before, after = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
