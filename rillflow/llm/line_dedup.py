@@ -52,19 +52,30 @@ def without_lines(text: str | None, hashes: list[int] | None) -> str | None:
     return "\n".join(line for line in text.split("\n") if xxhash.xxh64_intdigest(line.strip(" ").encode(), 42) not in gone)
 
 
+def look_up(single: DataFrame, known: DataFrame, documents: int) -> DataFrame:
+    """Inner join of rows with a ``line`` and ``known`` lines, which say in how many of all ``documents`` they are.
+
+    The documents with a very common line would all meet in one task, so such lines are
+    broadcast; the others are joined by their hashes.
+    """
+    is_common = F.col("documents") * COMMON > documents
+    common, rest = F.broadcast(known.where(is_common)), known.where(~is_common)
+    return single.join(common, "line").union(single.join(common, "line", "left_anti").join(rest, "line"))
+
+
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line, documents, sites): hashes of the lines that at least ``min_sites`` distinct sites hold.
 
     Documents with a null site don't count. Far above the limit ``sites`` is the estimate, near it the exact number.
     """
-    lines = lines.where("site is not null").select("site", F.explode("lines").alias("line"))
+    single = lines.where("site is not null").select("site", F.explode("lines").alias("line"))
     estimated = stored(
-        lines.groupBy("line").agg(F.count("*").alias("documents"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+        single.groupBy("line").agg(F.count("*").alias("documents"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
         .where(F.col("sites") >= min_sites * (1 - MARGIN)))
     near = F.col("sites") < min_sites * (1 + MARGIN)
-    exact = (lines.join(estimated.where(near).select("line"), "line", "left_semi").distinct()
-             .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
-    return estimated.where(~near).union(estimated.drop("sites").join(exact, "line"))
+    exact = (look_up(single.select("line", "site"), estimated.where(near).select("line", "documents"), lines.count()).distinct()
+             .groupBy("line", "documents").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
+    return estimated.where(~near).union(exact)
 
 
 def copied_pages(pages: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -78,16 +89,10 @@ def copied_pages(pages: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 
 
 def shared_lines(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
-    """(id, text_hash, shared): the boilerplate lines of each text, with the number of documents that hold them.
-
-    The documents with a very common line would all meet in one task, so such lines are
-    broadcast; the others are joined by their hashes.
-    """
-    is_common = F.col("documents") * COMMON > lines.count()
-    common, rest = F.broadcast(boilerplate.where(is_common)), boilerplate.where(~is_common)
+    """(id, text_hash, shared): the boilerplate lines of each text, with the number of documents that hold them."""
     single = lines.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("id"), "text_hash", F.explode("lines").alias("line"))
-    found = single.join(common, "line").union(single.join(common, "line", "left_anti").join(rest, "line"))
-    return found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("documents", "line")).alias("shared"))
+    return (look_up(single, boilerplate, lines.count()).groupBy("id", "text_hash")
+            .agg(F.collect_set(F.struct("documents", "line")).alias("shared")))
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
