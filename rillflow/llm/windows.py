@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame, GroupedData
 
 #: Odd constants: the base of the sums, modulo 2^64, with its inverse, and a multiplier that mixes bits.
 BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -134,6 +135,6 @@ def prefix_bits(text_bytes: int, group_bytes: int = 32_000_000) -> int:
     return max(4, min(30, (text_bytes // group_bytes).bit_length()))
 
 
-def grouped(packed, bits: int):
-    """Packed rows by group. There are as many tasks as groups, up to 100,000, so tasks don't grow with the text."""
-    return packed.repartition(min(1 << bits, 100_000), "prefix").groupBy("prefix")
+def grouped(packed: DataFrame, bits: int) -> GroupedData:
+    """Packed rows by group. The number of tasks follows that of the groups, up to 100,000, so tasks don't grow with the text."""
+    return packed.repartition(min(4 << bits, 100_000), "prefix").groupBy("prefix")
