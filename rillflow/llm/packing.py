@@ -28,16 +28,16 @@ from rillflow.llm.texts import documents
 from rillflow.session import read_table
 
 SEQUENCE_TOKENS, END_TOKEN = 1024, 0
-#: A shard is closed once it holds this many tokens; 2 bytes each, plus the index.
-SHARD_TOKENS = 2_000_000
+#: A shard is closed once it holds this many tokens, of 4 bytes each beside the index, or this many documents.
+SHARD_TOKENS, SHARD_DOCUMENTS = 2_000_000, 20_000
 #: How the byte-level tokenizer cuts texts before it merges bytes, and the text of its one special token.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s$")
 #: Words whose ids a Python worker remembers, some 200 bytes each; others are tokenized each time.
 REMEMBERED_WORDS = 1_000_000
-#: Rarest tokens of a seed that form its query, documents an index entry may list before it says too little, and BM25's constants.
-QUERY_TOKENS, COMMON, K1, B = 24, 0.1, 1.2, 0.75
+#: BM25's constants, and the share of documents from which on the index keeps a token's weights as a row with a place for each document.
+K1, B, COMMON = 1.2, 0.75, 0.05
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 PIECE_NAMES = [field.split()[0] for field in PIECES.split(", ")]
@@ -95,37 +95,47 @@ class Bm25Index:
         first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
         times = np.diff(first, append=len(pairs))
         token, self.doc = (part.astype(np.int64) for part in np.divmod(pairs[first], kind(len(docs))))
-        self.weight = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
         self.edges = np.searchsorted(token, np.arange(token[-1] + 2))
         listed = np.diff(self.edges)
-        self.rarity = np.log1p((len(docs) - listed + 0.5) / (listed + 0.5))
-        self.rarity[listed > max(COMMON * len(docs), 8)] = 0
-        self.used = np.zeros(len(docs), bool)
-        self.next_unused = 0
-
-    def take_neighbour(self, ids: np.ndarray) -> int | None:
-        """The unused document most like ``ids``; without any in common, the next unused one; None when all are used."""
-        query = np.unique(ids)
-        query = query[np.argsort(-self.rarity[query], kind="stable")[:QUERY_TOKENS]]
-        spans = [(self.edges[token], self.edges[token + 1], self.rarity[token]) for token in query if self.rarity[token] > 0]
+        rarity = np.log1p((len(docs) - listed + 0.5) / (listed + 0.5))
+        self.weight = (rarity[token] * times * (K1 + 1)
+                       / (times + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))).astype(np.float32)
+        common = np.flatnonzero(listed > COMMON * len(docs))
+        self.row = np.full(len(listed), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)), np.float32)
+        held = self.row[token] >= 0
+        self.rows[self.row[token[held]], self.doc[held]] = self.weight[held]
+
+    def scores(self, ids: np.ndarray) -> np.ndarray:
+        """How much each document is like ``ids``, by all tokens they share."""
+        tokens = np.unique(ids)
+        rows = self.row[tokens]
+        scores = self.rows[rows[rows >= 0]].sum(axis=0)
+        rare = tokens[rows < 0]
+        spans = [slice(a, b) for a, b in zip(self.edges[rare].tolist(), self.edges[rare + 1].tolist())]
         if spans:
-            found = np.concatenate([self.doc[a:b] for a, b, _ in spans])
-            scores = np.bincount(found, np.concatenate([self.weight[a:b] * rarity for a, b, rarity in spans]))
-            scores[self.used[:len(scores)]] = 0
-            best = int(scores.argmax())
-            if scores[best] > 0:
-                self.used[best] = True
-                return best
-        while self.next_unused < len(self.used) and self.used[self.next_unused]:
-            self.next_unused += 1
-        if self.next_unused == len(self.used):
-            return None
-        self.used[self.next_unused] = True
-        return self.next_unused
+            scores += np.bincount(np.concatenate([self.doc[span] for span in spans]),
+                                  np.concatenate([self.weight[span] for span in spans]), len(scores))
+        return scores
+
+    def nearest(self, ids: np.ndarray, used: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` documents most like ``ids`` that aren't ``used``, best first; among equals, the first."""
+        scores = self.scores(ids)
+        left = np.flatnonzero(~used)
+        if len(left) > count:
+            least = np.partition(scores[left], -count)[-count]
+            above, equal = left[scores[left] > least], left[scores[left] == least]
+            left = np.sort(np.concatenate([above, equal[:count - len(above)]]))
+        return left[np.argsort(-scores[left], kind="stable")]
 
 
 def pack_shard(doc_ids: list[int | None], docs: list[np.ndarray], first_sequence: int) -> list[tuple]:
-    """The pieces of one shard, with sequences numbered from ``first_sequence``."""
+    """The pieces of one shard, with sequences numbered from ``first_sequence``.
+
+    The document at the start of a sequence is its seed, and the rest of the
+    sequence goes to the unused documents most like that seed.
+    """
     index, total = Bm25Index(docs), sum(map(len, docs))
     rest = total % SEQUENCE_TOKENS
     ends = [*range(SEQUENCE_TOKENS, total + 1, SEQUENCE_TOKENS)]
@@ -133,8 +143,20 @@ def pack_shard(doc_ids: list[int | None], docs: list[np.ndarray], first_sequence
         if rest >> power & 1:
             ends.append((ends[-1] if ends else 0) + (1 << power))
     pieces, sequence, begun, at = [], 0, 0, 0
-    current = index.take_neighbour(docs[0][:0])
-    while current is not None:
+    used = np.zeros(len(docs), bool)
+    unseen, neighbours, seed = 0, iter(()), None
+    for _ in docs:
+        if at == begun:
+            while used[unseen]:
+                unseen += 1
+            current, seed = unseen, None
+        else:
+            if seed is None:
+                seed = current
+                # Every document has a token, so no more than this many fit.
+                neighbours = iter(index.nearest(docs[seed], used, ends[sequence] - at).tolist())
+            current = next(neighbours)
+        used[current] = True
         ids, start = docs[current], 0
         while start < len(ids):
             length = min(len(ids) - start, ends[sequence] - at)
@@ -142,8 +164,7 @@ def pack_shard(doc_ids: list[int | None], docs: list[np.ndarray], first_sequence
                            first_sequence + sequence, at - begun))
             start, at = start + length, at + length
             if at == ends[sequence]:
-                sequence, begun = sequence + 1, at
-        current = index.take_neighbour(ids[-SEQUENCE_TOKENS:])
+                sequence, begun, seed = sequence + 1, at, None
     return pieces
 
 
@@ -176,7 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, shard_tokens: int = SHA
                 ids.append(doc_id)
                 tokens.append(np.append(tokenize(text or ""), np.uint32(END_TOKEN)))
                 held += len(tokens[-1])
-                if held >= shard_tokens:
+                if held >= shard_tokens or len(ids) >= SHARD_DOCUMENTS:
                     yield close_shard()
                     held = 0
         if ids:

@@ -1,6 +1,8 @@
 """Each corpus operator against a plain reading of its rule, on small texts made up for the test."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import time
@@ -309,6 +311,29 @@ def test_packed_pieces_hold_every_token_once(docs, rows, no_docs):
     assert packing.pack_documents(no_docs, packing.default_tokenizer()).count() == 0
 
 
+def test_sequences_hold_the_documents_most_like_their_seed():
+    rng = np.random.default_rng(5)
+    docs = [np.append(rng.integers(1, 60 if i % 3 else 400, rng.integers(1, 700)), 0).astype(np.uint32) for i in range(80)]
+    mean = sum(map(len, docs)) / len(docs)
+    listed = Counter(token for ids in docs for token in set(ids.tolist()))
+
+    def bm25(seed, other):
+        times = Counter(docs[other].tolist())
+        return sum(math.log1p((len(docs) - listed[t] + 0.5) / (listed[t] + 0.5)) * times[t] * 2.2
+                   / (times[t] + 1.2 * (0.25 + 0.75 * len(docs[other]) / mean)) for t in set(docs[seed].tolist()) if times[t])
+
+    begun = set()
+    sequences = itertools.groupby(packing.pack_shard(list(range(80)), docs, 0), key=lambda piece: piece[5])
+    for _, pieces in sequences:
+        seed, *others = [piece[0] for piece in pieces]
+        begun.add(seed)
+        for other in others:
+            best = max(bm25(seed, left) for left in range(80) if left not in begun)
+            assert bm25(seed, other) == pytest.approx(best, rel=1e-4)
+            begun.add(other)
+    assert len(begun) == 80
+
+
 def test_equal_windows_of_a_block_send_one_entry_to_their_group():
     block = windows.Block([5, 3, 9], [0, 0, 0], [prose(8, 30).encode().split()] * 3)
     rows = windows.pack(block, np.flatnonzero(block.left >= 20), 20, 4).to_pylist()
