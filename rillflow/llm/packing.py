@@ -1,7 +1,7 @@
 """Packing documents into sequences of fixed length, next to related ones.
 
-Documents are handled in shards that fit in memory. Each shard has a BM25 index
-over its tokens. A seed document opens a sequence; the index then names the
+Documents are brought together by topic and handled in shards that fit in memory.
+Each shard has a BM25 index over its tokens. A seed document opens a sequence; the index then names the
 unused documents most like it, and these fill the sequence one after another.
 A document that doesn't fit is cut, and its rest opens the next sequence as the
 new seed. So only the last sequence of a shard can have room left, and that one
@@ -25,11 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.llm.texts import documents
+from rillflow.llm.topics import FEATURES, MAX_TOPICS, Topics, features
+from rillflow.llm.windows import expand, squeeze
 from rillflow.session import read_table
 
 SEQUENCE_TOKENS, END_TOKEN = 1024, 0
 #: A shard is closed once it holds this many tokens, of 4 bytes each beside the index, or this many documents.
 SHARD_TOKENS, SHARD_DOCUMENTS = 2_000_000, 20_000
+#: Documents sampled to find topics, tokens of a topic for each of its partitions, and documents whose topics are computed at a time.
+SAMPLE, PARTITION_TOKENS, TOGETHER = 2_000, 32_000_000, 256
 #: How the byte-level tokenizer cuts texts before it merges bytes, and the text of its one special token.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -168,42 +172,97 @@ def pack_shard(doc_ids: list[int | None], docs: list[np.ndarray], first_sequence
     return pieces
 
 
+def token_ids(batch: pa.RecordBatch, tokenize: WordTokenizer) -> Iterator[np.ndarray]:
+    """The ids of each document of a batch, with the end token."""
+    for text in batch.column("text").to_pylist():
+        yield np.append(tokenize(text or ""), np.uint32(END_TOKEN))
+
+
+def fit_topics(docs: DataFrame, tokenizer_path: str, shard_tokens: int) -> tuple[Topics, np.ndarray]:
+    """Topics of a sample of some ``SAMPLE`` documents, and how many partitions each needs.
+
+    There is about one topic for each shard, up to ``MAX_TOPICS``. A topic with many
+    documents, or with many copies of one, gets more partitions.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize = word_tokenizer(tokenizer_path)
+        for batch in batches:
+            rows = [(len(ids), squeeze(features(ids))) for ids in token_ids(batch, tokenize)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 2, (pa.int64(), pa.binary()))],
+                                             names=["tokens", "features"])
+
+    total = docs.count()
+    sample = (docs.sample(min(1.0, SAMPLE / max(total, 1)), seed=0)
+              .mapInArrow(count, "tokens bigint, features binary").toArrow())
+    if not len(sample):
+        return Topics(np.zeros((1, FEATURES), np.uint8), 1), np.ones(1, np.int64)
+    tokens = sample.column("tokens").to_numpy() * (total / len(sample))
+    counts = np.stack([expand(row, FEATURES, "u1")[0] for row in sample.column("features").to_pylist()])
+    topics = Topics(counts, int(np.clip(tokens.sum() / shard_tokens, 1, MAX_TOPICS)))
+    held = np.bincount(topics(counts)[0], tokens, len(topics.centres))
+    return topics, np.ceil(held / PARTITION_TOKENS).astype(np.int64).clip(1)
+
+
+def by_topic(docs: DataFrame, tokenizer_path: str, shard_tokens: int) -> DataFrame:
+    """(part, feature, doc_id, tokens, ids): all documents as token ids, partitioned by topic and near copies in a row.
+
+    The partition of a document depends on its id and text alone, so a repeated task sends it to the same one.
+    """
+    topics, parts = fit_topics(docs, tokenizer_path, shard_tokens)
+    first = np.cumsum(parts) - parts
+
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize = word_tokenizer(tokenizer_path)
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                docs = list(token_ids(some, tokenize))
+                topic, feature = topics(np.stack([features(ids) for ids in docs]))
+                data = [(ids.astype("<u2") if ids.max() < 1 << 16 else ids).tobytes() for ids in docs]
+                spread = np.array([zlib.crc32(own, (doc_id or 0) & 0xFFFFFFFF) for own, doc_id in zip(data, some.column("doc_id").to_pylist())])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first[topic] + spread % parts[topic], pa.int32()), pa.array(feature, pa.int32()), some.column("doc_id"),
+                     pa.array(map(len, docs), pa.int32()), pa.array(data, pa.binary())], names=["part", "feature", "doc_id", "tokens", "ids"])
+
+    return (docs.mapInArrow(tokenized, "part int, feature int, doc_id bigint, tokens int, ids binary")
+            .repartitionById(int(parts.sum()), "part").sortWithinPartitions("feature", "doc_id", "tokens"))
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """One row per piece of a document, in the columns of ``PIECES``.
 
     Each document is its token ids and an end token; a null or empty text is the
     end token alone. Repeated rows and null ids are packed like any other row.
-    Shards follow the order in which the documents are stored, so nothing is
-    shuffled, and a lost task packs the same rows again in the same way.
-    ``tokenizer_path`` must be readable wherever tasks run.
+    Documents of one topic share shards, wherever they are stored; the topics come
+    from a sample, but every document is dealt to one. ``tokenizer_path`` must be
+    readable wherever tasks run.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = word_tokenizer(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 40
-        ids: list[int | None] = []
-        tokens: list[np.ndarray] = []
+        doc_ids: list[int | None] = []
+        docs: list[np.ndarray] = []
 
         def close_shard() -> pa.RecordBatch:
             nonlocal sequence
-            pieces = pack_shard(ids, tokens, sequence)
+            pieces = pack_shard(doc_ids, docs, sequence)
             sequence = pieces[-1][PIECE_NAMES.index("sequence_id")] + 1
-            ids.clear()
-            tokens.clear()
+            doc_ids.clear()
+            docs.clear()
             return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*pieces)], names=PIECE_NAMES)
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids.append(doc_id)
-                tokens.append(np.append(tokenize(text or ""), np.uint32(END_TOKEN)))
-                held += len(tokens[-1])
-                if held >= shard_tokens or len(ids) >= SHARD_DOCUMENTS:
+            for doc_id, tokens, ids in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "tokens", "ids"))):
+                doc_ids.append(doc_id)
+                docs.append(np.frombuffer(ids, f"<u{len(ids) // tokens}").astype("<u4"))
+                held += tokens
+                if held >= shard_tokens or len(docs) >= SHARD_DOCUMENTS:
                     yield close_shard()
                     held = 0
-        if ids:
+        if docs:
             yield close_shard()
 
-    return documents(docs).mapInArrow(pack, PIECES)
+    return by_topic(documents(docs), tokenizer_path, shard_tokens).mapInArrow(pack, PIECES)
 
 
 def default_tokenizer() -> str:

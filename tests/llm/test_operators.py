@@ -334,6 +334,18 @@ def test_sequences_hold_the_documents_most_like_their_seed():
     assert len(begun) == 80
 
 
+def test_related_documents_share_sequences_wherever_they_are_stored(spark):
+    rng = random.Random(4)
+    themes = [prose(seed, 60).split() for seed in (11, 12, 13)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(themes[i % 3], k=80))) for i in range(300)], "doc_id int, text string").repartition(7)
+    pieces = packing.pack_documents(docs, packing.default_tokenizer(), shard_tokens=20_000).collect()
+    themes_of = {}
+    for piece in pieces:
+        themes_of.setdefault(piece.sequence_id, set()).add(piece.doc_id % 3)
+    assert len({piece.doc_id for piece in pieces}) == 300
+    assert sum(len(found) == 1 for found in themes_of.values()) >= 0.9 * len(themes_of)
+
+
 def test_equal_windows_of_a_block_send_one_entry_to_their_group():
     block = windows.Block([5, 3, 9], [0, 0, 0], [prose(8, 30).encode().split()] * 3)
     rows = windows.pack(block, np.flatnonzero(block.left >= 20), 20, 4).to_pylist()
