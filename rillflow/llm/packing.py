@@ -110,10 +110,11 @@ class Bm25Index:
         self.rows = np.zeros((len(common), len(docs)), np.float32)
         held = self.row[token] >= 0
         self.rows[self.row[token[held]], self.doc[held]] = self.weight[held]
+        self.tokens = np.split(token[np.argsort(self.doc, kind="stable")], np.cumsum(np.bincount(self.doc))[:-1])
 
-    def scores(self, ids: np.ndarray) -> np.ndarray:
-        """How much each document is like ``ids``, by all tokens they share."""
-        tokens = np.unique(ids)
+    def scores(self, seed: int) -> np.ndarray:
+        """How much each document is like the document ``seed``, by all tokens they share."""
+        tokens = self.tokens[seed]
         rows = self.row[tokens]
         scores = self.rows[rows[rows >= 0]].sum(axis=0)
         rare = tokens[rows < 0]
@@ -123,9 +124,9 @@ class Bm25Index:
                                   np.concatenate([self.weight[span] for span in spans]), len(scores))
         return scores
 
-    def nearest(self, ids: np.ndarray, used: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` documents most like ``ids`` that aren't ``used``, best first; among equals, the first."""
-        scores = self.scores(ids)
+    def nearest(self, seed: int, used: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` documents most like the document ``seed`` that aren't ``used``, best first; among equals, the first."""
+        scores = self.scores(seed)
         left = np.flatnonzero(~used)
         if len(left) > count:
             least = np.partition(scores[left], -count)[-count]
@@ -158,7 +159,7 @@ def pack_shard(doc_ids: list[int | None], docs: list[np.ndarray], first_sequence
             if seed is None:
                 seed = current
                 # Every document has a token, so no more than this many fit.
-                neighbours = iter(index.nearest(docs[seed], used, ends[sequence] - at).tolist())
+                neighbours = iter(index.nearest(seed, used, ends[sequence] - at).tolist())
             current = next(neighbours)
         used[current] = True
         ids, start = docs[current], 0
