@@ -32,8 +32,10 @@ from rillflow.session import read_table
 SEQUENCE_TOKENS, END_TOKEN = 1024, 0
 #: A shard is closed once it holds this many tokens, of 4 bytes each beside the index, or this many documents.
 SHARD_TOKENS, SHARD_DOCUMENTS = 2_000_000, 20_000
-#: Documents sampled to find topics, tokens of a topic for each of its partitions, and documents whose topics are computed at a time.
-SAMPLE, PARTITION_TOKENS, TOGETHER = 2_000, 32_000_000, 256
+#: Documents sampled to find topics, and documents whose topics are computed at a time.
+SAMPLE, TOGETHER = 2_000, 256
+#: Tokens of a topic for each of its partitions; more when there would be over ``MAX_PARTITIONS`` in all.
+PARTITION_TOKENS, MAX_PARTITIONS = 8_000_000, 100_000
 #: How the byte-level tokenizer cuts texts before it merges bytes, and the text of its one special token.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -201,7 +203,7 @@ def fit_topics(docs: DataFrame, tokenizer_path: str, shard_tokens: int) -> tuple
     counts = np.stack([expand(row, FEATURES, "u1")[0] for row in sample.column("features").to_pylist()])
     topics = Topics(counts, int(np.clip(tokens.sum() / shard_tokens, 1, MAX_TOPICS)))
     held = np.bincount(topics(counts)[0], tokens, len(topics.centres))
-    return topics, np.ceil(held / PARTITION_TOKENS).astype(np.int64).clip(1)
+    return topics, np.ceil(held / max(PARTITION_TOKENS, tokens.sum() / MAX_PARTITIONS)).astype(np.int64).clip(1)
 
 
 def by_topic(docs: DataFrame, tokenizer_path: str, shard_tokens: int) -> DataFrame:
