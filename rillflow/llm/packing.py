@@ -52,8 +52,8 @@ PIECE_NAMES = [field.split()[0] for field in PIECES.split(", ")]
 class WordTokenizer:
     """Byte-level BPE that remembers the ids of each word.
 
-    Tokens never cross the space between two words, so the ids of a text are those
-    of its words, each with the space before it. Texts with white space at an end,
+    Tokens never cross the space or line end between two words, so the ids of a text
+    are those of its words, each with the space or line end before it. Texts with white space at an end,
     or next to other white space, are tokenized whole. The text of the
     end-of-text token stands for that token, as in the tokenizer's own library.
     """
@@ -70,14 +70,15 @@ class WordTokenizer:
                      else self.bpe.encode_ordinary(text)).tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
-        if UNEVEN_SPACE.search(text):
+        # Splitting is much faster than the pattern, and settles texts with nothing but single spaces and line ends.
+        if text.replace("\n", " ").split(" ") != text.split() and UNEVEN_SPACE.search(text):
             return np.frombuffer(self.encode(text), "<u4")
-        first, *rest = text.split(" ")
+        first, *rest = text.replace("\n", " \n").split(" ")
         ids = [self.encode(first), *map(self.known.get, rest)]
         if None in ids:
             for at, word in enumerate(rest, 1):
                 if ids[at] is None:
-                    ids[at] = self.encode(" " + word)
+                    ids[at] = self.encode(word if word[0] == "\n" else " " + word)
                     if len(self.known) < REMEMBERED_WORDS:
                         self.known[word] = ids[at]
         return np.frombuffer(b"".join(ids), "<u4")

@@ -294,7 +294,7 @@ def test_shared_passages_are_equal_and_complete(docs, rows, no_docs):
 def test_packed_pieces_hold_every_token_once(docs, rows, no_docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    odd = [(70 + i, text, None, None, None, None) for i, text in enumerate(["a  b", " a", "a ", "x\n y", "it's 12,5", "a <|endoftext|> b"])]
+    odd = [(70 + i, text, None, None, None, None) for i, text in enumerate(["a  b", " a", "a ", "x\n y", "x\ny z\n7 it's\n<|endoftext|>\n'll", "a\tb\nc\x1cd \u00a0e", "it's 12,5", "a <|endoftext|> b"])]
     docs = docs.union(docs.sparkSession.createDataFrame(odd, DOCUMENTS)).where("doc_id is not null and doc_id != 9")
     pieces = packing.pack_documents(docs, packing.default_tokenizer()).collect()
     ids = {r[0]: tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [0] for r in rows + odd}
