@@ -61,6 +61,9 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     Two fingerprints can share several entries. Only one counts: in the first
     segment with at most one differing bit, the entry that leaves out that bit, or
     the segment's lowest bit when none differs.
+
+    The index has 64 entries for each fingerprint, which Spark's size estimate
+    doesn't know. The join is told to shuffle, or the index might be broadcast.
     """
     signed = lambda bits: bits - (1 << 64) if bits >> 63 else bits
     entries, chosen = [], F.lit(-1)
@@ -74,7 +77,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     indexed = prints.select("fingerprint", F.inline(F.array(*entries)))
     left, right = (indexed.withColumnRenamed("fingerprint", name) for name in "ab")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (left.join(right, ["bit", "rest"]).where((F.col("a") < F.col("b")) & near & (F.col("bit") == chosen))
+    return (left.join(right.hint("merge"), ["bit", "rest"]).where((F.col("a") < F.col("b")) & near & (F.col("bit") == chosen))
             .select("a", "b"))
 
 

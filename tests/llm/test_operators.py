@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rillflow.llm import (components, decontamination, line_dedup, packing, quality_classifier, quality_rules, sharding,
                           simhash, substring_dedup, suffix_dedup, url_filter, windows)
@@ -78,6 +79,12 @@ def test_close_fingerprints_are_found_once(spark):
     assert found == Counter(frozenset((a, b)) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4)
 
 
+def test_index_of_fingerprints_is_never_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(2000).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays(docs, no_docs):
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
