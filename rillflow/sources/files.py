@@ -80,7 +80,8 @@ def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
 
     Many tasks read a large file, each some splits of it. Ids rise along every
     split, so a line's number is its place in the split plus the lines of the
-    splits before, which are counted first: one row per split.
+    splits before, which are counted first: one row per split. These few rows go
+    to every task, so the lines are never shuffled and stay in the tasks that read them.
     """
     lines = lines.withColumn("_id", F.monotonically_increasing_id())
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,7 +89,7 @@ def number_lines(lines: DataFrame, root: str | None = None) -> DataFrame:
               .select("_path", "_split", "_first", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before")))
     path = F.col("_path")
     name = path if root is None else F.regexp_replace(path, r"^.*?" + _root_pattern(root) + "/", "")
-    return lines.join(splits, ["_path", "_split"]).select(
+    return lines.join(F.broadcast(splits), ["_path", "_split"]).select(
         name.alias("file_name"), (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from rillflow.plans import orders, products, text, web_topic, weblogs
+from rillflow.sources.files import text_line_scan
 
 
 def _plan(df, capsys):
@@ -48,3 +49,15 @@ def test_log_counts_read_only_the_lines(spark, sf001, capsys):
     for job in (weblogs.web_event_count, weblogs.web_unique_users):
         assert "ReadSchema: struct<value:string>" in _plan(job(spark, sf001), capsys)
     assert "Contains(value,go_to)" in _plan(weblogs.web_session_bounds(spark, sf001), capsys)
+
+
+def test_numbering_lines_never_shuffles_them(spark, tmp_dir, capsys):
+    spark.range(100).selectExpr("cast(id as string)").write.text(f"{tmp_dir}/lines")
+    # Without automatic broadcasts small files are planned like large ones.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(text_line_scan(spark, f"{tmp_dir}/lines"), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
