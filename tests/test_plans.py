@@ -2,7 +2,8 @@
 
 import pytest
 
-from rillflow.plans import orders, products, text, web_topic, weblogs
+from rillflow.plans import orders, products, streams, text, web_topic, weblogs
+from rillflow.session import listing_by_core
 from rillflow.sources.files import text_line_scan
 
 
@@ -61,3 +62,33 @@ def test_numbering_lines_never_shuffles_them(spark, tmp_dir, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_small_files_are_listed_by_one_task_per_core(spark, tmp_dir):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    paths = [f"{tmp_dir}/{i}" for i in range(40)]
+    for path in paths:
+        with open(path, "w") as file:
+            file.write("line\n")
+    spark.sparkContext.setJobGroup(tmp_dir, "listing")
+    try:
+        with listing_by_core(spark):
+            assert spark.read.text(paths).count() == 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(tmp_dir) for s in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(key) == before
+
+
+def test_feed_landing_plans_its_parsing_once(spark, tmp_dir, monkeypatch):
+    planned = []
+    monkeypatch.setattr(streams, "classify_feed", lambda raw, classify=streams.classify_feed: planned.append(raw) or classify(raw))
+    for i in range(3):
+        with open(f"{tmp_dir}/{i}", "w") as file:
+            file.write(f"made-up-url-{i}" + "," * 19 + "\n")
+    landed = streams.product_feed_stream_landing(spark, tmp_dir, max_files_per_trigger=1)
+    assert {row.url for row in landed.collect()} == {f"made-up-url-{i}" for i in range(3)}
+    assert len(planned) == 1
